@@ -497,3 +497,229 @@ def run_split_by_percent(spark: SparkSession, base: str) -> DataFrame:
 def run_split_when_coowned(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return split_when_coowned(t.arr_ledger, t.sku_catalog)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_ACCOUNT_VERSION_SQL = """
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY account_id
+  ORDER BY is_primary DESC, is_deleted ASC, updated_at DESC) AS rn FROM accounts) WHERE rn = 1
+"""
+
+CUSTOMER_DIMENSION_SQL = f"""
+SELECT account_id, trim(account_name) AS account_name, parent_id, employees,
+  coalesce(employees >= 1500, false) AS enterprise,
+  CASE WHEN territory IS NOT NULL AND strpos(territory, '-') > 0 THEN split_part(territory, '-', 1)
+       ELSE region END AS region_derived,
+  is_deleted, updated_at
+FROM ({_ACCOUNT_VERSION_SQL})
+"""
+
+_NORMAL_LEGACY_SQL = """
+SELECT last_day(snapshot_date) AS snapshot_date, customer_id,
+  CASE WHEN f = '' THEN NULL ELSE upper(f[1]) || lower(f[2:]) END AS product_family,
+  nullif(trim(sku), '') AS sku,
+  coalesce(upper(nullif(trim(overage_flag), '')), 'N') AS overage_flag,
+  upper(nullif(trim(currency), '')) AS currency, arr_usd, arr_local
+FROM (SELECT *, trim(regexp_replace(trim(product_family), '(?i)\\s+suite$', '')) AS f FROM legacy_arr)
+WHERE is_deleted = 0
+"""
+
+LOAD_LEGACY_ARR_SQL = f"""
+SELECT snapshot_date, customer_id, product_family, sku, overage_flag, currency,
+  greatest(sum(arr_usd), 0) AS arr_usd, greatest(sum(arr_local), 0) AS arr_local
+FROM ({_NORMAL_LEGACY_SQL}) GROUP BY ALL
+"""
+
+ENRICH_LEDGER_SQL = f"""
+WITH d AS ({CUSTOMER_DIMENSION_SQL}),
+g AS (SELECT snapshot_date, customer_id, sku, currency, overage_flag, sum(arr_usd) AS arr_usd, sum(arr_local) AS arr_local
+      FROM arr_ledger GROUP BY ALL)
+SELECT g.*, c.account_name, c.parent_id, p.account_name AS parent_name
+FROM g LEFT JOIN d c ON c.account_id = g.customer_id LEFT JOIN d p ON p.account_id = c.parent_id
+"""
+
+STITCH_SOURCES_SQL = f"""
+WITH a AS ({_ACCOUNT_VERSION_SQL}),
+leg AS ({LOAD_LEGACY_ARR_SQL})
+SELECT l.snapshot_date, l.customer_id, l.product_family, l.currency, l.arr_usd, 'legacy' AS record_source
+FROM leg l LEFT JOIN a ON a.account_id = l.customer_id
+WHERE l.snapshot_date < coalesce(a.cutover_date, DATE '2023-01-01')
+UNION ALL
+SELECT b.snapshot_date, b.customer_id, b.product_family, b.currency, b.arr_usd, 'billing'
+FROM arr_ledger b LEFT JOIN a ON a.account_id = b.customer_id
+WHERE b.record_source = 'billing' AND b.snapshot_date >= coalesce(a.cutover_date, DATE '2023-01-01')
+"""
+
+DROP_SHADOWED_SQL = """
+SELECT snapshot_date, customer_id, sku, currency, entity, arr_usd FROM arr_ledger l
+WHERE NOT (entity = 'Westmark Data' AND EXISTS (
+  SELECT 1 FROM arr_ledger o WHERE o.snapshot_date = l.snapshot_date AND o.customer_id = l.customer_id
+    AND o.sku IS NOT DISTINCT FROM l.sku AND o.currency IS NOT DISTINCT FROM l.currency AND o.entity <> l.entity))
+"""
+
+DROP_EXCESS_DUPLICATES_SQL = """
+WITH t AS (SELECT customer_id, snapshot_date, sum(arr_usd) AS a FROM arr_ledger GROUP BY 1, 2),
+d AS (SELECT customer_id, snapshot_date, sum(arr_usd) AS d FROM (SELECT DISTINCT * FROM arr_ledger) GROUP BY 1, 2),
+f AS (SELECT t.customer_id, t.snapshot_date, (a - d) > 1 AS excess FROM t JOIN d USING (customer_id, snapshot_date)),
+r AS (SELECT l.*, f.excess, row_number() OVER (PARTITION BY l.customer_id, l.snapshot_date, l.product_family, l.arr_usd
+        ORDER BY sku NULLS FIRST, product_group NULLS FIRST, product_solution NULLS FIRST, currency NULLS FIRST,
+                 fx_rate NULLS FIRST, arr_local NULLS FIRST, overage_flag NULLS FIRST, entity NULLS FIRST,
+                 segment NULLS FIRST, region NULLS FIRST, record_source NULLS FIRST, loaded_at NULLS FIRST) AS rn
+      FROM arr_ledger l JOIN f USING (customer_id, snapshot_date))
+SELECT snapshot_date, customer_id, sku, product_family, currency, arr_usd, arr_local, entity FROM r
+WHERE NOT excess OR rn = 1
+"""
+
+_RULE_MATCH_SQL = """
+u.date_from <= l.snapshot_date AND l.snapshot_date <= u.date_to
+AND (u.customer_id IS NULL OR u.customer_id = l.customer_id) AND (u.sku IS NULL OR u.sku = l.sku)
+AND (u.product_family IS NULL OR u.product_family = l.product_family)
+AND (u.currency IS NULL OR u.currency = l.currency) AND (u.entity IS NULL OR u.entity = l.entity)
+"""
+
+APPLY_CORRECTIONS_SQL = f"""
+WITH l AS (SELECT row_number() OVER () AS rid, * FROM arr_ledger),
+kept AS (SELECT * FROM l WHERE NOT EXISTS (SELECT 1 FROM ledger_rules u WHERE u.action = 'delete' AND {_RULE_MATCH_SQL})),
+m AS (SELECT l.rid, u.rule_id, u.set_product_family, u.set_currency, u.set_arr_usd,
+        row_number() OVER (PARTITION BY l.rid ORDER BY u.rule_id DESC) AS rn
+      FROM kept l JOIN ledger_rules u ON u.action = 'merge' AND {_RULE_MATCH_SQL})
+SELECT k.snapshot_date, k.customer_id, k.sku, coalesce(m.set_product_family, k.product_family) AS product_family,
+  coalesce(m.set_currency, k.currency) AS currency, k.entity, coalesce(m.set_arr_usd, k.arr_usd) AS arr_usd,
+  k.record_source
+FROM kept k LEFT JOIN m ON m.rid = k.rid AND m.rn = 1
+UNION ALL
+SELECT CAST(last_day(d) AS DATE), customer_id, sku, set_product_family, set_currency, entity, set_arr_usd, 'manual'
+FROM (SELECT *, unnest(generate_series(date_trunc('month', date_from), date_trunc('month', date_to), INTERVAL 1 MONTH)) AS d
+      FROM ledger_rules WHERE action = 'insert' AND customer_id IS NOT NULL AND set_arr_usd IS NOT NULL)
+"""
+
+APPLY_OVERRIDES_SQL = f"""
+WITH l AS (SELECT row_number() OVER () AS rid, * FROM arr_ledger),
+m AS (SELECT l.rid, u.rule_id, u.set_product_family, u.set_currency,
+        row_number() OVER (PARTITION BY l.rid ORDER BY u.rule_id DESC) AS rn
+      FROM l JOIN ledger_rules u ON u.action = 'override' AND {_RULE_MATCH_SQL})
+SELECT l.snapshot_date, l.customer_id, l.sku, coalesce(m.set_product_family, l.product_family) AS product_family,
+  coalesce(m.set_currency, l.currency) AS currency, l.arr_usd,
+  CASE WHEN m.rule_id IS NOT NULL THEN 'rule ' || CAST(m.rule_id AS VARCHAR) || ': product_family='
+       || coalesce(l.product_family, 'null') || '; currency=' || coalesce(l.currency, 'null') END AS audit_note
+FROM l LEFT JOIN m ON m.rid = l.rid AND m.rn = 1
+"""
+
+FILL_CURRENCY_SQL = """
+WITH k AS (SELECT customer_id, snapshot_date, min(currency) AS c FROM arr_ledger WHERE currency IS NOT NULL GROUP BY 1, 2),
+z AS (SELECT customer_id, c FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_date DESC) AS rn FROM k) WHERE rn = 1)
+SELECT l.snapshot_date, l.customer_id, l.sku, l.currency, coalesce(l.currency, z.c, 'USD') AS currency_filled, l.arr_usd
+FROM arr_ledger l LEFT JOIN z USING (customer_id)
+"""
+
+HARMONIZE_CURRENCY_SQL = """
+WITH p AS (SELECT * FROM arr_ledger WHERE arr_usd > 0),
+lm AS (SELECT customer_id, max(snapshot_date) AS m FROM p GROUP BY 1),
+t AS (SELECT p.customer_id, CASE WHEN count(DISTINCT p.currency) = 1 THEN min(p.currency) ELSE 'USD' END AS target
+      FROM p JOIN lm ON lm.customer_id = p.customer_id AND p.snapshot_date = lm.m GROUP BY 1),
+cc AS (SELECT currency, fx_date, max(fx_rate) AS r FROM fx_rates WHERE fx_type = 'cc' GROUP BY 1, 2)
+SELECT l.snapshot_date, l.customer_id, l.sku,
+  CASE WHEN l.arr_usd > 0 THEN t.target ELSE l.currency END AS currency, l.arr_usd,
+  CASE WHEN l.arr_usd > 0 THEN l.arr_usd / (CASE WHEN t.target = 'USD' THEN 1 ELSE cc.r END) ELSE l.arr_local END AS arr_local
+FROM arr_ledger l LEFT JOIN t USING (customer_id)
+LEFT JOIN cc ON cc.currency = t.target AND cc.fx_date = l.snapshot_date
+"""
+
+REPAIR_LOCAL_AMOUNTS_SQL = """
+WITH cc AS (SELECT currency, fx_date, max(fx_rate) AS r FROM fx_rates WHERE fx_type = 'cc' GROUP BY 1, 2),
+j AS (SELECT l.*, cc.r,
+        l.currency IS NOT NULL AND l.currency <> 'USD' AND abs(l.arr_local - l.arr_usd) <= 1 AS same
+      FROM arr_ledger l LEFT JOIN cc ON cc.currency = l.currency AND cc.fx_date = l.snapshot_date),
+k AS (SELECT *, coalesce(currency IS NOT NULL AND currency <> 'USD' AND NOT same AND r IS NOT NULL
+        AND abs(arr_local - arr_usd / r) > 1, false) AS recalc FROM j)
+SELECT snapshot_date, customer_id, sku, CASE WHEN same THEN 'USD' ELSE currency END AS currency,
+  CASE WHEN same THEN 1.0 WHEN recalc THEN r ELSE fx_rate END AS fx_rate, arr_usd,
+  CASE WHEN same THEN arr_usd WHEN recalc THEN arr_usd / r ELSE arr_local END AS arr_local,
+  coalesce(same, false) OR recalc AS repaired
+FROM k
+"""
+
+MATERIALITY_FLOOR_SQL = """
+SELECT snapshot_date, customer_id, sku, arr_usd,
+  CASE WHEN sum(arr_usd) OVER (PARTITION BY customer_id, snapshot_date) < 50 THEN 0 ELSE arr_usd END AS arr_usd_floored,
+  CASE WHEN sum(arr_usd) OVER (PARTITION BY customer_id, snapshot_date) < 50 THEN 0 ELSE arr_local END AS arr_local_floored
+FROM arr_ledger
+"""
+
+ASSIGN_REGION_SEGMENT_SQL = """
+WITH m AS (SELECT customer_id, avg(arr_usd) AS mean_arr FROM arr_ledger WHERE snapshot_date >= DATE '2024-01-01' GROUP BY 1),
+e(entity, r) AS (VALUES ('Eastbridge Systems', 'NA'), ('Crestline Labs', 'EMEA'), ('Midland Apps', 'NA'),
+  ('Northwind Holdings', 'EMEA'), ('Southvale Software', 'LATAM'), ('Westmark Data', 'APAC'))
+SELECT l.snapshot_date, l.customer_id, l.sku, l.entity,
+  CASE WHEN trim(coalesce(l.region, '')) <> '' THEN l.region ELSE e.r END AS region_filled,
+  CASE WHEN m.mean_arr >= 100000 THEN 'Enterprise' ELSE l.segment END AS segment_new
+FROM arr_ledger l LEFT JOIN e ON e.entity = l.entity LEFT JOIN m USING (customer_id)
+"""
+
+_RULE_MONTHS_SQL = """
+SELECT customer_id, rule_id, copy_from, CAST(last_day(d) AS DATE) AS snapshot_date
+FROM (SELECT *, unnest(generate_series(date_trunc('month', date_from), date_trunc('month', date_to), INTERVAL 1 MONTH)) AS d
+      FROM ledger_rules WHERE action = '{action}' AND customer_id IS NOT NULL)
+"""
+
+SMOOTH_SPIKES_SQL = f"""
+WITH f AS (SELECT DISTINCT customer_id, snapshot_date FROM ({_RULE_MONTHS_SQL.format(action='smooth')})),
+r AS (SELECT *, year(snapshot_date) * 12 + month(snapshot_date)
+        - row_number() OVER (PARTITION BY customer_id ORDER BY snapshot_date) AS g FROM f),
+s AS (SELECT r.customer_id, r.snapshot_date,
+        CAST(last_day(max(r.snapshot_date) OVER (PARTITION BY r.customer_id, r.g) + INTERVAL 1 MONTH) AS DATE) AS src
+      FROM r)
+SELECT l.snapshot_date, l.customer_id, l.sku, l.overage_flag, l.arr_usd, l.arr_local FROM arr_ledger l
+WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.customer_id = l.customer_id AND s.snapshot_date = l.snapshot_date)
+   OR l.overage_flag = 'Y'
+UNION ALL
+SELECT s.snapshot_date, l.customer_id, l.sku, l.overage_flag, l.arr_usd, l.arr_local
+FROM s JOIN arr_ledger l ON l.customer_id = s.customer_id AND l.snapshot_date = s.src
+WHERE l.overage_flag IS DISTINCT FROM 'Y'
+"""
+
+COPY_SNAPSHOTS_SQL = f"""
+WITH p0 AS ({_RULE_MONTHS_SQL.format(action='copy')}),
+p AS (SELECT customer_id, snapshot_date, last_day(copy_from) AS src FROM
+        (SELECT *, row_number() OVER (PARTITION BY customer_id, snapshot_date ORDER BY rule_id DESC) AS rn
+         FROM p0 WHERE copy_from IS NOT NULL) WHERE rn = 1)
+SELECT l.snapshot_date, l.customer_id, l.sku, l.currency, l.arr_usd, l.arr_local FROM arr_ledger l
+WHERE NOT EXISTS (SELECT 1 FROM p WHERE p.customer_id = l.customer_id AND p.snapshot_date = l.snapshot_date)
+UNION ALL
+SELECT p.snapshot_date, l.customer_id, l.sku, l.currency, l.arr_usd, l.arr_local
+FROM p JOIN arr_ledger l ON l.customer_id = p.customer_id AND l.snapshot_date = p.src
+"""
+
+SPREAD_SUPPORT_SQL = """
+WITH l AS (SELECT l.*, coalesce(s.category = 'support', false) AS sup FROM arr_ledger l LEFT JOIN sku_catalog s ON s.sku = l.sku),
+g AS (SELECT customer_id, snapshot_date, currency, sum(CASE WHEN sup THEN arr_usd END) AS s,
+        sum(CASE WHEN NOT sup AND arr_usd > 0 THEN arr_usd END) AS b FROM l GROUP BY 1, 2, 3)
+SELECT l.snapshot_date, l.customer_id, l.currency, l.sku, l.arr_usd,
+  CASE WHEN NOT l.sup AND l.arr_usd > 0 THEN l.arr_usd + coalesce(g.s, 0) * l.arr_usd / g.b ELSE l.arr_usd END AS arr_usd_new
+FROM l JOIN g ON g.customer_id = l.customer_id AND g.snapshot_date = l.snapshot_date AND g.currency IS NOT DISTINCT FROM l.currency
+WHERE NOT l.sup OR coalesce(g.b, 0) <= 0
+"""
+
+_SPLIT_SQL = """
+SELECT l.snapshot_date, l.customer_id, l.sku, l.product_group, l.product_solution, 'whole' AS part, l.arr_usd, l.arr_local
+FROM l WHERE NOT ({cond})
+UNION ALL
+SELECT l.snapshot_date, l.customer_id, l.sku, l.product_group, l.product_solution, 'main', l.arr_usd * 0.7, l.arr_local * 0.7
+FROM l WHERE {cond}
+UNION ALL
+SELECT l.snapshot_date, l.customer_id, l.sku, l.split_group, l.split_solution, 'split', l.arr_usd * 0.3, l.arr_local * 0.3
+FROM l WHERE {cond}
+"""
+
+SPLIT_BY_PERCENT_SQL = "WITH l AS (SELECT a.*, s.split_group, s.split_solution FROM arr_ledger a LEFT JOIN sku_catalog s ON s.sku = a.sku)\n" \
+    + _SPLIT_SQL.format(cond="coalesce(l.arr_usd > 0 AND l.split_group IS NOT NULL, false)")
+
+SPLIT_WHEN_COOWNED_SQL = """
+WITH sg AS (SELECT DISTINCT product_group FROM sku_catalog WHERE split_group IS NOT NULL),
+n AS (SELECT customer_id, snapshot_date, count(*) AS n FROM (
+        SELECT customer_id, snapshot_date, product_group FROM arr_ledger WHERE product_group IN (SELECT product_group FROM sg)
+        GROUP BY 1, 2, 3 HAVING sum(arr_usd) > 0) GROUP BY 1, 2),
+l AS (SELECT a.*, s.split_group, s.split_solution, n.n FROM arr_ledger a LEFT JOIN sku_catalog s ON s.sku = a.sku
+      LEFT JOIN n USING (customer_id, snapshot_date))
+""" + _SPLIT_SQL.format(cond="coalesce(l.arr_usd > 0 AND l.split_group IS NOT NULL AND l.n = 2, false)")

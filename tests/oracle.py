@@ -40,8 +40,14 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _isnull(v) -> bool:
+    if v is None or v is pd.NA or v is pd.NaT:
+        return True
+    return isinstance(v, (float, np.floating)) and np.isnan(v)
+
+
 def _key(v):
-    if v is None or (isinstance(v, float) and np.isnan(v)):
+    if _isnull(v):
         return (0, "")
     if isinstance(v, (bool, np.bool_)):
         return (1, str(bool(v)))
@@ -56,8 +62,7 @@ def _rows(df: pd.DataFrame) -> list:
 
 
 def _close(a, b) -> bool:
-    na = a is None or (isinstance(a, float) and np.isnan(a))
-    nb = b is None or (isinstance(b, float) and np.isnan(b))
+    na, nb = _isnull(a), _isnull(b)
     if na or nb:
         return na and nb
     if isinstance(a, (bool, np.bool_)) or isinstance(b, (bool, np.bool_)):

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyspark.plans import billing, bridge
+from tallyspark.plans import billing, bridge, ledger
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
 
@@ -33,6 +33,28 @@ CASES = {
 }
 
 
+CASES.update({
+    "customer_dimension": (ledger.run_customer_dimension, ledger.CUSTOMER_DIMENSION_SQL),
+    "load_legacy_arr": (ledger.run_load_legacy_arr, ledger.LOAD_LEGACY_ARR_SQL),
+    "enrich_ledger": (ledger.run_enrich_ledger, ledger.ENRICH_LEDGER_SQL),
+    "stitch_sources": (ledger.run_stitch_sources, ledger.STITCH_SOURCES_SQL),
+    "drop_shadowed": (ledger.run_drop_shadowed, ledger.DROP_SHADOWED_SQL),
+    "drop_excess_duplicates": (ledger.run_drop_excess_duplicates, ledger.DROP_EXCESS_DUPLICATES_SQL),
+    "apply_corrections": (ledger.run_apply_corrections, ledger.APPLY_CORRECTIONS_SQL),
+    "apply_overrides": (ledger.run_apply_overrides, ledger.APPLY_OVERRIDES_SQL),
+    "fill_currency": (ledger.run_fill_currency, ledger.FILL_CURRENCY_SQL),
+    "harmonize_currency": (ledger.run_harmonize_currency, ledger.HARMONIZE_CURRENCY_SQL),
+    "repair_local_amounts": (ledger.run_repair_local_amounts, ledger.REPAIR_LOCAL_AMOUNTS_SQL),
+    "materiality_floor": (ledger.run_materiality_floor, ledger.MATERIALITY_FLOOR_SQL),
+    "assign_region_segment": (ledger.run_assign_region_segment, ledger.ASSIGN_REGION_SEGMENT_SQL),
+    "smooth_spikes": (ledger.run_smooth_spikes, ledger.SMOOTH_SPIKES_SQL),
+    "copy_snapshots": (ledger.run_copy_snapshots, ledger.COPY_SNAPSHOTS_SQL),
+    "spread_support": (ledger.run_spread_support, ledger.SPREAD_SUPPORT_SQL),
+    "split_by_percent": (ledger.run_split_by_percent, ledger.SPLIT_BY_PERCENT_SQL),
+    "split_when_coowned": (ledger.run_split_when_coowned, ledger.SPLIT_WHEN_COOWNED_SQL),
+})
+
+
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_reference_sql(spark, name, sf):
