@@ -53,11 +53,29 @@ def load_stamp(ts: _dt.datetime) -> str:
     return ts.strftime("%Y%m%dT%H%M%S")
 
 
-def append_snapshot(df: DataFrame, path: str, load_time: _dt.datetime) -> None:
-    """Append ``df`` as the snapshot of ``load_time``; re-running the same load time replaces only it."""
-    out = df.withColumn("snapshot_ts", F.lit(load_time).cast("timestamp")) \
-        .withColumn("load_id", F.lit(load_stamp(load_time)))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_id").parquet(path)
+def append_snapshot(df: DataFrame, path: str, load_time: _dt.datetime) -> bool:
+    """Append ``df`` as the snapshot of ``load_time``; earlier snapshots are never touched.
+
+    Each load lands in its own ``load_id=`` folder, written in one job and then
+    marked committed. A re-run of a committed load time appends nothing and
+    returns False; a run that died before its marker rewrites only its own folder.
+    """
+    spark = df.sparkSession
+    part = f"{path.rstrip('/')}/load_id={load_stamp(load_time)}"
+    marker = f"{part}/_COMMITTED"
+    if _exists(spark, marker):
+        return False
+    out = df.withColumn("snapshot_ts", F.lit(load_time).cast("timestamp"))
+    out.write.mode("overwrite").parquet(part)
+    _touch(spark, marker)
+    return True
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.create(jpath, True).close()
 
 
 def read_snapshot(spark: SparkSession, path: str, load_time: _dt.datetime | None = None) -> DataFrame:
@@ -75,21 +93,35 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, key: str,
     """MERGE ``updates`` into the key-bucketed table at ``path``.
 
     ``choose(df)`` reduces rows of one key to the row to keep. Only buckets that
-    ``updates`` touch are read and rewritten; the merged buckets are checkpointed
-    before the overwrite so the table is never read and written by one plan.
+    ``updates`` touch are read and rewritten; the merged buckets are first written
+    to a staging folder beside the table, so the table is never read and written
+    by one plan and a failed run leaves it as it was.
     """
     upd = updates.withColumn("_bucket", key_bucket(key))
-    if _exists(spark, path):
+    marker = f"{path.rstrip('/')}/_COMMITTED"
+    if _exists(spark, marker):
         touched = upd.select("_bucket").distinct()
         old = spark.read.parquet(path).join(F.broadcast(touched), "_bucket", "left_semi")
         merged = choose(old.unionByName(upd, allowMissingColumns=True))
     else:
         merged = choose(upd)
-    merged = merged.checkpoint(eager=True)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path)
+    import uuid
+    staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+    merged.write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path)
+    _touch(spark, marker)
+    _delete(spark, staging)
     return spark.read.parquet(path).drop("_bucket")
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder this module created in the same run."""
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(jpath, True)
+
+
 def merge_history(spark: SparkSession, path: str, versions: DataFrame) -> DataFrame:
     """Merge opportunity versions into a type-2 history table, closing superseded versions."""
     from tallyspark.plans.crm import build_history

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyspark.plans import billing, bridge, ledger
+from tallyspark.plans import billing, bridge, crm, ledger, reconcile
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
 
@@ -54,6 +54,20 @@ CASES.update({
     "split_when_coowned": (ledger.run_split_when_coowned, ledger.SPLIT_WHEN_COOWNED_SQL),
 })
 
+CASES.update({
+    "source_category": (crm.run_source_category, crm.SOURCE_CATEGORY_SQL),
+    "opportunity_analytics": (crm.run_opportunity_analytics, crm.OPPORTUNITY_ANALYTICS_SQL),
+    "line_item_analytics": (crm.run_line_item_analytics, crm.LINE_ITEM_ANALYTICS_SQL),
+    "family_summary": (crm.run_family_summary, crm.FAMILY_SUMMARY_SQL),
+    "latest_line_items": (crm.run_latest_line_items, crm.LATEST_LINE_ITEMS_SQL),
+    "owner_snapshot": (crm.run_owner_snapshot, crm.OWNER_SNAPSHOT_SQL),
+    "crm_snapshot_append": (crm.run_crm_snapshot_append, crm.CRM_SNAPSHOT_APPEND_SQL),
+    "opportunity_history": (crm.run_opportunity_history, crm.OPPORTUNITY_HISTORY_SQL),
+    "label_variance": (reconcile.run_label_variance, reconcile.LABEL_VARIANCE_SQL),
+    "movement_diff": (reconcile.run_movement_diff, reconcile.MOVEMENT_DIFF_SQL),
+    "reconcile_late_loads": (reconcile.run_reconcile_late_loads, reconcile.RECONCILE_LATE_LOADS_SQL),
+})
+
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
