@@ -97,3 +97,19 @@ def carve(df: DataFrame, amount: str, new_label: str, label_col: str = "label",
     if local:
         out = out.withColumn(local, F.col("_part._loc"))
     return out.drop("_part", "_take")
+
+
+#: Largest row count a rule or mapping table may have to be broadcast.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``df`` marked for broadcast only when it provably has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. A larger table is returned
+    unmarked, so the join falls back to a shuffle join (or to AQE's own runtime
+    choice) instead of shipping an unbounded table to every executor.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators.core import join_group_totals, not_overage, null_safe_join, pick_by
+from tallyspark.operators.core import broadcast_if_small, join_group_totals, not_overage, null_safe_join, pick_by
 from tallyspark.sources.tables import Tables
 
 #: Fields a ledger rule can match on; a null rule value matches anything.
@@ -148,7 +148,7 @@ def match_rules(rows: DataFrame, rules: DataFrame, row_key: str = "_row") -> Dat
     """Pairs (row key, rule columns) of every rule matching every row.
 
     Rules naming a customer join on it (hash shuffle); wildcard-customer rules are
-    hand-entered and few, so they are broadcast.
+    hand-entered and few, so they are broadcast once their count is checked.
     """
     r = rows.alias("r")
     named = rules.where(F.col("customer_id").isNotNull()).alias("u")
@@ -156,7 +156,7 @@ def match_rules(rows: DataFrame, rules: DataFrame, row_key: str = "_row") -> Dat
     rule_cols = [F.col(f"u.{c}").alias(f"rule_{c}") for c in rules.columns]
     a = r.join(named, (F.col("r.customer_id") == F.col("u.customer_id")) & _rule_condition()) \
         .select(F.col(f"r.{row_key}").alias(row_key), *rule_cols)
-    b = r.join(F.broadcast(wild), _rule_condition()).select(F.col(f"r.{row_key}").alias(row_key), *rule_cols)
+    b = r.join(broadcast_if_small(wild), _rule_condition()).select(F.col(f"r.{row_key}").alias(row_key), *rule_cols)
     return a.unionByName(b)
 
 

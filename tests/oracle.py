@@ -32,7 +32,7 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
         if pd.api.types.is_datetime64_any_dtype(s):
             if getattr(s.dt, "tz", None) is not None:
                 s = s.dt.tz_convert("UTC").dt.tz_localize(None)
-            s = s.astype("datetime64[us]").astype(str)
+            s = s.astype("datetime64[us]").map(_stamp)
         elif s.dtype == object:
             s = s.map(lambda v: None if v is None or (isinstance(v, float) and np.isnan(v)) else
                       (str(v) if not isinstance(v, (int, float, bool, np.integer, np.floating)) else v))
@@ -40,6 +40,13 @@ def _norm(df: pd.DataFrame) -> pd.DataFrame:
     return out
 
 
+def _stamp(v):
+    """Dates and timestamps as text: a midnight value prints as a plain date."""
+    if pd.isna(v):
+        return None
+    return v.strftime("%Y-%m-%d") if v == v.normalize() else str(v)
+
+
 def _isnull(v) -> bool:
     if v is None or v is pd.NA or v is pd.NaT:
         return True

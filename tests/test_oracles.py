@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyspark.plans import billing, bridge, crm, ledger, reconcile
+from tallyspark.plans import billing, bridge, crm, ledger, mix, reconcile
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
 
@@ -66,6 +66,11 @@ CASES.update({
     "label_variance": (reconcile.run_label_variance, reconcile.LABEL_VARIANCE_SQL),
     "movement_diff": (reconcile.run_movement_diff, reconcile.MOVEMENT_DIFF_SQL),
     "reconcile_late_loads": (reconcile.run_reconcile_late_loads, reconcile.RECONCILE_LATE_LOADS_SQL),
+    "transition_bridge": (mix.run_transition_bridge, mix.TRANSITION_BRIDGE_SQL),
+    "mix_change_history": (mix.run_mix_change_history, mix.MIX_CHANGE_HISTORY_SQL),
+    "transition_ratios": (mix.run_transition_ratios, mix.TRANSITION_RATIOS_SQL),
+    "terminal_churn": (mix.run_terminal_churn, mix.TERMINAL_CHURN_SQL),
+    "nearest_mix": (mix.run_nearest_mix, mix.NEAREST_MIX_SQL),
 })
 
 
