@@ -195,12 +195,21 @@ def winbacks(bridge: DataFrame, ledger: DataFrame, keys: Sequence[str] = CUSTOME
     """
     keys = list(keys)
     new = bridge.where(F.col("label").isin(*labels))
-    pos = monthly_totals(ledger, keys).where(F.col("total_usd") > 0) \
-        .select(*[F.col(k).alias(f"_e_{k}") for k in keys], F.col("snapshot_date").alias("_e"),
-                F.col("total_usd").alias("_old"))
-    cond = [new[k].eqNullSafe(pos[f"_e_{k}"]) for k in keys] + [pos["_e"] < new["prior_date"]]
-    cand = new.withColumn("_id", F.monotonically_increasing_id()).join(pos, cond)
-    best = pick_by(cand, ["_id"], [F.col("_e")], [c for c in cand.columns if c != "_id" and not c.startswith("_e_")])
+    # Backward as-of search as one ordered window per key: positive month totals
+    # and the New rows' prior dates in one stream, a New row seeing only strictly
+    # earlier months (at equal dates it sorts first). Each key holds at most one
+    # row per month plus its New rows, however many ledger rows stand behind it.
+    pos = monthly_totals(ledger, keys).where(F.col("total_usd") > 0).select(
+        *keys, F.col("snapshot_date").alias("_at"), F.lit(1).alias("_kind"),
+        F.struct(F.col("snapshot_date").alias("e"), F.col("total_usd").alias("old")).alias("_month"))
+    ask = new.select(*keys, F.col("prior_date").alias("_at"), F.lit(0).alias("_kind"),
+                     F.lit(None).cast(pos.schema["_month"].dataType).alias("_month"))
+    w = Window.partitionBy(*keys).orderBy("_at", "_kind").rowsBetween(Window.unboundedPreceding, -1)
+    found = pos.unionByName(ask).withColumn("_last", F.last("_month", ignorenulls=True).over(w)) \
+        .where(F.col("_kind") == 0).select(*keys, F.col("_at").alias("prior_date"),
+                                           F.col("_last.e").alias("_e"), F.col("_last.old").alias("_old")) \
+        .where(F.col("_e").isNotNull()).dropDuplicates([*keys, "prior_date"])
+    best = null_safe_join(new, found, [*keys, "prior_date"], "inner")
     best = best.withColumn("winback_days", F.datediff("period_date", F.add_months("_e", 1)))
     best = best.where(F.col("winback_days") < days)
     best = best.withColumn("wip_flag", F.when(F.col("winback_days") <= wip_days, F.lit("Y")).otherwise(F.lit("N")))

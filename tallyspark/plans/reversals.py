@@ -56,10 +56,11 @@ UPLIFT_LOSS_ORDER = ("Downgrade", "Downsell", "Churn")
 
 
 class _Part:
-    __slots__ = ("label", "cents", "local", "rest", "row")
+    __slots__ = ("label", "cents", "local", "rest", "source", "info")
 
-    def __init__(self, label, cents, local, rest, row):
-        self.label, self.cents, self.local, self.rest, self.row = label, cents, local, rest, row
+    def __init__(self, label, cents, local, rest, source, info=None):
+        self.label, self.cents, self.local, self.rest, self.source = label, cents, local, rest, source
+        self.info = info
 
 
 def _carve(parts: list, part: _Part, amount: int, label: str) -> int:
@@ -72,7 +73,7 @@ def _carve(parts: list, part: _Part, amount: int, label: str) -> int:
         part.label, part.rest = label, False
         return take
     local = int(round(part.local * take / abs(part.cents))) if part.cents else 0
-    parts.append(_Part(label, sign * take, local, False, part.row))
+    parts.append(_Part(label, sign * take, local, False, part.source, part.info))
     part.cents -= sign * take
     part.local -= local
     return take
@@ -88,14 +89,27 @@ def _latest(history: list, date: _dt.date, labels: Sequence[str], days: int):
     return None, None
 
 
-def _fold_key(rows: pd.DataFrame, days: int, consume: bool) -> list:
+def _periods(dates, labels, cents, local, ramp, info, idx):
+    """(period_date, rows, ramp cents) per period of one key, oldest first."""
+    idx = sorted(idx, key=lambda k: dates[k])
+    i, n = 0, len(idx)
+    while i < n:
+        j = i
+        while j < n and dates[idx[j]] == dates[idx[i]]:
+            j += 1
+        sel = idx[i:j]
+        ramps = [int(ramp[k]) for k in sel if ramp[k] is not None and ramp[k] == ramp[k]]
+        yield dates[idx[i]], [(labels[k], int(cents[k]), int(local[k]), info[k]) for k in sel], max(ramps, default=0)
+        i = j
+
+
+def _fold_key(periods, days: int, consume: bool) -> list:
     history = []           # [(period_date, {label: cents})], oldest first
     reversed_uplift = {}   # uplift period -> cents reversed so far
     drawn = {}             # (period, label) -> cents drawn down by later periods (consume=True)
     out = []
-    for pdate, grp in rows.groupby("period_date", sort=True):
-        parts = [_Part(r.label, int(r.cents), int(r.local_cents), True, r) for r in grp.itertuples(index=False)]
-        ramp = int(grp["ramp_cents"].max()) if grp["ramp_cents"].notna().any() else 0
+    for pdate, rows, ramp in periods:
+        parts = [_Part(label, c, loc, True, label, inf) for label, c, loc, inf in rows]
 
         # 1. win-backs of recent losses
         p, totals = _latest(history, pdate, LOSSES, days)
@@ -139,14 +153,16 @@ def _fold_key(rows: pd.DataFrame, days: int, consume: bool) -> list:
         totals = {}
         for part in parts:
             totals[part.label] = totals.get(part.label, 0) + part.cents
-            out.append(part)
+            out.append((pdate, part))
         history.append((pdate, totals))
     return out
 
 
 def fold_schema(keys: Sequence[str], types: dict) -> T.StructType:
     fields = [T.StructField(k, types[k]) for k in keys]
-    fields += [T.StructField("period_date", T.DateType()), T.StructField("source_label", T.StringType()),
+    fields += [T.StructField("period_date", T.DateType()), T.StructField("prior_date", T.DateType()),
+               T.StructField("prior_cents", T.LongType()), T.StructField("current_cents", T.LongType()),
+               T.StructField("source_label", T.StringType()),
                T.StructField("label", T.StringType()), T.StructField("cents", T.LongType()),
                T.StructField("local_cents", T.LongType())]
     return T.StructType(fields)
@@ -157,9 +173,10 @@ def answer_movements(bridge: DataFrame, keys: Sequence[str], ramps: DataFrame |
     """Run win-backs of losses, uplift and expansion reversals and ramps over a bridge.
 
     ``bridge`` has one row per key, period and label with ``change_usd`` and
-    ``change_local``; ``ramps`` (optional) has ``ramp_usd`` per key and
-    ``period_date``. Returns the bridge with rows split and relabelled; every
-    other column of a split row is copied to each of its parts.
+    ``change_local`` besides ``prior_date``, ``prior_usd`` and ``current_usd``;
+    ``ramps`` (optional) has ``ramp_usd`` per key and ``period_date``. Returns
+    those columns with rows split and relabelled (a split row's balances are
+    copied to each part) and ``source_label``, the label before this stage.
     """
     keys = list(keys)
     row_key = [*keys, "period_date", "label"]
@@ -170,29 +187,44 @@ def answer_movements(bridge: DataFrame, keys: Sequence[str], ramps: DataFrame |
         b = null_safe_join(b, r, [*keys, "period_date"], "left")
     else:
         b = b.withColumn("_ramp", F.lit(None).cast(MONEY2))
-    slim = b.select(*keys, "period_date", "label",
+    slim = b.select(*keys, "period_date", "label", "prior_date",
+                    (F.col("prior_usd") * 100).cast("long").alias("prior_cents"),
+                    (F.col("current_usd") * 100).cast("long").alias("current_cents"),
                     (F.col("change_usd") * 100).cast("long").alias("cents"),
                     (F.coalesce(F.col("change_local"), F.lit(0)) * 100).cast("long").alias("local_cents"),
                     (F.col("_ramp") * 100).cast("long").alias("ramp_cents"))
     types = {f.name: f.dataType for f in slim.schema.fields}
     schema = fold_schema(keys, types)
 
+    names = [f.name for f in schema.fields]
+
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        parts = _fold_key(pdf, days, consume)
-        return pd.DataFrame({
-            **{k: [getattr(p.row, k) for p in parts] for k in keys},
-            "period_date": [p.row.period_date for p in parts],
-            "source_label": [p.row.label for p in parts],
-            "label": [p.label for p in parts],
-            "cents": [p.cents for p in parts],
-            "local_cents": [p.local for p in parts],
-        }, columns=[f.name for f in schema.fields])
-
-    folded = slim.groupBy(*keys).applyInPandas(run, schema)
-    rest = b.drop("_ramp").withColumnRenamed("label", "source_label")
-    from tallyspark.operators.core import null_safe_join
-    out = null_safe_join(folded, rest.drop("change_usd", "change_local"),
-                         [*keys, "period_date", "source_label"], "inner")
-    return out.withColumn("change_usd", (F.col("cents") / 100).cast(MONEY2)) \
-        .withColumn("change_local", (F.col("local_cents") / 100).cast(MONEY2)) \
-        .drop("cents", "local_cents")
+        # One customer's keys per call: fewer, larger groups keep per-call overhead low.
+        cols = {c: pdf[c].tolist() for c in pdf.columns}
+        by_key = {}
+        for i, key in enumerate(zip(*[cols[k] for k in keys])):
+            by_key.setdefault(tuple(None if v != v else v for v in key), []).append(i)
+        out = {n: [] for n in names}
+        info = list(zip(cols["prior_date"], cols["prior_cents"], cols["current_cents"]))
+        for key, idx in by_key.items():
+            parts = _fold_key(_periods(cols["period_date"], cols["label"], cols["cents"], cols["local_cents"],
+                                       cols["ramp_cents"], info, idx), days, consume)
+            for k, v in zip(keys, key):
+                out[k].extend([v] * len(parts))
+            out["period_date"].extend(d for d, _ in parts)
+            out["prior_date"].extend(p.info[0] for _, p in parts)
+            out["prior_cents"].extend(p.info[1] for _, p in parts)
+            out["current_cents"].extend(p.info[2] for _, p in parts)
+            out["source_label"].extend(p.source for _, p in parts)
+            out["label"].extend(p.label for _, p in parts)
+            out["cents"].extend(p.cents for _, p in parts)
+            out["local_cents"].extend(p.local for _, p in parts)
+        return pd.DataFrame(out, columns=names)
+
+    folded = slim.groupBy(keys[0]).applyInPandas(run, schema)
+    return folded.select(
+        *keys, "period_date", "prior_date", "source_label", "label",
+        (F.col("prior_cents") / 100).cast(MONEY2).alias("prior_usd"),
+        (F.col("current_cents") / 100).cast(MONEY2).alias("current_usd"),
+        (F.col("cents") / 100).cast(MONEY2).alias("change_usd"),
+        (F.col("local_cents") / 100).cast(MONEY2).alias("change_local"))
