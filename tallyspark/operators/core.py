@@ -66,9 +66,9 @@ def join_group_totals(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]
     return null_safe_join(df, totals, keys, "left")
 
 
-def carve(df: DataFrame, amount: str, new_label: str, label_col: str = "label",
+def carve(df: DataFrame, amount: str, new_label: str | Column, label_col: str = "label",
           measure: str = "change_usd", local: str | None = "change_local") -> DataFrame:
-    """Carve ``amount`` out of each row under ``new_label``.
+    """Carve ``amount`` out of each row under ``new_label`` (a name or a per-row column).
 
     A row whose change does not exceed the amount in magnitude is relabelled
     whole; otherwise it splits into the amount under ``new_label`` and the
@@ -77,12 +77,13 @@ def carve(df: DataFrame, amount: str, new_label: str, label_col: str = "label",
     """
     amt = F.col(amount)
     chg = F.col(measure)
+    new_lbl = F.lit(new_label) if isinstance(new_label, str) else new_label
     take = F.when(amt.isNull() | (amt == 0), F.lit(0).cast("decimal(18,2)")) \
         .otherwise(F.when(F.abs(amt) >= F.abs(chg), chg).otherwise(F.signum(chg).cast("decimal(18,2)") * F.abs(amt)))
     df = df.withColumn("_take", take.cast("decimal(18,2)"))
     rest = (chg - F.col("_take")).cast("decimal(18,2)")
     parts = [
-        F.struct(F.lit(new_label).alias("_lbl"), F.col("_take").alias("_chg"),
+        F.struct(new_lbl.alias("_lbl"), F.col("_take").alias("_chg"),
                  (F.when(chg == 0, F.lit(0)).otherwise(F.col(local) * F.col("_take") / chg)
                   if local else F.lit(None)).cast("decimal(18,2)").alias("_loc")),
         F.struct(F.col(label_col).alias("_lbl"), rest.alias("_chg"),

@@ -166,8 +166,13 @@ def month_ends_between(start, end) -> F.Column:
                        lambda d: F.last_day(d))
 
 
-def apply_corrections(ledger: DataFrame, rules: DataFrame) -> DataFrame:
-    """Delete, then merge, then insert rows according to the manual rules."""
+def apply_corrections(ledger: DataFrame, rules: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Delete, then merge, then insert rows according to the manual rules.
+
+    ``keep`` names further ledger columns carried through unchanged (null on
+    inserted rows).
+    """
+    keep = list(keep)
     rows = ledger.withColumn("_row", F.monotonically_increasing_id())
     deletes = match_rules(rows, rules.where(F.col("action") == "delete")).select("_row").distinct()
     rows = rows.join(deletes, "_row", "left_anti")
@@ -178,13 +183,15 @@ def apply_corrections(ledger: DataFrame, rules: DataFrame) -> DataFrame:
         "snapshot_date", "customer_id", "sku",
         F.coalesce("rule_set_product_family", "product_family").alias("product_family"),
         F.coalesce("rule_set_currency", "currency").alias("currency"), "entity",
-        F.coalesce("rule_set_arr_usd", "arr_usd").alias("arr_usd"), "record_source")
+        F.coalesce("rule_set_arr_usd", "arr_usd").alias("arr_usd"), "record_source", *keep)
+    types = dict(ledger.dtypes)
     ins = rules.where((F.col("action") == "insert") & F.col("customer_id").isNotNull()
                       & F.col("set_arr_usd").isNotNull())
     ins = ins.select(F.explode(month_ends_between(F.col("date_from"), F.col("date_to"))).alias("snapshot_date"),
                      "customer_id", "sku", F.col("set_product_family").alias("product_family"),
                      F.col("set_currency").alias("currency"), "entity",
-                     F.col("set_arr_usd").alias("arr_usd"), F.lit("manual").alias("record_source"))
+                     F.col("set_arr_usd").alias("arr_usd"), F.lit("manual").alias("record_source"),
+                     *[F.lit(None).cast(types[c]).alias(c) for c in keep])
     return rows.unionByName(ins)
 
 
@@ -243,8 +250,12 @@ def harmonize_currency(ledger: DataFrame, rates: DataFrame) -> DataFrame:
                       F.when(p, F.col("arr_usd") / rate).otherwise(F.col("arr_local")).alias("arr_local"))
 
 
-def repair_local_amounts(ledger: DataFrame, rates: DataFrame, tol: float = 1.0) -> DataFrame:
-    """Relabel local-equals-USD rows as USD and recompute local amounts off by more than ``tol``."""
+def repair_local_amounts(ledger: DataFrame, rates: DataFrame, tol: float = 1.0,
+                         keep: Sequence[str] = ()) -> DataFrame:
+    """Relabel local-equals-USD rows as USD and recompute local amounts off by more than ``tol``.
+
+    ``keep`` names further columns carried through unchanged.
+    """
     cc = cc_rates(rates).withColumnRenamed("currency", "_rc")
     df = ledger.join(F.broadcast(cc), (F.col("currency") == F.col("_rc")) & (F.col("snapshot_date") == F.col("fx_date")),
                      "left")
@@ -259,7 +270,7 @@ def repair_local_amounts(ledger: DataFrame, rates: DataFrame, tol: float = 1.0)
         "arr_usd",
         F.when(same, F.col("arr_usd")).when(recalc, F.col("arr_usd") / F.col("_cc"))
         .otherwise(F.col("arr_local")).alias("arr_local"),
-        (same | recalc).alias("repaired"))
+        (same | recalc).alias("repaired"), *keep)
 
 
 # ---------------------------------------------------------------- materiality, region and segment
