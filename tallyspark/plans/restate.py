@@ -146,9 +146,11 @@ def run_reversal_markers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_restate_ledger(spark: SparkSession, base: str) -> DataFrame:
-    from tallyspark.plans.bridges import _checkpoint
+    """Restatement driven by the ledger alone: markers from a customer bridge built without billing lines."""
+    from tallyspark.plans.bridges import _checkpoint, customer_bridge, group_bridge
     ledger = Tables(spark, base).arr_ledger
-    markers = _checkpoint(reversal_markers(_customer_bridge(spark, base)))
+    bridge = customer_bridge(ledger, _checkpoint(group_bridge(ledger)))
+    markers = _checkpoint(reversal_markers(bridge))
     return restate(ledger, markers).select("snapshot_date", "customer_id", "currency", "sku", "arr_usd",
                                            "arr_usd_restated", "restatement_note")
 

@@ -199,7 +199,7 @@ def answer_movements(bridge: DataFrame, keys: Sequence[str], ramps: DataFrame |
     names = [f.name for f in schema.fields]
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        # One customer's keys per call: fewer, larger groups keep per-call overhead low.
+        # One bridge key per call; its rows are bounded by periods x labels, not by ledger size.
         cols = {c: pdf[c].tolist() for c in pdf.columns}
         by_key = {}
         for i, key in enumerate(zip(*[cols[k] for k in keys])):
@@ -221,7 +221,7 @@ def answer_movements(bridge: DataFrame, keys: Sequence[str], ramps: DataFrame |
             out["local_cents"].extend(p.local for _, p in parts)
         return pd.DataFrame(out, columns=names)
 
-    folded = slim.groupBy(keys[0]).applyInPandas(run, schema)
+    folded = slim.groupBy(*keys).applyInPandas(run, schema)
     return folded.select(
         *keys, "period_date", "prior_date", "source_label", "label",
         (F.col("prior_cents") / 100).cast(MONEY2).alias("prior_usd"),
