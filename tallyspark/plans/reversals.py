@@ -7,9 +7,10 @@ recurrence over periods rather than a lag: a loss relabelled as a reversal can
 never be won back later.
 
 The recurrence runs per bridge key (customer and currency, plus the product at
-product grain) with ``applyInPandas``: Spark shuffles the bridge rows by key and
-each group holds one key's movements, at most a few rows per period of history,
-whatever the size of the ledger behind it. Amounts travel as integer cents, so
+product grain) with ``mapInPandas``: Spark shuffles the bridge rows by the full
+key and sorts each partition, and every task folds its keys in one pass; a key
+holds at most a few rows per period of history, whatever the size of the
+ledger behind it. Amounts travel as integer cents, so
 every carve conserves money exactly.
 
 Stages inside one period, in order:
@@ -221,7 +222,34 @@ def answer_movements(bridge: DataFrame, keys: Sequence[str], ramps: DataFrame |
             out["local_cents"].extend(p.local for _, p in parts)
         return pd.DataFrame(out, columns=names)
 
-    folded = slim.groupBy(*keys).applyInPandas(run, schema)
+    def run_partition(batches):
+        # Rows arrive sorted by key and period; a key's rows may straddle two Arrow
+        # batches, so the last key of each batch is held back and joined to the next.
+        carry = None
+        for pdf in batches:
+            if carry is not None:
+                pdf = pd.concat([carry, pdf], ignore_index=True)
+                carry = None
+            n = len(pdf)
+            if n == 0:
+                continue
+            kcols = [pdf[k].tolist() for k in keys]
+
+            def key_at(i):
+                return tuple(None if v != v else v for v in (c[i] for c in kcols))
+
+            last, j = key_at(n - 1), n - 1
+            while j > 0 and key_at(j - 1) == last:
+                j -= 1
+            carry = pdf.iloc[j:].reset_index(drop=True)
+            if j > 0:
+                yield run(pdf.iloc[:j].reset_index(drop=True))
+        if carry is not None and len(carry):
+            yield run(carry)
+
+    # one shuffle by the full key; each task folds its keys in one pass over sorted rows
+    folded = slim.repartition(*keys).sortWithinPartitions(*keys, "period_date", "label") \
+        .mapInPandas(run_partition, schema)
     return folded.select(
         *keys, "period_date", "prior_date", "source_label", "label",
         (F.col("prior_cents") / 100).cast(MONEY2).alias("prior_usd"),
