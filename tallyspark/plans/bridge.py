@@ -185,21 +185,37 @@ def monthly_totals(ledger: DataFrame, keys: Sequence[str] = CUSTOMER_KEY) -> Dat
         F.round(F.sum(F.col("arr_usd").cast(WIDE)), 2).cast(MONEY2).alias("total_usd"))
 
 
+def totals_from_deltas(delta: DataFrame, keys: Sequence[str] = CUSTOMER_KEY) -> DataFrame:
+    """Month totals per key read off monthly period deltas (both balances of every period).
+
+    Gives the same rows as ``monthly_totals`` where the total is non-zero, without
+    another pass over the ledger.
+    """
+    keys = list(keys)
+    cur = delta.select(*keys, F.col("period_date").alias("snapshot_date"), F.col("current_usd").alias("total_usd"))
+    pri = delta.select(*keys, F.col("prior_date").alias("snapshot_date"), F.col("prior_usd").alias("total_usd"))
+    return cur.unionByName(pri).where(F.col("total_usd") != 0).dropDuplicates([*keys, "snapshot_date"])
+
+
 def winbacks(bridge: DataFrame, ledger: DataFrame, keys: Sequence[str] = CUSTOMER_KEY,
-             labels: Sequence[str] = ("New",), days: int = 186, wip_days: int = 90) -> DataFrame:
+             labels: Sequence[str] = ("New",), days: int = 186, wip_days: int = 90,
+             totals: DataFrame | None = None) -> DataFrame:
     """Returning keys' New movements split into Winback (up to the old ARR) and Up Sell.
 
     Only the rows of qualifying movements are returned, with ``winback_days`` and
     ``wip_flag``. ``E`` is the latest month end before the period's prior date with
     a positive total; the movement qualifies when ``D - add_months(E, 1) < days``.
+    ``totals`` (optional) are month totals per key already computed, e.g. by
+    ``totals_from_deltas``; otherwise they are aggregated from ``ledger``.
     """
     keys = list(keys)
     new = bridge.where(F.col("label").isin(*labels))
+    month_totals = totals if totals is not None else monthly_totals(ledger, keys)
     # Backward as-of search as one ordered window per key: positive month totals
     # and the New rows' prior dates in one stream, a New row seeing only strictly
     # earlier months (at equal dates it sorts first). Each key holds at most one
     # row per month plus its New rows, however many ledger rows stand behind it.
-    pos = monthly_totals(ledger, keys).where(F.col("total_usd") > 0).select(
+    pos = month_totals.where(F.col("total_usd") > 0).select(
         *keys, F.col("snapshot_date").alias("_at"), F.lit(1).alias("_kind"),
         F.struct(F.col("snapshot_date").alias("e"), F.col("total_usd").alias("old")).alias("_month"))
     ask = new.select(*keys, F.col("prior_date").alias("_at"), F.lit(0).alias("_kind"),
@@ -227,10 +243,10 @@ def winbacks(bridge: DataFrame, ledger: DataFrame, keys: Sequence[str] = CUSTOME
 
 
 def apply_winbacks(bridge: DataFrame, ledger: DataFrame, keys: Sequence[str] = CUSTOMER_KEY,
-                   labels: Sequence[str] = ("New",), days: int = 186) -> DataFrame:
+                   labels: Sequence[str] = ("New",), days: int = 186, totals: DataFrame | None = None) -> DataFrame:
     """The bridge with qualifying New rows replaced by their win-back parts."""
     keys = list(keys)
-    wb = winbacks(bridge, ledger, keys, labels, days)
+    wb = winbacks(bridge, ledger, keys, labels, days, totals=totals)
     row_key = ["period_date", *keys]
     hit = wb.select(*row_key).distinct()
     src = bridge.where(F.col("label").isin(*labels))

@@ -11,9 +11,12 @@ Each bridge is the same chain of stages over a different key:
   uplift, win-backs, lapsed renewals, the recurrence with scheduled ramps, and the
   account name and dominant entity.
 
-All periods run in one plan; the group bridge is materialised (checkpointed in
-the shared checkpoint folder) before the grains that read it, so plans stay
-small and a lost executor recomputes from the checkpoint, not from the ledger.
+All periods run in one plan. Stages that read their input more than once would
+re-expand the whole upstream plan, so the aggregated bridge rows (far fewer than
+ledger rows) are checkpointed into the shared checkpoint folder after the period
+deltas, after the label stages and before the recurrence; the group bridge is
+materialised before the grains that read it. Plans stay small and a lost
+executor recomputes from the last checkpoint, not from the ledger.
 """
 
 from __future__ import annotations
@@ -76,28 +79,36 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def _month_totals(delta: DataFrame, keys: Sequence[str], months_per_period: int) -> DataFrame | None:
+    """Month totals for the win-back search from monthly deltas; quarterly bridges aggregate the ledger."""
+    return B.totals_from_deltas(delta, keys) if months_per_period == 1 else None
+
+
 # ---------------------------------------------------------------- grains
 
 def group_bridge(ledger: DataFrame, grain: str = "product_group", months_per_period: int = 1) -> DataFrame:
     keys = ["customer_id", "currency", grain]
-    d = B.cross_and_downsell(B.classify(B.period_delta(ledger, [grain], months_per_period=months_per_period)))
+    d = _checkpoint(B.classify(B.period_delta(ledger, [grain], months_per_period=months_per_period)))
+    totals = _month_totals(d, keys, months_per_period)
+    d = B.cross_and_downsell(d)
     d = B.price_uplift(d, inclusive=True)
-    d = B.product_swaps(d)
-    d = B.apply_winbacks(d, ledger, keys, labels=("New", "Cross-sell"))
-    d = merge_labels(d.select(*keys, *[c for c in BRIDGE_COLUMNS if c not in keys]), keys)
+    d = _checkpoint(B.product_swaps(d))
+    d = B.apply_winbacks(d, ledger, keys, labels=("New", "Cross-sell"), totals=totals)
+    d = _checkpoint(merge_labels(d.select(*keys, *[c for c in BRIDGE_COLUMNS if c not in keys]), keys))
     return answer_movements(d, keys)
 
 
 def solution_bridge(ledger: DataFrame, groups: DataFrame, grain: str = "product_solution",
                     months_per_period: int = 1) -> DataFrame:
     keys = ["customer_id", "currency", grain]
-    d = B.classify(B.period_delta(ledger, [grain], months_per_period=months_per_period))
+    d = _checkpoint(B.classify(B.period_delta(ledger, [grain], months_per_period=months_per_period)))
+    totals = _month_totals(d, keys, months_per_period)
     d = inherit_movements(d, groups, keys)
     d = B.cross_and_downsell(d)
     d = B.price_uplift(d, inclusive=True)
-    d = B.product_swaps(d)
-    d = B.apply_winbacks(d, ledger, keys, labels=("New", "Cross-sell"))
-    d = merge_labels(d.select(*keys, *[c for c in BRIDGE_COLUMNS if c not in keys]), keys)
+    d = _checkpoint(B.product_swaps(d))
+    d = B.apply_winbacks(d, ledger, keys, labels=("New", "Cross-sell"), totals=totals)
+    d = _checkpoint(merge_labels(d.select(*keys, *[c for c in BRIDGE_COLUMNS if c not in keys]), keys))
     return answer_movements(d, keys)
 
 
@@ -105,13 +116,14 @@ def customer_bridge(ledger: DataFrame, groups: DataFrame, lines: DataFrame | Non
                     accounts: DataFrame | None = None, ramps: DataFrame | None = None,
                     months_per_period: int = 1) -> DataFrame:
     keys = ["customer_id", "currency"]
-    d = B.classify(B.period_delta(ledger, months_per_period=months_per_period))
+    d = _checkpoint(B.classify(B.period_delta(ledger, months_per_period=months_per_period)))
+    totals = _month_totals(d, keys, months_per_period)
     d = inherit_movements(d, groups, keys)
-    d = B.price_uplift(d)
-    d = B.apply_winbacks(d, ledger, keys)
+    d = _checkpoint(B.price_uplift(d))
+    d = B.apply_winbacks(d, ledger, keys, totals=totals)
     if lines is not None:
         d = lapsed_in_bridge(d, lines)
-    d = merge_labels(d.select(*BRIDGE_COLUMNS), keys)
+    d = _checkpoint(merge_labels(d.select(*BRIDGE_COLUMNS), keys))
     d = answer_movements(d, keys, ramps)
     if accounts is not None:
         cal = d.select("period_date", "prior_date").distinct()
