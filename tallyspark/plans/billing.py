@@ -247,6 +247,25 @@ def stage_tie_out(lines: DataFrame, ledger: DataFrame, tol: float = 1.0) -> Data
     return out.where(F.abs("diff") > tol).select("customer_id", "month_end", "stage1_usd", "stage2_usd", "diff")
 
 
+def allocation_attributes(lines: DataFrame) -> DataFrame:
+    """Contract attributes of each allocated row (month end, customer, currency and family).
+
+    Earliest start, latest end, the largest of term, status and entity, the
+    billing frequency of the line with the largest local ARR, and USD at the
+    constant rate for every rate basis, since an allocated amount has no single
+    line's month-end or actual rate.
+    """
+    rec = month_end_snapshots(lines).where(F.col("line_type").isin(*RECURRING_LINE_TYPES) & ~F.col("is_deleted"))
+    key = ["month_end", "customer_id", "currency", "product_family"]
+    out = rec.groupBy(*key).agg(
+        F.min("date_start").alias("date_start"), F.max("date_end").alias("date_end"),
+        F.max("term_months").alias("term_months"), F.max("status").alias("status"), F.max("entity").alias("entity"),
+        F.max_by("bill_freq", F.struct(F.col("arr_local"), F.col("line_id"))).alias("bill_freq"),
+        F.count(F.lit(1)).alias("lines"), F.sum("arr_local").alias("arr_local"),
+        F.sum("arr_usd_cc").alias("arr_usd_cc"))
+    return out.withColumn("arr_usd_me", F.col("arr_usd_cc")).withColumn("arr_usd_actual", F.col("arr_usd_cc"))
+
+
 def allocate_categories(lines: DataFrame, catalog: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """Allocate shared-category ARR onto the product families it serves.
 
@@ -365,6 +384,10 @@ def run_stage_tie_out(spark: SparkSession, base: str) -> DataFrame:
     return stage_tie_out(t.contract_lines, t.arr_ledger)
 
 
+def run_allocation_attributes(spark: SparkSession, base: str) -> DataFrame:
+    return allocation_attributes(Tables(spark, base).contract_lines)
+
+
 def run_allocate_categories(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     lines = recurring_only(month_end_snapshots(t.contract_lines).where(~F.col("is_deleted")), t.sku_catalog)
@@ -564,3 +587,20 @@ l AS (SELECT *, lag(arr) OVER w AS prev_arr, lag(cov_start) OVER w AS prev_start
 SELECT subscription_id, sku, month_end, arr - prev_arr AS ramp_local FROM l
 WHERE arr - prev_arr > 0 AND cov_start > prev_start AND long_term = 1
 """
+
+ALLOCATION_ATTRIBUTES_SQL = f"""
+WITH me AS ({_MONTH_END_ROWS}),
+r AS (SELECT * FROM me WHERE line_type IN ('Recurring', 'Recurring Overage', 'Recurring Support', 'Recurring Hosting')
+      AND NOT is_deleted),
+f AS (SELECT month_end, customer_id, currency, product_family, bill_freq,
+             row_number() OVER (PARTITION BY month_end, customer_id, currency, product_family
+                                ORDER BY arr_local DESC, line_id DESC) AS rn FROM r),
+g AS (SELECT month_end, customer_id, currency, product_family, min(date_start) AS date_start, max(date_end) AS date_end,
+             max(term_months) AS term_months, max(status) AS status, max(entity) AS entity, count(*) AS lines,
+             sum(arr_local) AS arr_local, sum(arr_usd_cc) AS arr_usd_cc
+      FROM r GROUP BY 1, 2, 3, 4)
+SELECT g.month_end, g.customer_id, g.currency, g.product_family, g.date_start, g.date_end, g.term_months, g.status,
+       g.entity, f.bill_freq, g.lines, g.arr_local, g.arr_usd_cc, g.arr_usd_cc AS arr_usd_me, g.arr_usd_cc AS arr_usd_actual
+FROM g JOIN f ON f.month_end = g.month_end AND f.customer_id = g.customer_id
+  AND f.currency IS NOT DISTINCT FROM g.currency AND f.product_family IS NOT DISTINCT FROM g.product_family AND f.rn = 1
+"""

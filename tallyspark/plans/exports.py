@@ -50,6 +50,38 @@ def planning_export(ledger: DataFrame, start: _dt.date | None = None, end: _dt.d
         "multi_currency")
 
 
+#: Value given to customer attributes that no source provides.
+UNASSIGNED = "Unassigned"
+
+
+def customer_metadata(export: DataFrame, ledger: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One row per exported customer: latest known entity, segment and region, and account attributes.
+
+    Entity, segment and region are the values of the customer's latest ledger
+    month that has one (blank regions skipped); the account supplies its name,
+    territory code and the region derived from the territory. Missing values
+    become ``Unassigned``.
+    """
+    from tallyspark.plans.ledger import customer_dimension
+    custs = export.select("customer_id").distinct()
+    rows = ledger.join(custs, "customer_id", "left_semi")
+    region = F.when(F.trim(F.col("region")) != "", F.col("region"))
+    latest = rows.groupBy("customer_id").agg(
+        F.max_by("entity", F.when(F.col("entity").isNotNull(), F.col("snapshot_date"))).alias("entity"),
+        F.max_by("segment", F.when(F.col("segment").isNotNull(), F.col("snapshot_date"))).alias("segment"),
+        F.max_by(region, F.when(region.isNotNull(), F.col("snapshot_date"))).alias("region"))
+    acc = customer_dimension(accounts).select(F.col("account_id").alias("customer_id"), "account_name",
+                                              "region_derived")
+    terr = accounts.select(F.col("account_id").alias("customer_id"), "territory", "updated_at")
+    terr = pick_by(terr.where(F.col("territory").isNotNull()), ["customer_id"], [F.col("updated_at")], ["territory"])
+    out = custs.join(latest, "customer_id", "left").join(acc, "customer_id", "left").join(terr, "customer_id", "left")
+    u = F.lit(UNASSIGNED)
+    return out.select("customer_id", F.coalesce("account_name", u).alias("account_name"),
+                      F.coalesce("entity", u).alias("entity"), F.coalesce("segment", u).alias("segment"),
+                      F.coalesce("territory", u).alias("territory"),
+                      F.coalesce("region", "region_derived", u).alias("region"))
+
+
 def flag_lapsed(export: DataFrame, lapsed_rows: DataFrame) -> DataFrame:
     """Export rows marked when the customer had a Lapsed Renewal that month (any currency)."""
     hits = lapsed_rows.where(F.col("label") == "Lapsed Renewal") \
@@ -101,6 +133,11 @@ def run_planning_export(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(write_export(export, job_folder(spark, "planning_export")))
 
 
+def run_customer_metadata(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return customer_metadata(planning_export(t.arr_ledger), t.arr_ledger, t.accounts)
+
+
 def run_flag_lapsed(spark: SparkSession, base: str) -> DataFrame:
     from tallyspark.plans.bridge import lapsed_renewals, winbacks, customer_movements
     t = Tables(spark, base)

@@ -14,6 +14,8 @@ per marker; every join is on customer and month after aggregation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -67,24 +69,26 @@ def reversal_markers(bridge: DataFrame, keys=("customer_id", "currency"), days:
 
 # ---------------------------------------------------------------- R3: restate
 
-def restate(ledger: DataFrame, markers: DataFrame) -> DataFrame:
+def restate(ledger: DataFrame, markers: DataFrame, keys: Sequence[str] = ("customer_id", "currency")) -> DataFrame:
     """Ledger rows with marker deltas added to their month's total, spread by row share.
 
     Returns every ledger row with ``arr_usd_restated`` (3 places) and
-    ``restatement_note``; overlapping markers add up.
+    ``restatement_note``; overlapping markers add up. ``keys`` are the markers'
+    keys; adding a product column confines each delta to that product.
     """
-    months = markers.select("customer_id", "currency",
+    keys = list(keys)
+    months = markers.select(*keys,
                             F.explode(month_sequence("interval_start", "interval_end")).alias("snapshot_date"),
                             "delta_usd", "marker_label", "origin_date")
-    deltas = months.groupBy("customer_id", "currency", "snapshot_date").agg(
+    deltas = months.groupBy(*keys, "snapshot_date").agg(
         F.sum("delta_usd").alias("_delta"),
         F.concat_ws("; ", F.sort_array(F.collect_set(
             F.concat(F.col("marker_label"), F.lit(" from "), F.col("origin_date").cast("string"))))).alias("_why"))
     rows = ledger.withColumn("_usd", F.col("arr_usd").cast(WIDE))
     eligible = not_overage()
     rows = join_group_totals(rows.withColumn("_base", F.when(eligible, F.col("_usd"))),
-                             ["customer_id", "currency", "snapshot_date"], [F.sum("_base").alias("_month_total")])
-    rows = null_safe_join(rows, deltas, ["customer_id", "currency", "snapshot_date"], "left")
+                             [*keys, "snapshot_date"], [F.sum("_base").alias("_month_total")])
+    rows = null_safe_join(rows, deltas, [*keys, "snapshot_date"], "left")
     share = F.when(eligible & (F.col("_month_total") != 0), F.col("_usd") / F.col("_month_total"))
     add = F.coalesce(F.col("_delta") * share, F.lit(0))
     return rows.withColumn("arr_usd_restated", F.round(F.col("_usd") + add, 3).cast("decimal(18,3)")) \
@@ -93,6 +97,39 @@ def restate(ledger: DataFrame, markers: DataFrame) -> DataFrame:
         .drop("_usd", "_base", "_month_total", "_delta", "_why")
 
 
+# ---------------------------------------------------------------- R2 / R5: per product
+
+def product_markers(bridge: DataFrame, grain: str = "product_group", days: int = MATCH_DAYS) -> DataFrame:
+    """Markers of a product bridge, found by date.
+
+    For each answering movement of a customer, currency and product, the origin
+    is the latest earlier period of the same key with the answered label, less
+    than ``days`` back; only the first answer per origin is kept.
+    """
+    keys = ["customer_id", "currency", grain]
+    b = bridge.where(F.col("change_usd") != 0)
+    w = Window.partitionBy(*keys).orderBy("period_date").rowsBetween(Window.unboundedPreceding, -1)
+    found = [F.when(F.col("label") == answer, F.last(F.when(F.col("label") == origin, F.col("period_date")),
+                                                     ignorenulls=True).over(w))
+             for answer, origin in MARKER_ORIGINS.items()]
+    b = b.withColumn("origin_date", F.coalesce(*found))
+    m = b.where(F.col("origin_date").isNotNull() & (F.col("period_date") > F.col("origin_date"))
+                & (F.datediff("period_date", "origin_date") < days))
+    origin_label = F.create_map(*[F.lit(x) for kv in MARKER_ORIGINS.items() for x in kv])[F.col("label")]
+    m = m.select(*keys, F.col("label").alias("marker_label"), origin_label.alias("origin_label"), "origin_date",
+                 F.col("period_date").alias("reversal_date"), F.col("change_usd").alias("delta_usd"),
+                 F.col("change_local").alias("delta_local"))
+    first = Window.partitionBy(*keys, "origin_label", "origin_date").orderBy("reversal_date", "marker_label")
+    m = m.withColumn("_rn", F.row_number().over(first)).where("_rn = 1").drop("_rn")
+    return m.withColumn("interval_start", F.col("origin_date")) \
+        .withColumn("interval_end", F.last_day(F.add_months("reversal_date", -1)))
+
+
+def restate_by_product(ledger: DataFrame, markers: DataFrame, grain: str = "product_group") -> DataFrame:
+    """Restatement confined to each marker's product group (or solution)."""
+    return restate(ledger, markers, ("customer_id", "currency", grain))
+
+
 # ---------------------------------------------------------------- R4: win-back gaps
 
 def fill_winback_gaps(ledger: DataFrame, days: int = MATCH_DAYS) -> DataFrame:
@@ -155,6 +192,20 @@ def run_restate_ledger(spark: SparkSession, base: str) -> DataFrame:
                                            "arr_usd_restated", "restatement_note")
 
 
+def run_product_markers(spark: SparkSession, base: str) -> DataFrame:
+    from tallyspark.plans.bridges import group_bridge
+    return product_markers(group_bridge(Tables(spark, base).arr_ledger))
+
+
+def run_restate_by_product(spark: SparkSession, base: str) -> DataFrame:
+    from tallyspark.plans.bridges import _checkpoint, group_bridge
+    ledger = Tables(spark, base).arr_ledger
+    markers = _checkpoint(product_markers(group_bridge(ledger)))
+    return restate_by_product(ledger, markers).select(
+        "snapshot_date", "customer_id", "currency", "product_group", "sku", "arr_usd", "arr_usd_restated",
+        "restatement_note")
+
+
 def run_fill_winback_gaps(spark: SparkSession, base: str) -> DataFrame:
     return fill_winback_gaps(Tables(spark, base).arr_ledger)
 

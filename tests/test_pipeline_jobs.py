@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tallyspark.plans import exports, migration, pipeline, restate, stats
+from tallyspark.plans import billing, exports, migration, pipeline, restate, stats
 from tallyspark.sources.tables import CONTRACT_LINES_SCHEMA, LEDGER_SCHEMA, Tables
 from tallyspark.streaming import jobs as streaming
 from tests.conftest import data_dir
@@ -18,6 +18,7 @@ STAMP = dt.datetime(2021, 1, 1)
 
 CASES = {
     "pathway_bridge": (migration.run_pathway_bridge, migration.PATHWAY_BRIDGE_SQL),
+    "allocation_attributes": (billing.run_allocation_attributes, billing.ALLOCATION_ATTRIBUTES_SQL),
     "planning_export": (exports.run_planning_export, exports.PLANNING_EXPORT_SQL),
     "fill_winback_gaps": (restate.run_fill_winback_gaps, restate.FILL_WINBACK_GAPS_SQL),
     "approx_active_customers": (stats.run_approx_active_customers, stats.APPROX_ACTIVE_CUSTOMERS_SQL),
