@@ -33,6 +33,16 @@ MARKER_ORIGINS = {
     "Up Sell Reversal": "Up Sell",
     "Cross-sell Reversal": "Cross-sell",
 }
+#: At product grain a product's loss is a Downsell when the customer keeps other
+#: products, so a win-back answers either.
+PRODUCT_MARKER_ORIGINS = {
+    "Winback": ("Churn", "Downsell"),
+    "Win back Downgrade": ("Downgrade",),
+    "Win back Downsell": ("Downsell",),
+    "Price Uplift Reversal": ("Price Uplift",),
+    "Up Sell Reversal": ("Up Sell",),
+    "Cross-sell Reversal": ("Cross-sell",),
+}
 #: How many earlier bridge rows of the key are searched for the origin.
 ORIGIN_ROWS = 12
 
@@ -109,14 +119,14 @@ def product_markers(bridge: DataFrame, grain: str = "product_group", days: int =
     keys = ["customer_id", "currency", grain]
     b = bridge.where(F.col("change_usd") != 0)
     w = Window.partitionBy(*keys).orderBy("period_date").rowsBetween(Window.unboundedPreceding, -1)
-    found = [F.when(F.col("label") == answer, F.last(F.when(F.col("label") == origin, F.col("period_date")),
+    origin = F.struct(F.col("period_date").alias("d"), F.col("label").alias("l"))
+    found = [F.when(F.col("label") == answer, F.last(F.when(F.col("label").isin(*origins), origin),
                                                      ignorenulls=True).over(w))
-             for answer, origin in MARKER_ORIGINS.items()]
-    b = b.withColumn("origin_date", F.coalesce(*found))
+             for answer, origins in PRODUCT_MARKER_ORIGINS.items()]
+    b = b.withColumn("_origin", F.coalesce(*found)).withColumn("origin_date", F.col("_origin.d"))
     m = b.where(F.col("origin_date").isNotNull() & (F.col("period_date") > F.col("origin_date"))
                 & (F.datediff("period_date", "origin_date") < days))
-    origin_label = F.create_map(*[F.lit(x) for kv in MARKER_ORIGINS.items() for x in kv])[F.col("label")]
-    m = m.select(*keys, F.col("label").alias("marker_label"), origin_label.alias("origin_label"), "origin_date",
+    m = m.select(*keys, F.col("label").alias("marker_label"), F.col("_origin.l").alias("origin_label"), "origin_date",
                  F.col("period_date").alias("reversal_date"), F.col("change_usd").alias("delta_usd"),
                  F.col("change_local").alias("delta_local"))
     first = Window.partitionBy(*keys, "origin_label", "origin_date").orderBy("reversal_date", "marker_label")

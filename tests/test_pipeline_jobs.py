@@ -166,3 +166,59 @@ def test_stream_restart_does_not_double_count(spark):
     streaming.ledger_totals(spark, os.path.join(src, "part1"), out)
     res = streaming.ledger_totals(spark, os.path.join(src, "part1"), out).collect()
     assert [(r.arr_usd, r.customers) for r in res] == [(8.0, 3)]
+
+
+def test_product_markers_pair_winback_with_churn(spark):
+    from tallyspark.plans import bridges
+    # made-up ledger: group A churns in March and is won back in May; group B stays flat throughout
+    led = ledger_rows(spark, [
+        (D(2021, 1, 31), 1, "A1", "A", 100.0), (D(2021, 2, 28), 1, "A1", "A", 100.0),
+        (D(2021, 5, 31), 1, "A1", "A", 100.0),
+        *[(d, 1, "B1", "B", 50.0) for d in (D(2021, 1, 31), D(2021, 2, 28), D(2021, 3, 31), D(2021, 4, 30),
+                                             D(2021, 5, 31))],
+    ])
+    markers = restate.product_markers(bridges.group_bridge(led)).collect()
+    got = [(m.product_group, m.origin_label, m.origin_date, m.reversal_date, float(m.delta_usd),
+            m.interval_start, m.interval_end) for m in markers]
+    assert [g[:2] for g in got] == [("A", "Downsell")]
+    assert got[0][2:] == (D(2021, 3, 31), D(2021, 5, 31), 100.0, D(2021, 3, 31), D(2021, 4, 30))
+    restated = restate.restate_by_product(led, spark.createDataFrame(markers)).where(
+        F.col("restatement_note").isNotNull()).collect()
+    # only group A rows inside the interval may change; there are none, so nothing is restated
+    assert restated == []
+
+
+def test_ratio_check_flags_only_bad_sums(spark):
+    from tallyspark.plans import mix
+    # made-up ratios: customer 1 sums to 1, customer 2 to 0.9, customer 3 has a negative share summing to 1
+    ratios = spark.createDataFrame([(1, "X", 0.25), (1, "Y", 0.75), (2, "X", 0.9), (3, "X", 1.2), (3, "Y", -0.2)],
+                                   "customer_id long, product_family string, ratio double")
+    bad = {(r.customer_id, round(r.share_total, 6)) for r in mix.ratio_check(ratios, "ratio").collect()}
+    assert bad == {(2, 0.9)}
+
+
+def test_customer_metadata_takes_latest_known_values(spark):
+    # made-up ledger: the latest month has no entity and a blank region, so earlier values are used
+    rows = [(D(2021, 1, 31), 7, "S", "Fam", "G", "Sol", "USD", 1.0, 10.0, 10.0, "N", "Old Co", "SMB", "EMEA",
+             "billing", STAMP),
+            (D(2021, 2, 28), 7, "S", "Fam", "G", "Sol", "USD", 1.0, 10.0, 10.0, "N", "New Co", "Mid", "APAC",
+             "billing", STAMP),
+            (D(2021, 3, 31), 7, "S", "Fam", "G", "Sol", "USD", 1.0, 10.0, 10.0, "N", None, None, " ",
+             "billing", STAMP),
+            (D(2021, 3, 31), 8, "S", "Fam", "G", "Sol", "USD", 1.0, 10.0, 10.0, "N", None, None, "",
+             "billing", STAMP)]
+    led = spark.createDataFrame(rows, LEDGER_SCHEMA)
+    accounts = spark.createDataFrame(
+        [(7, " Seven Ltd ", None, "NA-EAST-01", None, 10, "New Co", False, True, None, None, STAMP)],
+        "account_id long, account_name string, parent_id long, territory string, region string, employees long, "
+        "selling_entity string, is_deleted boolean, is_primary boolean, merged_into_id long, cutover_date date, "
+        "updated_at timestamp")
+    got = {r.customer_id: r for r in exports.customer_metadata(exports.planning_export(led), led, accounts).collect()}
+    assert (got[7].account_name, got[7].entity, got[7].segment, got[7].territory, got[7].region) == \
+        ("Seven Ltd", "New Co", "Mid", "NA-EAST-01", "APAC")
+    assert (got[8].account_name, got[8].entity, got[8].region) == ("Unassigned", "Unassigned", "Unassigned")
+
+
+def test_churn_model_beats_chance_on_held_out_months(spark):
+    _, metrics = stats.churn_risk(Tables(spark, data_dir("sf0.01")).arr_ledger)
+    assert metrics.first().holdout_auc > 0.55
