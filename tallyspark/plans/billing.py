@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators.core import join_group_totals, null_safe_join, pick_by
+from tallyspark.operators.core import join_group_totals, pick_by
 from tallyspark.sources.tables import Tables
 
 #: Line types that carry recurring revenue.

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import MONEY2, WIDE
-from tallyspark.operators.core import carve, join_group_totals, not_overage, null_safe_join, pick_by
+from tallyspark.operators.core import carve, join_group_totals, not_overage, null_safe_join
 from tallyspark.sources.tables import Tables
 
 CUSTOMER_KEY = ("customer_id", "currency")

@@ -16,7 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.operators.core import broadcast_if_small, join_group_totals, not_overage, null_safe_join, pick_by
+from tallyspark.operators.core import broadcast_if_small, join_group_totals, not_overage, pick_by
 from tallyspark.sources.tables import Tables
 
 #: Fields a ledger rule can match on; a null rule value matches anything.
