@@ -137,6 +137,30 @@ def build_history(versions: DataFrame) -> DataFrame:
         .select("opportunity_id", "valid_from", "valid_to", "is_current", "stage", "new_recurring")
 
 
+def stitch_history(old: DataFrame, new: DataFrame, renames: dict | None = None,
+                   key: str = "opportunity_id") -> DataFrame:
+    """Two type-2 history tables joined end to end.
+
+    ``old`` columns are first renamed by ``renames`` (old name -> new name).
+    Per key, the new table takes over from its first ``valid_from``: old
+    versions from then on are dropped, and the last old version kept is closed
+    at that moment if it was still open. Keys only in one table keep their
+    rows. Columns missing from either side are null-filled, and ``is_current``
+    is recomputed.
+    """
+    o = old
+    for a, b in (renames or {}).items():
+        o = o.withColumnRenamed(a, b)
+    starts = new.groupBy(key).agg(F.min("valid_from").alias("_takeover"))
+    o = o.join(starts, key, "left").where(F.col("_takeover").isNull() | (F.col("valid_from") < F.col("_takeover")))
+    w = Window.partitionBy(key).orderBy(F.col("valid_from").desc())
+    last_old = F.row_number().over(w) == 1
+    o = o.withColumn("valid_to", F.when(last_old & F.col("valid_to").isNull(), F.col("_takeover"))
+                     .otherwise(F.col("valid_to"))).drop("_takeover")
+    out = o.unionByName(new, allowMissingColumns=True)
+    return out.withColumn("is_current", F.col("valid_to").isNull())
+
+
 # ---------------------------------------------------------------- jobs
 
 #: Default parameters of the registered pipeline jobs.
@@ -190,6 +214,15 @@ def run_crm_snapshot_append(spark: SparkSession, base: str) -> DataFrame:
         "new_recurring", "updated_at")
 
 
+def run_stitch_history(spark: SparkSession, base: str) -> DataFrame:
+    """History of versions loaded up to a cut-off, continued by the history of later loads."""
+    opps = Tables(spark, base).opportunities
+    cut = F.lit(DEFAULT_LOAD_TIME).cast("timestamp")
+    old = build_history(opportunity_versions(opps.where(F.col("loaded_at") <= cut)))
+    new = build_history(opportunity_versions(opps.where(F.col("loaded_at") > cut)))
+    return stitch_history(old, new)
+
+
 def run_opportunity_history(spark: SparkSession, base: str) -> DataFrame:
     """History built by merging two loads: versions loaded up to a cut-off, then the rest."""
     from tallyspark.session import job_folder

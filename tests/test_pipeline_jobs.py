@@ -222,3 +222,30 @@ def test_customer_metadata_takes_latest_known_values(spark):
 def test_churn_model_beats_chance_on_held_out_months(spark):
     _, metrics = stats.churn_risk(Tables(spark, data_dir("sf0.01")).arr_ledger)
     assert metrics.first().holdout_auc > 0.55
+
+
+def test_stitch_history_end_to_end(spark):
+    from tallyspark.plans import crm
+    t = dt.datetime
+    # made-up histories: the old table names the stage column differently and has no amount column
+    old = spark.createDataFrame([
+        (1, t(2021, 1, 1), t(2021, 3, 1), False, "Discovery"),
+        (1, t(2021, 3, 1), None, True, "Proposal"),
+        (1, t(2021, 5, 1), None, True, "Stale copy"),
+        (2, t(2021, 2, 1), None, True, "Discovery"),
+    ], "opportunity_id long, valid_from timestamp, valid_to timestamp, is_current boolean, stage_name string")
+    new = spark.createDataFrame([
+        (1, t(2021, 4, 1), None, True, "Closed Won", 100.0),
+        (3, t(2021, 6, 1), None, True, "Discovery", None),
+    ], "opportunity_id long, valid_from timestamp, valid_to timestamp, is_current boolean, stage string, "
+       "new_recurring double")
+    out = crm.stitch_history(old, new, {"stage_name": "stage"})
+    got = sorted((r.opportunity_id, r.valid_from, r.valid_to, r.is_current, r.stage, r.new_recurring)
+                 for r in out.collect())
+    assert got == [
+        (1, t(2021, 1, 1), t(2021, 3, 1), False, "Discovery", None),
+        (1, t(2021, 3, 1), t(2021, 4, 1), False, "Proposal", None),
+        (1, t(2021, 4, 1), None, True, "Closed Won", 100.0),
+        (2, t(2021, 2, 1), None, True, "Discovery", None),
+        (3, t(2021, 6, 1), None, True, "Discovery", None),
+    ]
