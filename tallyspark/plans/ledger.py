@@ -16,6 +16,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.money import WIDE
 from tallyspark.operators.core import broadcast_if_small, join_group_totals, not_overage, pick_by
 from tallyspark.sources.tables import Tables
 
@@ -71,9 +72,12 @@ def normalize_legacy(upload: DataFrame) -> DataFrame:
 def load_legacy(upload: DataFrame) -> DataFrame:
     """Legacy history netted to one month-end row per customer, family, SKU, flag and currency, floored at 0."""
     keys = ["snapshot_date", "customer_id", "product_family", "sku", "overage_flag", "currency"]
+    def exact_sum(c):
+        return F.sum(F.col(c).cast(WIDE)).cast("double")
+
     return normalize_legacy(upload).groupBy(*keys).agg(
-        F.greatest(F.sum("arr_usd"), F.lit(0.0)).alias("arr_usd"),
-        F.greatest(F.sum("arr_local"), F.lit(0.0)).alias("arr_local"))
+        F.greatest(exact_sum("arr_usd"), F.lit(0.0)).alias("arr_usd"),
+        F.greatest(exact_sum("arr_local"), F.lit(0.0)).alias("arr_local"))
 
 
 # ---------------------------------------------------------------- enrichment and stitching
@@ -166,13 +170,16 @@ def month_ends_between(start, end) -> F.Column:
                        lambda d: F.last_day(d))
 
 
-def apply_corrections(ledger: DataFrame, rules: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def apply_corrections(ledger: DataFrame, rules: DataFrame, keep: Sequence[str] = (),
+                      insert_values: Mapping[str, F.Column] | None = None) -> DataFrame:
     """Delete, then merge, then insert rows according to the manual rules.
 
-    ``keep`` names further ledger columns carried through unchanged (null on
-    inserted rows).
+    ``keep`` names further ledger columns carried through unchanged; on inserted
+    rows they are null unless ``insert_values`` gives an expression over the
+    rule's columns.
     """
     keep = list(keep)
+    insert_values = dict(insert_values or {})
     rows = ledger.withColumn("_row", F.monotonically_increasing_id())
     deletes = match_rules(rows, rules.where(F.col("action") == "delete")).select("_row").distinct()
     rows = rows.join(deletes, "_row", "left_anti")
@@ -191,7 +198,7 @@ def apply_corrections(ledger: DataFrame, rules: DataFrame, keep: Sequence[str] =
                      "customer_id", "sku", F.col("set_product_family").alias("product_family"),
                      F.col("set_currency").alias("currency"), "entity",
                      F.col("set_arr_usd").alias("arr_usd"), F.lit("manual").alias("record_source"),
-                     *[F.lit(None).cast(types[c]).alias(c) for c in keep])
+                     *[insert_values.get(c, F.lit(None)).cast(types[c]).alias(c) for c in keep])
     return rows.unionByName(ins)
 
 
@@ -277,7 +284,7 @@ def repair_local_amounts(ledger: DataFrame, rates: DataFrame, tol: float = 1.0,
 
 def materiality_floor(ledger: DataFrame, floor: float = 50.0) -> DataFrame:
     """Zero every row of customer-months whose total ARR is below ``floor``."""
-    df = join_group_totals(ledger, ["customer_id", "snapshot_date"], [F.sum("arr_usd").alias("_total")])
+    df = join_group_totals(ledger, ["customer_id", "snapshot_date"], [F.sum(F.col("arr_usd").cast(WIDE)).alias("_total")])
     low = F.col("_total") < floor
     return df.withColumn("arr_usd_floored", F.when(low, F.lit(0.0)).otherwise(F.col("arr_usd"))) \
         .withColumn("arr_local_floored", F.when(low, F.lit(0.0)).otherwise(F.col("arr_local"))).drop("_total")
@@ -289,7 +296,7 @@ def assign_region_segment(ledger: DataFrame, entity_regions: Mapping[str, str],
     spark = ledger.sparkSession
     emap = spark.createDataFrame(list(entity_regions.items()), "_ent string, _map_region string")
     mean = ledger.where(F.col("snapshot_date") >= F.lit(since).cast("date")) \
-        .groupBy("customer_id").agg(F.avg("arr_usd").alias("_mean"))
+        .groupBy("customer_id").agg(F.avg(F.col("arr_usd").cast(WIDE)).alias("_mean"))
     df = ledger.join(F.broadcast(emap), F.col("entity") == F.col("_ent"), "left").join(mean, "customer_id", "left")
     region = F.when(F.trim(F.coalesce(F.col("region"), F.lit(""))) != "", F.col("region")).otherwise(F.col("_map_region"))
     seg = F.when(F.col("_mean") >= enterprise_arr, F.lit("Enterprise")).otherwise(F.col("segment"))

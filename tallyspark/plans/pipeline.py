@@ -28,6 +28,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyspark.functions.money import WIDE
 from tallyspark.operators.core import broadcast_if_small
 from tallyspark.plans import billing, ledger as L
 from tallyspark.session import job_folder
@@ -139,7 +140,8 @@ def billing_ledger_rows(lines: DataFrame, catalog: DataFrame, accounts: DataFram
         F.coalesce("cat_family", "product_family").alias("product_family"), "product_group", "product_solution",
         "currency", F.when(F.col("line_type") == "Recurring Overage", F.lit("Y")).otherwise(F.lit("N"))
         .alias("overage_flag"), "entity", "arr_usd_cc", "arr_local", "loaded_at")
-    return rows.groupBy(*keys).agg(F.sum("arr_usd_cc").alias("arr_usd"), F.sum("arr_local").alias("arr_local"),
+    return rows.groupBy(*keys).agg(F.sum(F.col("arr_usd_cc").cast(WIDE)).cast("double").alias("arr_usd"),
+                                   F.sum(F.col("arr_local").cast(WIDE)).cast("double").alias("arr_local"),
                                    F.max("loaded_at").alias("loaded_at")) \
         .withColumn("record_source", F.lit("billing"))
 
@@ -174,10 +176,10 @@ def refreshed_ledger(lines: DataFrame, legacy: DataFrame, accounts: DataFrame, r
     rows = stitch(legacy_ledger_rows(legacy, catalog, accounts), billing_ledger_rows(lines, catalog, accounts),
                   accounts, default_cutover)
     carried = ["product_group", "product_solution", "overage_flag", "arr_local", "loaded_at"]
-    rows = L.apply_corrections(rows, rules, keep=carried)
+    # inserted rows are stamped with their rule's creation time, so a re-run stores the same rows
+    rows = L.apply_corrections(rows, rules, keep=carried, insert_values={"loaded_at": F.col("created_at")})
     rows = rows.withColumn("arr_local", F.coalesce("arr_local", "arr_usd")) \
         .withColumn("overage_flag", F.coalesce("overage_flag", F.lit("N"))) \
-        .withColumn("loaded_at", F.coalesce("loaded_at", F.current_timestamp())) \
         .withColumn("fx_rate", F.when(F.col("arr_local") != 0, F.col("arr_usd") / F.col("arr_local")))
     rows = L.fill_currency(rows).withColumn("currency", F.col("currency_filled")).drop("currency_filled")
     rows = L.repair_local_amounts(rows, rates, keep=["product_family", "product_group", "product_solution",

@@ -249,3 +249,21 @@ def test_stitch_history_end_to_end(spark):
         (2, t(2021, 2, 1), None, True, "Discovery", None),
         (3, t(2021, 6, 1), None, True, "Discovery", None),
     ]
+
+
+def test_refresh_ledger_is_idempotent_and_respects_cutover(spark):
+    from tallyspark.plans import ledger as L
+    t = Tables(spark, data_dir("sf0.01"))
+    target = os.path.join(tempfile.mkdtemp(prefix="refresh-"), "arr_ledger")
+    first = sorted(map(tuple, pipeline.refresh_ledger(t, target).collect()), key=repr)
+    second = pipeline.refresh_ledger(t, target)
+    assert sorted(map(tuple, second.collect()), key=repr) == first
+    assert second.where(F.col("currency").isNull()).count() == 0
+    assert {r.record_source for r in second.select("record_source").distinct().collect()} <= \
+        {"legacy", "billing", "manual"}
+    cut = L.choose_account_version(t.accounts).select(F.col("account_id").alias("customer_id"), "cutover_date")
+    legacy = second.where(F.col("record_source") == "legacy").join(cut, "customer_id", "left")
+    k = F.coalesce("cutover_date", F.lit(L.DEFAULT_CUTOVER).cast("date"))
+    assert legacy.where(F.col("snapshot_date") >= k).count() == 0
+    billing = second.where(F.col("record_source") == "billing").join(cut, "customer_id", "left")
+    assert billing.where(F.col("snapshot_date") < k).count() == 0
