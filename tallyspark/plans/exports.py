@@ -58,7 +58,8 @@ def customer_metadata(export: DataFrame, ledger: DataFrame, accounts: DataFrame)
     """One row per exported customer: latest known entity, segment and region, and account attributes.
 
     Entity, segment and region are the values of the customer's latest ledger
-    month that has one (blank regions skipped); the account supplies its name,
+    month that has one (blank regions skipped; several values in that month
+    resolve to the alphabetically greatest); the account supplies its name,
     territory code and the region derived from the territory. Missing values
     become ``Unassigned``.
     """
@@ -66,10 +67,13 @@ def customer_metadata(export: DataFrame, ledger: DataFrame, accounts: DataFrame)
     custs = export.select("customer_id").distinct()
     rows = ledger.join(custs, "customer_id", "left_semi")
     region = F.when(F.trim(F.col("region")) != "", F.col("region"))
+    def latest_value(c):
+        # latest month with a value; several values in that month resolve to the greatest
+        return F.max_by(c, F.when(c.isNotNull(), F.struct(F.col("snapshot_date"), c)))
+
     latest = rows.groupBy("customer_id").agg(
-        F.max_by("entity", F.when(F.col("entity").isNotNull(), F.col("snapshot_date"))).alias("entity"),
-        F.max_by("segment", F.when(F.col("segment").isNotNull(), F.col("snapshot_date"))).alias("segment"),
-        F.max_by(region, F.when(region.isNotNull(), F.col("snapshot_date"))).alias("region"))
+        latest_value(F.col("entity")).alias("entity"), latest_value(F.col("segment")).alias("segment"),
+        latest_value(region).alias("region"))
     acc = customer_dimension(accounts).select(F.col("account_id").alias("customer_id"), "account_name",
                                               "region_derived")
     terr = accounts.select(F.col("account_id").alias("customer_id"), "territory", "updated_at")
