@@ -117,13 +117,15 @@ def product_markers(bridge: DataFrame, grain: str = "product_group", days: int =
     than ``days`` back; only the first answer per origin is kept.
     """
     keys = ["customer_id", "currency", grain]
-    b = bridge.where(F.col("change_usd") != 0)
-    w = Window.partitionBy(*keys).orderBy("period_date").rowsBetween(Window.unboundedPreceding, -1)
+    b = bridge.where(F.col("change_usd") != 0) \
+        .withColumn("_month", F.year("period_date") * 12 + F.month("period_date"))
+    # strictly earlier periods only: a range frame over the month index, whatever the row order in a period
+    w = Window.partitionBy(*keys).orderBy("_month").rangeBetween(Window.unboundedPreceding, -1)
     origin = F.struct(F.col("period_date").alias("d"), F.col("label").alias("l"))
     found = [F.when(F.col("label") == answer, F.last(F.when(F.col("label").isin(*origins), origin),
                                                      ignorenulls=True).over(w))
              for answer, origins in PRODUCT_MARKER_ORIGINS.items()]
-    b = b.withColumn("_origin", F.coalesce(*found)).withColumn("origin_date", F.col("_origin.d"))
+    b = b.withColumn("_origin", F.coalesce(*found)).withColumn("origin_date", F.col("_origin.d")).drop("_month")
     m = b.where(F.col("origin_date").isNotNull() & (F.col("period_date") > F.col("origin_date"))
                 & (F.datediff("period_date", "origin_date") < days))
     m = m.select(*keys, F.col("label").alias("marker_label"), F.col("_origin.l").alias("origin_label"), "origin_date",
