@@ -102,6 +102,8 @@ def ledger_totals(spark: SparkSession, folder: str, root: str, pattern: str = "*
     """Stream the ledger files of ``folder`` into running totals under ``root``; returns the totals."""
     stream = file_stream(spark, folder, pattern, LEDGER_SCHEMA)
     _run(stream, ledger_totals_batch(root), f"{root}/_checkpoint", "ledger_totals")
+    if not _exists(spark, f"{root}/totals"):
+        return spark.createDataFrame([], "snapshot_date date, currency string, arr_usd double, customers bigint")
     return spark.read.parquet(f"{root}/totals").select(
         "snapshot_date", "currency", F.col("arr_usd").cast("double").alias("arr_usd"),
         F.col("customers").cast("bigint").alias("customers"))

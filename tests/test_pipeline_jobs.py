@@ -267,3 +267,13 @@ def test_refresh_ledger_is_idempotent_and_respects_cutover(spark):
     assert legacy.where(F.col("snapshot_date") >= k).count() == 0
     billing = second.where(F.col("record_source") == "billing").join(cut, "customer_id", "left")
     assert billing.where(F.col("snapshot_date") < k).count() == 0
+
+
+def test_stream_of_only_overage_rows_gives_empty_totals(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    # a made-up ledger file holding only overage rows, which the totals leave out
+    rows = [(D(2021, 1, 31), 1, "A", "Fam", "G", "Sol", "USD", 1.0, 5.0, 5.0, "Y", "Ent", "SMB", "EMEA", "billing",
+             STAMP)]
+    spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.parquet(os.path.join(root, "in"))
+    out = streaming.ledger_totals(spark, os.path.join(root, "in"), os.path.join(root, "out"))
+    assert out.count() == 0 and out.columns == ["snapshot_date", "currency", "arr_usd", "customers"]
