@@ -6,11 +6,11 @@ every pair of a band from either collection is a table key: 2 * BANDS bands
 give BANDS**2 tables. Two texts of similarity s share a key with probability
 (1 - (1 - s**BAND_ROWS)**BANDS)**2, which is 0.992 at 0.75 and 0.9998 at 0.85.
 
-Texts with equal shingle sets count as one from the start. In a table, each text
-is first compared with the smallest one of its key, which joins a group of n
-near copies by n - 1 pairs. Where a key still holds texts of different groups,
-those not yet joined are compared too. Every link is confirmed on the
-full sets.
+Texts with equal shingle sets count as one from the start. Each text is first
+compared with one other only, the smallest that it shares a key with, which joins most
+groups of n near copies by n - 1 pairs. Texts that are then in other groups than the
+smallest of one of their keys are compared with it, and where a key still holds
+different groups, their members with each other. Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -94,6 +94,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .where(100 * shared >= SIMILAR_PERCENT * (small + large - shared)).select("a", "b"))
 
 
+def across_groups(pairs: DataFrame, groups: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose ends are not in one of ``groups`` (node, component)."""
+    of = lambda end: groups.select(F.col("node").alias(end), F.col("component").alias(f"of_{end}"))
+    known = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+    return known.where(F.coalesce("of_a", "a") != F.coalesce("of_b", "b")).select("a", "b")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Per row of ``docs`` (doc_id: long, text): n_shingles, component_id and kept.
 
@@ -119,17 +126,24 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi")
     sets = stored(texts.mapInArrow(full_sets, "doc_id long, shingles array<long>"), "shingles")
-    tried = members.where("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
-    links = stored(confirmed(tried, sets).unionByName(equal.where("a > b")), "near_links")
+    to_hub = members.where("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
+    closest = to_hub.groupBy("a").agg(F.min("b").alias("b"))
+    links = stored(confirmed(closest, sets).unionByName(equal.where("a > b")), "near_links")
+    groups = stored(smallest_reachable(links), "near_groups")
+
+    apart = across_groups(to_hub, groups)
+    links = links.unionByName(stored(confirmed(apart, sets), "near_links"))
     groups = stored(smallest_reachable(links), "near_groups")
 
-    placed = members.join(groups, "node", "left").select(
-        "key", "node", "hub", F.coalesce("component", "node").alias("component"))
+    of_node = firsts.select("node", "n_shingles").join(groups, "node", "left").select(
+        "node", "n_shingles", F.coalesce("component", "node").alias("component"))
+    placed = members.where("node > hub").select("key", "node").join(of_node, "node")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = stored(placed.where("node > hub").join(mixed.select("key"), "key", "left_semi"), "open_candidates")
-    other = left.select("key", F.col("node").alias("b"), F.col("component").alias("other"))
-    rest = left.join(other, "key").where("node > b AND component <> other").select(F.col("node").alias("a"), "b").distinct()
-    more = stored(confirmed(rest, sets), "more_links")
+    left = stored(placed.join(mixed.select("key"), "key", "left_semi"), "open_candidates")
+    other = left.select("key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("n_shingles").alias("n_other"))
+    alike = f"100 * least(n_shingles, n_other) >= {SIMILAR_PERCENT} * greatest(n_shingles, n_other)"
+    rest = left.join(other, "key").where(f"node > b AND component <> other AND {alike}")
+    more = stored(confirmed(rest.select(F.col("node").alias("a"), "b").distinct(), sets), "near_links")
     if not more.isEmpty():
         groups = stored(smallest_reachable(links.unionByName(more)), "near_groups")
     return (rows.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
