@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +27,8 @@ from tallyspark.llm.storage import stored
 
 #: Words encoded by the lattice and broadcast.
 COMMON_WORDS = 50_000
-#: Words whose ids a task keeps besides, at most.
-KEPT_WORDS = 200_000
+#: Words whose ids a worker keeps besides, at most.
+KEPT_WORDS = 400_000
 
 
 def word_frequencies(docs: DataFrame) -> DataFrame:
@@ -105,20 +106,36 @@ def encode_words(words: DataFrame, pieces: Pieces) -> DataFrame:
 
 
 class WordIds(dict):
-    """Ids by word: the common ones, and others worked out at the first look."""
+    """Ids by word, as bytes of 32-bit integers: the common ones, and others worked out at the first look."""
 
-    def __init__(self, pieces: Pieces, common: dict[str, np.ndarray]) -> None:
+    def __init__(self, pieces: Pieces, common: dict[str, bytes]) -> None:
         super().__init__(common)
-        self.common, self.trie = common, PrefixTrie(pieces)
+        self.common, self.pieces, self.trie = common, pieces, PrefixTrie(pieces)
 
-    def __missing__(self, word: str) -> np.ndarray:
+    def __missing__(self, word: str) -> bytes:
         if len(self) >= len(self.common) + KEPT_WORDS:
             self.clear()
             self.update(self.common)
-        self[word] = ids = np.array(self.trie.encode(word), np.int32)
+        if at := self.pieces.cut(word):
+            ids = self[word[:at]] + self[word[at:]]
+        else:
+            ids = np.array(self.trie.encode(word), np.int32).tobytes()
+        self[word] = ids
         return ids
 
 
+class Encoder:
+    """A vocabulary with the ids of common words, and those that a worker keeps from task to task."""
+
+    def __init__(self, pieces: Pieces, common: pa.Table) -> None:
+        self.pieces, self.common = pieces, common
+
+    @cached_property
+    def ids(self) -> WordIds:
+        ids = (np.array(x, np.int32).tobytes() for x in self.common.column("ids").to_pylist())
+        return WordIds(self.pieces, dict(zip(self.common.column("word").to_pylist(), ids)))
+
+
 def encode(docs: DataFrame, model: str) -> DataFrame:
     """``docs`` with ``token_ids``: the ids of each whole text under the SentencePiece file ``model``.
 
@@ -129,22 +146,19 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     pieces = Pieces.read(model)
     common = word_frequencies(docs).orderBy(F.col("n").desc(), "word").limit(COMMON_WORDS).select("word")
     encoded = encode_words(stored(common, "common_words"), pieces).toArrow()  # COMMON_WORDS rows at most
-    shared = docs.sparkSession.sparkContext.broadcast((pieces, encoded))
+    shared = docs.sparkSession.sparkContext.broadcast(Encoder(pieces, encoded))
     docs = docs.drop("token_ids")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, encoded = shared.value
-        values = [np.array(x, np.int32) for x in encoded.column("ids").to_pylist()]
-        ids_of, words_of = WordIds(pieces, dict(zip(encoded.column("word").to_pylist(), values))), re.compile(PRETOKEN).findall
+        ids_of, words_of = shared.value.ids.__getitem__, re.compile(PRETOKEN).findall
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
-                lists = []
-                for text in part.column("text").to_pylist():
-                    found = [ids_of[word] for word in words_of(marked(text))] if text else []
-                    lists.append(None if text is None else np.concatenate(found) if found else np.zeros(0, np.int32))
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(lists, pa.list_(pa.int32()))],
-                                                 [*part.schema.names, "token_ids"])
+                ids = [b"".join(map(ids_of, words_of(marked(text or "")))) for text in part.column("text").to_pylist()]
+                offsets = np.cumsum([0, *map(len, ids)]) // 4
+                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)),
+                                                 mask=part.column("text").is_null())
+                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "token_ids"])
 
     return docs.mapInArrow(run, docs.withColumn("token_ids", F.array().cast("array<int>")).schema)
 

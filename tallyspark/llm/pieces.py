@@ -54,7 +54,7 @@ class Pieces:
         unknown = next((i for i, p in enumerate(model.pieces) if p.type == kinds.UNKNOWN), 0)
         pieces = cls({p: i for p, (i, _) in usual.items()}, {p: s for p, (_, s) in usual.items()}, byte_ids, unknown,
                      model.trainer_spec.model_type == model.trainer_spec.BPE)
-        assert pieces.usable  # found here once, not by each task
+        assert pieces.usable and pieces.inner  # found here once, not by each task
         return pieces
 
     def fallback(self, character: str) -> list[int]:
@@ -76,6 +76,16 @@ class Pieces:
         """The pieces that an encoding can hold; merges may never build some."""
         return {p for p in self.ids if not self.merges or len(p) < 3 or self.merged(p) == [p]}
 
+    @cached_property
+    def inner(self) -> set[str]:
+        """Neighbouring characters within a piece; between any others a word can be cut."""
+        return {p[k:k + 2] for p in self.usable for k in range(len(p) - 1)}
+
+    def cut(self, word: str) -> int:
+        """The first place where ``word`` can be cut in two without a change of its pieces, or 0."""
+        inner = self.inner
+        return next((k for k in range(1, len(word)) if word[k - 1:k + 1] not in inner), 0)
+
     def spine(self, piece: str, side: int) -> list[tuple[str, float, float]]:
         """Parts at the left (0) or right (-1) end of a piece while it is built: part, when it appears, when it is used up."""
         if (piece, side) not in self._spines:
