@@ -399,7 +399,7 @@ def run_winbacks(spark: SparkSession, base: str) -> DataFrame:
 def run_lapsed_renewals(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     wb = winbacks(customer_movements(t.arr_ledger), t.arr_ledger)
-    return lapsed_renewals(wb, t.contract_lines).select(
+    return lapsed_renewals(wb.where("label = 'Winback'"), t.contract_lines).select(
         "period_date", "customer_id", "currency", "label", "change_usd", "days_since_start")
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.money import WIDE
 from tallyspark.operators.core import broadcast_if_small, join_group_totals, not_overage, pick_by
+from tallyspark.session import storage_root
 from tallyspark.sources.tables import Tables
 
 #: Fields a ledger rule can match on; a null rule value matches anything.
@@ -170,6 +171,16 @@ def month_ends_between(start, end) -> F.Column:
                        lambda d: F.last_day(d))
 
 
+def numbered(ledger: DataFrame) -> DataFrame:
+    """``ledger`` with a number per row in ``_row``, kept on shared storage.
+
+    Rules are matched by these numbers in several passes. Without the copy, a
+    computed ledger could be numbered anew in each pass, and rules would hit other rows.
+    """
+    storage_root(ledger.sparkSession)
+    return ledger.withColumn("_row", F.monotonically_increasing_id()).checkpoint()
+
+
 def apply_corrections(ledger: DataFrame, rules: DataFrame, keep: Sequence[str] = (),
                       insert_values: Mapping[str, F.Column] | None = None) -> DataFrame:
     """Delete, then merge, then insert rows according to the manual rules.
@@ -180,7 +191,7 @@ def apply_corrections(ledger: DataFrame, rules: DataFrame, keep: Sequence[str] =
     """
     keep = list(keep)
     insert_values = dict(insert_values or {})
-    rows = ledger.withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered(ledger)
     deletes = match_rules(rows, rules.where(F.col("action") == "delete")).select("_row").distinct()
     rows = rows.join(deletes, "_row", "left_anti")
     merges = match_rules(rows, rules.where(F.col("action") == "merge"))
@@ -204,7 +215,7 @@ def apply_corrections(ledger: DataFrame, rules: DataFrame, keep: Sequence[str] =
 
 def apply_overrides(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     """Override family and currency for matched rows, noting the old values."""
-    rows = ledger.withColumn("_row", F.monotonically_increasing_id())
+    rows = numbered(ledger)
     m = match_rules(rows, rules.where(F.col("action") == "override"))
     best = pick_by(m, ["_row"], [F.col("rule_rule_id")],
                    ["rule_rule_id", "rule_set_product_family", "rule_set_currency"])

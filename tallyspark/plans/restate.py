@@ -43,8 +43,6 @@ PRODUCT_MARKER_ORIGINS = {
     "Up Sell Reversal": ("Up Sell",),
     "Cross-sell Reversal": ("Cross-sell",),
 }
-#: How many earlier bridge rows of the key are searched for the origin.
-ORIGIN_ROWS = 12
 
 
 def month_sequence(start, end) -> F.Column:
@@ -56,10 +54,10 @@ def month_sequence(start, end) -> F.Column:
 # ---------------------------------------------------------------- R1: markers
 
 def reversal_markers(bridge: DataFrame, keys=("customer_id", "currency"), days: int = MATCH_DAYS) -> DataFrame:
-    """Each answering movement paired with the nearest earlier origin among the key's last rows."""
+    """Each answering movement paired with the key's nearest earlier origin less than ``days`` before."""
     keys = list(keys)
     b = bridge.where(F.col("change_usd") != 0)
-    w = Window.partitionBy(*keys).orderBy("period_date", "label").rowsBetween(-ORIGIN_ROWS, -1)
+    w = Window.partitionBy(*keys).orderBy(F.unix_date("period_date")).rangeBetween(1 - days, -1)
     cols = []
     for answer, origin in MARKER_ORIGINS.items():
         found = F.last(F.when(F.col("label") == origin, F.col("period_date")), ignorenulls=True).over(w)

@@ -50,7 +50,7 @@ def publish_version(df: DataFrame, current_path: str, versions_path: str, tag: s
 
 
 def load_stamp(ts: _dt.datetime) -> str:
-    return ts.strftime("%Y%m%dT%H%M%S")
+    return ts.strftime("%Y%m%dT%H%M%S.%f")
 
 
 def append_snapshot(df: DataFrame, path: str, load_time: _dt.datetime) -> bool:

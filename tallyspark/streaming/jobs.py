@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from tallyspark.operators.core import not_overage
 from tallyspark.session import job_folder
 from tallyspark.sources.sinks import _exists, upsert_by_key
-from tallyspark.sources.tables import LEDGER_SCHEMA
+from tallyspark.sources.tables import LEDGER_SCHEMA, table_path
 
 OPPORTUNITY_COLUMNS = ["opportunity_id", "updated_at", "account_id", "stage", "forecast_category", "close_date",
                        "new_recurring"]
@@ -40,7 +40,7 @@ DEFAULT_GRACE_DAYS = 7
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
                 files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` matching ``pattern`` as a stream, a few files per micro-batch."""
+    """Parquet files of ``folder`` (a table's one file, or its folder of part files) matching ``pattern`` as a stream, a few files per micro-batch."""
     return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
             .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
@@ -193,18 +193,22 @@ def rerun_periods(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- jobs
 
+def table_files(base: str, name: str) -> str:
+    """A table's path as a stream reads it: a pattern, which may match one file as well as a folder of part files."""
+    return table_path(base, name)[:-1] + "[t]"
+
+
 def run_streaming_ledger_totals(spark: SparkSession, base: str) -> DataFrame:
-    return ledger_totals(spark, base, job_folder(spark, "ledger_totals"), "arr_ledger.parquet")
+    return ledger_totals(spark, table_files(base, "arr_ledger"), job_folder(spark, "ledger_totals"))
 
 
 def run_streaming_opportunity_upsert(spark: SparkSession, base: str) -> DataFrame:
-    schema = spark.read.parquet(f"{base.rstrip('/')}/opportunities.parquet").schema
-    return opportunity_upsert(spark, base, job_folder(spark, "opportunity_upsert"), schema, "opportunities.parquet")
+    schema = spark.read.parquet(table_path(base, "opportunities")).schema
+    return opportunity_upsert(spark, table_files(base, "opportunities"), job_folder(spark, "opportunity_upsert"), schema)
 
 
 def run_late_load_alerts(spark: SparkSession, base: str) -> DataFrame:
-    return late_load_alerts(spark, base, job_folder(spark, "late_load_alerts"), DEFAULT_GRACE_DAYS,
-                            "arr_ledger.parquet")
+    return late_load_alerts(spark, table_files(base, "arr_ledger"), job_folder(spark, "late_load_alerts"))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
