@@ -6,7 +6,7 @@ edges; neighbouring edges that the merges would not leave apart are ruled out;
 and the edges of a word, grouped and in order, are folded position by position into its best
 path.
 
-The ids of the ``COMMON_WORDS`` most frequent words come from the lattice and are
+The ids of the ``COMMON_WORDS`` most frequent words, if not overlong, come from the lattice and are
 broadcast, a table of fixed size. The other words of a text, mostly seen once, take the
 same forward pass over a trie inside the task, so that no text is moved.
 """
@@ -21,12 +21,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyspark.llm.pieces import BLANK, PRETOKEN, Pieces, PrefixTrie, default_model, marked
 from tallyspark.llm.storage import stored
 
 #: Words encoded by the lattice and broadcast.
 COMMON_WORDS = 50_000
+#: Characters of the longest such word. A lattice row repeats its word, so longer ones are left to the tasks.
+LONGEST_WORD = 64
 #: Words whose ids a worker keeps besides, at most.
 KEPT_WORDS = 400_000
 
@@ -116,8 +119,8 @@ class WordIds(dict):
         if len(self) >= len(self.common) + KEPT_WORDS:
             self.clear()
             self.update(self.common)
-        if at := self.pieces.cut(word):
-            ids = self[word[:at]] + self[word[at:]]
+        if len(parts := self.pieces.parts(word)) > 1:
+            ids = b"".join(map(self.__getitem__, parts))
         else:
             ids = np.array(self.trie.encode(word), np.int32).tobytes()
         self[word] = ids
@@ -144,7 +147,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     ``token_ids`` is replaced.
     """
     pieces = Pieces.read(model)
-    common = word_frequencies(docs).orderBy(F.col("n").desc(), "word").limit(COMMON_WORDS).select("word")
+    common = word_frequencies(docs).where(F.char_length("word") <= LONGEST_WORD).orderBy(F.col("n").desc(), "word").limit(COMMON_WORDS).select("word")
     encoded = encode_words(stored(common, "common_words"), pieces).toArrow()  # COMMON_WORDS rows at most
     shared = docs.sparkSession.sparkContext.broadcast(Encoder(pieces, encoded))
     docs = docs.drop("token_ids")
@@ -160,7 +163,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
                                                  mask=part.column("text").is_null())
                 yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "token_ids"])
 
-    return docs.mapInArrow(run, docs.withColumn("token_ids", F.array().cast("array<int>")).schema)
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
 
 
 def decode(rows: DataFrame, model: str) -> DataFrame:
@@ -178,7 +181,7 @@ def decode(rows: DataFrame, model: str) -> DataFrame:
                      for ids in (x.values.tolist() if x.is_valid else None for x in batch.column("token_ids"))]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
-    return rows.mapInArrow(run, rows.withColumn("decoded", F.lit("").cast("string")).schema)
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())]))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:

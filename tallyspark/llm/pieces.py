@@ -81,10 +81,11 @@ class Pieces:
         """Neighbouring characters within a piece; between any others a word can be cut."""
         return {p[k:k + 2] for p in self.usable for k in range(len(p) - 1)}
 
-    def cut(self, word: str) -> int:
-        """The first place where ``word`` can be cut in two without a change of its pieces, or 0."""
+    def parts(self, word: str) -> list[str]:
+        """``word`` cut wherever that doesn't change its pieces."""
         inner = self.inner
-        return next((k for k in range(1, len(word)) if word[k - 1:k + 1] not in inner), 0)
+        cuts = [0, *[k for k in range(1, len(word)) if word[k - 1:k + 1] not in inner], len(word)]
+        return [word[a:b] for a, b in zip(cuts, cuts[1:])]
 
     def spine(self, piece: str, side: int) -> list[tuple[str, float, float]]:
         """Parts at the left (0) or right (-1) end of a piece while it is built: part, when it appears, when it is used up."""

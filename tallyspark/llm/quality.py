@@ -93,17 +93,18 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) ->
     rows = (docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(chosen), "doc_id")
             .withColumn("order", F.xxhash64("text")).dropDuplicates(["doc_id"]))
     ordered = rows.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "order").select("text", "label")
-    return np.frombuffer(ordered.mapInArrow(fit, "weights binary").first()["weights"], np.float32)
+    fitted = ordered.mapInArrow(fit, "weights binary").first()
+    return np.frombuffer(fitted["weights"], np.float32) if fitted else np.zeros((1 << BITS) + 1, np.float32)
 
 
-def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
-    """``docs`` with ``score``, the probability of label 1, from each whole text.
+def score_quality(docs: DataFrame, weights: np.ndarray, name: str = "score") -> DataFrame:
+    """``docs`` with the column ``name``, the probability of label 1, from each whole text.
 
     A null or empty text has no n-grams; its score is that of the intercept.
-    A column named ``score`` is replaced.
+    A column of that name is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(weights)  # 2**BITS numbers
-    docs = docs.drop("score")
+    docs = docs.drop(name)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         w = shared.value.astype(np.float64)
@@ -113,9 +114,9 @@ def score_quality(docs: DataFrame, weights: np.ndarray) -> DataFrame:
                 for k, buckets in enumerate(ngram_buckets(data, offsets), row):
                     out[k] = w[buckets].sum() / np.sqrt(max(1, len(buckets))) + w[-1]
             out = 1 / (1 + np.exp(-np.clip(out, -35, 35)))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out)], [*batch.schema.names, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out)], [*batch.schema.names, name])
 
-    return docs.mapInArrow(score, docs.withColumn("score", F.lit(0.0)).schema)
+    return docs.mapInArrow(score, docs.withColumn(name, F.lit(0.0)).schema)
 
 
 def held_out(doc_id: Column) -> Column:
@@ -137,4 +138,4 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents whose quality score is at least 0.5, as they are."""
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     weights = fit_quality(docs, labels)
-    return score_quality(docs, weights).where(F.col("score") >= 0.5).select(*docs.columns)
+    return score_quality(docs, weights, "_quality").where(F.col("_quality") >= 0.5).select(*docs.columns)

@@ -30,8 +30,8 @@ class WordCounts(dict):
     def __missing__(self, word: str) -> int:
         if len(self) >= KEPT_WORDS:
             self.clear()
-        if at := self.pieces.cut(word):
-            count = self[word[:at]] + self[word[at:]]
+        if len(parts := self.pieces.parts(word)) > 1:
+            count = sum(map(self.__getitem__, parts))
         else:
             node = self.trie.insert(word)  # may start a new trie
             count = self.trie.counts[node]
