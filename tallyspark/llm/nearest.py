@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.storage import stored
 
-#: Hash tables, and cells visited in each. Measured on 51,282 vectors of 64 dimensions: 0.97 of the true neighbours.
+#: Hash tables, and cells visited in each. Measured on 10,256 vectors of 64 dimensions: 0.95 of the true neighbours.
 TABLES, PROBES = 8, 10
 #: Vectors, and queries, of a cell that one task compares.
 BLOCK = 4096
