@@ -10,7 +10,12 @@ Texts with equal shingle sets count as one from the start. Each text is first
 compared with one other only, the smallest that it shares a key with, which joins most
 groups of n near copies by n - 1 pairs. Texts that are then in other groups than the
 smallest of one of their keys are compared with it, and where a key still holds
-different groups, their members with each other. Every link is confirmed on the full sets.
+different groups, their members with each other, as far as their parity bits allow a link.
+Every link is confirmed on the full sets.
+
+Parity bits: each shingle flips one of ``64 * PARITY_WORDS`` bits of its text. Shingles that two
+texts share cancel out, so the texts differ in at least as many shingles as in bits. A pair with
+too many different bits can't be similar enough; no link is lost by leaving it out.
 """
 
 from __future__ import annotations
@@ -30,6 +35,8 @@ SHINGLE_WORDS = 5
 #: Links need this percentage of shared shingles.
 SIMILAR_PERCENT = 75
 BANDS, BAND_ROWS = 10, 3
+#: A power of two.
+PARITY_WORDS = 16
 
 _random = np.random.default_rng(11)
 MASKS = _random.integers(0, 2**63, 2 * BANDS * BAND_ROWS, dtype=np.uint64)
@@ -76,12 +83,35 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
 
+def parity_bits(shingles: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """``PARITY_WORDS`` words of parity bits for each set, one row per set."""
+    word = (shingles >> np.uint64(6)) % np.uint64(PARITY_WORDS)
+    bit = np.uint64(1) << (shingles & np.uint64(63))
+    rows = np.zeros((len(offsets) - 1, PARITY_WORDS), np.uint64)
+    for k in range(PARITY_WORDS):
+        so_far = np.zeros(len(shingles) + 1, np.uint64)
+        np.bitwise_xor.accumulate(np.where(word == k, bit, np.uint64(0)), out=so_far[1:])
+        rows[:, k] = so_far[offsets[1:]] ^ so_far[offsets[:-1]]
+    return rows
+
+
 def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each text's whole shingle set."""
+    """Each text's whole shingle set, and its parity bits."""
     for batch in batches:
         for row, shingles, offsets in shingle_sets(batch.column("text")):
             lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(lists)), lists], ["doc_id", "shingles"])
+            bits = parity_bits(shingles, offsets).ravel().view(np.int64)
+            parity = pa.ListArray.from_arrays(pa.array(np.arange(len(lists) + 1) * PARITY_WORDS, pa.int32()), pa.array(bits))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(row, len(lists)), lists, parity],
+                                             ["doc_id", "shingles", "parity"])
+
+
+def may_be_similar(size: str, other_size: str, parity: str, other_parity: str) -> F.Column:
+    """False only for pairs whose sizes or parity bits rule a link out."""
+    n, m = F.col(size), F.col(other_size)
+    differ = sum(F.bit_count(F.col(parity)[k].bitwiseXOR(F.col(other_parity)[k])) for k in range(PARITY_WORDS))
+    return ((100 * F.least(n, m) >= SIMILAR_PERCENT * F.greatest(n, m))
+            & ((100 + SIMILAR_PERCENT) * differ <= (100 - SIMILAR_PERCENT) * (n + m)))
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -125,7 +155,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     nodes = members.select(F.col("node").alias("doc_id")).distinct()
     texts = docs.select("doc_id", "text").join(nodes, "doc_id", "left_semi")
-    sets = stored(texts.mapInArrow(full_sets, "doc_id long, shingles array<long>"), "shingles")
+    sets = stored(texts.mapInArrow(full_sets, "doc_id long, shingles array<long>, parity array<long>"), "shingles")
     to_hub = members.where("node > hub").select(F.col("node").alias("a"), F.col("hub").alias("b")).distinct()
     closest = to_hub.groupBy("a").agg(F.min("b").alias("b"))
     links = stored(confirmed(closest, sets).unionByName(equal.where("a > b")), "near_links")
@@ -139,10 +169,12 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         "node", "n_shingles", F.coalesce("component", "node").alias("component"))
     placed = members.where("node > hub").select("key", "node").join(of_node, "node")
     mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    left = stored(placed.join(mixed.select("key"), "key", "left_semi"), "open_candidates")
-    other = left.select("key", F.col("node").alias("b"), F.col("component").alias("other"), F.col("n_shingles").alias("n_other"))
-    alike = f"100 * least(n_shingles, n_other) >= {SIMILAR_PERCENT} * greatest(n_shingles, n_other)"
-    rest = left.join(other, "key").where(f"node > b AND component <> other AND {alike}")
+    left = stored(placed.join(mixed.select("key"), "key", "left_semi")
+                  .join(sets.select(F.col("doc_id").alias("node"), "parity"), "node"), "open_candidates")
+    other = left.select("key", F.col("node").alias("b"), F.col("component").alias("other"),
+                        F.col("n_shingles").alias("n_other"), F.col("parity").alias("parity_other"))
+    rest = left.join(other, "key").where("node > b AND component <> other").where(
+        may_be_similar("n_shingles", "n_other", "parity", "parity_other"))
     more = stored(confirmed(rest.select(F.col("node").alias("a"), "b").distinct(), sets), "near_links")
     if not more.isEmpty():
         groups = stored(smallest_reachable(links.unionByName(more)), "near_groups")

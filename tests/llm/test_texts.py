@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from tallyspark.llm import exact_dedup, mixing, near_dedup, piece_codec, quality, sharding, token_counts
@@ -125,3 +126,14 @@ def test_empty_tables(spark):
     assert token_counts.count_tokens(none, default_model()).isEmpty()
     assert piece_codec.encode(none, default_model()).isEmpty()
     assert mixing.mix(none, spark.createDataFrame([], "text string, domain string"), {"a": 1.0}).isEmpty()
+
+
+def test_parity_bits_never_exceed_the_difference():
+    rng = np.random.default_rng(5)
+    pool = near_dedup.mix(np.arange(3_000, dtype=np.uint64))
+    sets = [rng.choice(pool, size, replace=False) for size in (0, 1, 40, 900, 1_000, 2_900)]
+    bits = near_dedup.parity_bits(np.concatenate(sets), np.cumsum([0] + [len(s) for s in sets]))
+    for a, x in zip(sets, bits):
+        for b, y in zip(sets, bits):
+            assert np.bitwise_count(x ^ y).sum() <= len(np.setxor1d(a, b))
+    assert not bits[0].any() and np.bitwise_count(bits[1]).sum() == 1
