@@ -76,11 +76,15 @@ def ingest_contract_lines(spark: SparkSession, source: str, target: str, quarant
     staged = spark.read.parquet(folder)
     bad = staged.where(F.col("reject_reason").isNotNull()).drop("_pos") \
         .withColumn("quarantined_at", F.current_timestamp())
-    bad.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("snapshot_date").parquet(quarantine)
+    snapshots = [r[0] for r in staged.select("snapshot_date").distinct().collect()]
+    dated = [d for d in snapshots if d is not None]
+    undated = bad.where(F.col("snapshot_date").isNull())
+    overwrite_periods(bad, quarantine, dated)
+    if None in snapshots:
+        undated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("snapshot_date").parquet(quarantine)
     good = staged.where(F.col("reject_reason").isNull()).select(*CONTRACT_COLUMNS)
-    good.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy("snapshot_date").parquet(f"{target.rstrip('/')}/lines")
+    overwrite_periods(good, f"{target.rstrip('/')}/lines", dated)
     return spark.read.schema(CONTRACT_LINES_SCHEMA).parquet(f"{target.rstrip('/')}/lines") \
         .select(*CONTRACT_COLUMNS)
 

@@ -7,7 +7,7 @@
 * ``merge_history`` / ``upsert_by_key``: MERGE-style updates of key-bucketed
   tables; only buckets touched by new rows are rewritten.
 
-All of them rely on Spark's dynamic partition overwrite: a partition is swapped
+They rely on Spark's dynamic partition overwrite: a partition is swapped
 in when the job commits, so a failed run leaves the previous contents and a
 re-run leaves the same rows.
 """
@@ -32,21 +32,39 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jpath)
 
 
-def overwrite_periods(df: DataFrame, path: str, periods: Sequence[_dt.date] | None = None,
-                      col: str = "snapshot_date") -> None:
-    """Replace the partitions of ``periods`` (all partitions when None) with ``df``'s rows of them."""
-    if periods is None:
-        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(col).parquet(path)
-        return
-    keep = df.where(F.col(col).isin([F.lit(p).cast("date") for p in periods]))
-    keep.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(path)
+def overwrite_periods(df: DataFrame, path: str, periods: Sequence | None = None, col: str = "snapshot_date") -> None:
+    """Replace the partitions of ``periods`` (all partitions when None) with ``df``'s rows of them.
+
+    Partitions with rows are swapped in when the write has succeeded, so a failed
+    run leaves the old table. Only then are replaced partitions without new rows emptied.
+    """
+    spark = df.sparkSession
+    chosen = df if periods is None else df.where(F.col(col).isin([F.lit(p).cast(df.schema[col].dataType) for p in periods]))
+    before = _partition_files(spark, path, col)
+    chosen.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(col).parquet(path)
+    after = _partition_files(spark, path, col)
+    replaced = set(before) if periods is None else {str(p) for p in periods}
+    nothing = spark.createDataFrame([], df.drop(col).schema)
+    for value, files in before.items():
+        if value in replaced and after[value] == files:  # no new rows came in
+            nothing.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{col}={value}")
+
+
+def _partition_files(spark: SparkSession, path: str, col: str) -> dict[str, set[str]]:
+    """File names of each partition stored at ``path``, by the text of its value; every write makes new names."""
+    if not _exists(spark, path):
+        return {}
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [f.getPath() for f in fs.listStatus(jpath) if f.getPath().getName().startswith(f"{col}=")]
+    return {p.getName().removeprefix(f"{col}="): {f.getPath().getName() for f in fs.listStatus(p)} for p in folders}
 
 
 def publish_version(df: DataFrame, current_path: str, versions_path: str, tag: str) -> None:
-    """Overwrite the current table and replace the frozen copy tagged ``tag``."""
-    df.write.mode("overwrite").parquet(current_path)
+    """Replace the frozen copy tagged ``tag``, then the current table, which is stored by month."""
     df.withColumn("version", F.lit(tag)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
         .partitionBy("version").parquet(versions_path)
+    overwrite_periods(df, current_path)
 
 
 def load_stamp(ts: _dt.datetime) -> str:

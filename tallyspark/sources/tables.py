@@ -64,7 +64,7 @@ SCHEMAS = {"contract_lines": CONTRACT_LINES_SCHEMA, "arr_ledger": LEDGER_SCHEMA}
 TABLE_NAMES = (
     "arr_ledger", "contract_lines", "price_intervals", "line_revisions", "legacy_arr",
     "accounts", "ledger_rules", "opportunities", "opportunity_lines", "sku_catalog",
-    "fx_rates", "pathways",
+    "fx_rates", "pathways", "manual_rows", "integration_lines", "integration_corrections", "sku_mapping_update",
 )
 
 
