@@ -118,7 +118,8 @@ def drop_shadowed(ledger: DataFrame, secondary_entity: str) -> DataFrame:
     keys = ["snapshot_date", "customer_id", "sku", "currency"]
     df = join_group_totals(ledger, keys, [
         F.max((F.col("entity") != secondary_entity).cast("int")).alias("_other")])
-    return df.where(~((F.col("entity") == secondary_entity) & (F.col("_other") == 1))).drop("_other")
+    shadowed = (F.col("entity") == secondary_entity) & (F.col("_other") == 1)
+    return df.where(~F.coalesce(shadowed, F.lit(False))).drop("_other")
 
 
 def drop_excess_duplicates(ledger: DataFrame, tol: float = 1.0) -> DataFrame:
@@ -213,8 +214,11 @@ def apply_corrections(ledger: DataFrame, rules: DataFrame, keep: Sequence[str] =
     return rows.unionByName(ins)
 
 
-def apply_overrides(ledger: DataFrame, rules: DataFrame) -> DataFrame:
-    """Override family and currency for matched rows, noting the old values."""
+def apply_overrides(ledger: DataFrame, rules: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Override family and currency for matched rows, noting the old values.
+
+    ``keep`` names further ledger columns carried through unchanged.
+    """
     rows = numbered(ledger)
     m = match_rules(rows, rules.where(F.col("action") == "override"))
     best = pick_by(m, ["_row"], [F.col("rule_rule_id")],
@@ -227,7 +231,7 @@ def apply_overrides(ledger: DataFrame, rules: DataFrame) -> DataFrame:
     return out.select(
         "snapshot_date", "customer_id", "sku",
         F.coalesce("rule_set_product_family", "product_family").alias("product_family"),
-        F.coalesce("rule_set_currency", "currency").alias("currency"), "arr_usd", note.alias("audit_note"))
+        F.coalesce("rule_set_currency", "currency").alias("currency"), "arr_usd", note.alias("audit_note"), *keep)
 
 
 # ---------------------------------------------------------------- currency

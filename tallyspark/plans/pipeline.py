@@ -9,9 +9,10 @@
   revision in effect, annualised, converted at the three rate sets, attached to
   the catalog and cut to recurring products.
 * ``refresh_ledger`` builds the month-end ledger from legacy history (before each
-  customer's cut-over) and billing lines (from it), resolves customer ids,
-  applies the manual rules and the repairs, and replaces the refreshed months of
-  the stored ledger.
+  customer's cut-over) and billing lines (from it), resolves customer ids, drops
+  rows that another selling entity reports too, applies the manual rules (corrections,
+  overrides, spike smoothing, month copies) and the repairs, and replaces the
+  refreshed months of the stored ledger.
 * ``publish_ledger_version`` replaces the current ledger and keeps a frozen copy
   under a version tag.
 
@@ -151,15 +152,19 @@ def billing_ledger_rows(lines: DataFrame, catalog: DataFrame, accounts: DataFram
 
 
 def legacy_ledger_rows(legacy: DataFrame, catalog: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Legacy history at ledger grain, with hierarchy from the catalog and the account's entity."""
+    """Legacy history at ledger grain, with hierarchy from the catalog and the account's entity.
+
+    Rows of a merged account go to the account it was merged into, as billing rows do.
+    """
     rows = L.load_legacy(legacy)
     cat = broadcast_if_small(catalog.select(F.col("sku").alias("_sku"), "product_group", "product_solution"))
-    acc = L.choose_account_version(accounts).select(F.col("account_id").alias("_acc"),
+    acc = L.choose_account_version(accounts).select(F.col("account_id").alias("customer_id"), "merged_into_id",
                                                     F.col("selling_entity").alias("entity"))
     rows = rows.join(cat, F.col("sku") == F.col("_sku"), "left").drop("_sku")
-    rows = rows.join(acc, F.col("customer_id") == F.col("_acc"), "left").drop("_acc")
     loaded = legacy.groupBy("customer_id").agg(F.max("uploaded_at").alias("loaded_at"))
-    return rows.join(loaded, "customer_id", "left").withColumn("record_source", F.lit("legacy"))
+    rows = rows.join(acc, "customer_id", "left").join(loaded, "customer_id", "left")
+    return rows.withColumn("customer_id", F.coalesce("merged_into_id", "customer_id")).drop("merged_into_id") \
+        .withColumn("record_source", F.lit("legacy"))
 
 
 def stitch(legacy_rows: DataFrame, billing_rows: DataFrame, accounts: DataFrame,
@@ -179,9 +184,13 @@ def refreshed_ledger(lines: DataFrame, legacy: DataFrame, accounts: DataFrame, r
     """The month-end ledger rebuilt from its sources, in ledger columns."""
     rows = stitch(legacy_ledger_rows(legacy, catalog, accounts), billing_ledger_rows(lines, catalog, accounts),
                   accounts, default_cutover)
+    rows = L.drop_shadowed(rows, L.DEFAULT_SECONDARY_ENTITY)
     carried = ["product_group", "product_solution", "overage_flag", "arr_local", "loaded_at"]
     # inserted rows are stamped with their rule's creation time, so a re-run stores the same rows
     rows = L.apply_corrections(rows, rules, keep=carried, insert_values={"loaded_at": F.col("created_at")})
+    rows = L.apply_overrides(rows, rules, keep=["entity", "record_source", *carried]).drop("audit_note").checkpoint()
+    rows, _ = L.smooth_spikes(rows, rules)
+    rows, _ = L.copy_snapshots(rows, rules)
     rows = rows.withColumn("arr_local", F.coalesce("arr_local", "arr_usd")) \
         .withColumn("overage_flag", F.coalesce("overage_flag", F.lit("N"))) \
         .withColumn("fx_rate", F.when(F.col("arr_local") != 0, F.col("arr_usd") / F.col("arr_local")))
