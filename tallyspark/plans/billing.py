@@ -270,9 +270,9 @@ def allocate_categories(lines: DataFrame, catalog: DataFrame, weights: DataFrame
     """Allocate shared-category ARR onto the product families it serves.
 
     Lines of a direct category stay whole on their family. ``weights`` lists
-    (category, target_family, weight) for categories split by fixed weights; lines
-    of category ``add-on`` follow each family's share of the customer's direct
-    (base) ARR in the snapshot, and stay whole when the customer has no base.
+    (category, target_family, weight) for shared categories split by fixed weights,
+    in proportion to them. Other shared categories follow each family's share of the
+    customer's direct (base) ARR in the snapshot, and stay whole when the customer has no base.
     Support stays apart. Only positive allocations are emitted; the total of each
     customer snapshot is conserved for positive inputs.
     """
@@ -287,12 +287,15 @@ def allocate_categories(lines: DataFrame, catalog: DataFrame, weights: DataFrame
     shares = base_f.join(base_t, key).withColumn(
         "_share", F.col("_base") / F.greatest(F.col("_base_total"), F.lit(1.0)))
     pool = df.where(shared).groupBy(*key, "category").agg(F.sum("arr_usd_cc").alias("_pool"))
-    spread = pool.join(shares.select(*key, "product_family", "_share"), key, "left")
+    by_share = pool if weights is None else pool.join(F.broadcast(weights.select("category")), "category", "left_anti")
+    spread = by_share.join(shares.select(*key, "product_family", "_share"), key, "left")
     spread = spread.select(*key, F.coalesce("product_family", F.lit("Unallocated")).alias("product_family"),
                            F.lit("allocated").alias("allocation"),
                            (F.col("_pool") * F.coalesce("_share", F.lit(1.0))).alias("arr_usd"))
     if weights is not None:
-        spread = spread.unionByName(pool.join(F.broadcast(weights), "category").select(
+        total = weights.groupBy("category").agg(F.sum("weight").alias("_all"))
+        parts = weights.join(total, "category").withColumn("weight", F.col("weight") / F.col("_all"))
+        spread = spread.unionByName(pool.join(F.broadcast(parts), "category").select(
             *key, F.col("target_family").alias("product_family"), F.lit("weighted").alias("allocation"),
             (F.col("_pool") * F.col("weight")).alias("arr_usd")))
     direct = df.where(~shared).groupBy(*key, "product_family").agg(F.sum("arr_usd_cc").alias("arr_usd")) \

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tallyspark.plans import bridge, ledger, restate
+from tallyspark.plans import billing, bridge, ledger, restate
 from tallyspark.sources.sinks import append_snapshot
 from tallyspark.sources.tables import Tables
 from tallyspark.streaming import jobs as streaming
@@ -50,3 +50,18 @@ def test_two_loads_within_a_second_are_both_kept(spark, tmp_path):
 def test_lapsed_renewals_come_from_winbacks_only(spark):
     labels = bridge.run_lapsed_renewals(spark, data_dir("sf0.01")).select("label").distinct().collect()
     assert {r.label for r in labels} <= {"Winback", "Lapsed Renewal"}
+
+
+def test_weighted_categories_are_allocated_once(spark):
+    # made-up lines: 300 of direct ARR, 100 of a platform split by weights, 60 of an add-on that follows the base
+    rows = [("A", "Alpha", 200.0), ("B", "Beta", 100.0), ("P", "Platform", 100.0), ("X", "Extra", 60.0)]
+    lines = spark.createDataFrame([(dt.date(2021, 1, 31), 1, "USD", *r) for r in rows],
+                                  "snapshot_date date, customer_id long, currency string, sku string, product_family string, arr_usd_cc double")
+    catalog = spark.createDataFrame([("A", "subscription"), ("B", "subscription"), ("P", "platform"), ("X", "addon")],
+                                    "sku string, category string")
+    weights = spark.createDataFrame([("platform", "Alpha", 3.0), ("platform", "Beta", 1.0)],
+                                    "category string, target_family string, weight double")
+    got = {(r.product_family, r.allocation): round(r.arr_usd, 6)
+           for r in billing.allocate_categories(lines, catalog, weights).collect()}
+    assert got == {("Alpha", "direct"): 200.0, ("Beta", "direct"): 100.0, ("Alpha", "weighted"): 75.0,
+                   ("Beta", "weighted"): 25.0, ("Alpha", "allocated"): 40.0, ("Beta", "allocated"): 20.0}
