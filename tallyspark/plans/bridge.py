@@ -359,6 +359,25 @@ def bridge_tie_out(customer: DataFrame, product: DataFrame, tol: float = 1.0) ->
     return j.where(F.abs("diff") > tol)
 
 
+def label_family_tie_out(customer: DataFrame, product: DataFrame) -> DataFrame:
+    """Customer-grain and product-grain change per year and label family, with each side's year and grand totals.
+
+    Churn and Downgrade are one family, every other label is its own. A single
+    movement of a customer can be several between products, so families may
+    differ; the totals of a year agree but for rounding.
+    """
+    family = F.when(F.col("label").isin("Churn", "Downgrade"), "Churn").otherwise(F.col("label")).alias("family")
+    zero = F.lit(0).cast(MONEY2)
+    sides = customer.select(F.year("period_date").alias("year"), family, F.col("change_usd").alias("c"), zero.alias("g")).unionByName(
+        product.select(F.year("period_date").alias("year"), family, zero.alias("c"), F.col("change_usd").alias("g")))
+    out = sides.groupBy("year", "family").agg(F.sum("c").alias("customer_usd"), F.sum("g").alias("group_usd")) \
+        .withColumn("diff", F.col("group_usd") - F.col("customer_usd"))
+    for scope, by in (("year", Window.partitionBy("year")), ("total", Window.partitionBy())):  # a dozen rows per year
+        for side in ("customer", "group"):
+            out = out.withColumn(f"{side}_{scope}_usd", F.sum(f"{side}_usd").over(by))
+    return out.select("year", "family", *[F.col(c).cast(MONEY2).alias(c) for c in out.columns[2:]])
+
+
 # ---------------------------------------------------------------- jobs
 
 def _movements(spark: SparkSession, base: str) -> DataFrame:
@@ -425,6 +444,11 @@ def run_bridge_tie_out(spark: SparkSession, base: str) -> DataFrame:
     return bridge_tie_out(customer_movements(ledger), group_movements(ledger))
 
 
+def run_label_family_tie_out(spark: SparkSession, base: str) -> DataFrame:
+    ledger = Tables(spark, base).arr_ledger
+    return label_family_tie_out(customer_movements(ledger), group_movements(ledger))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _CALENDAR_SQL = """
@@ -533,6 +557,16 @@ SELECT *, CAST(customer_change - group_change AS DECIMAL(18,2)) AS diff FROM j
 WHERE abs(customer_change - group_change) > 1
 """
 
+LABEL_FAMILY_TIE_OUT_SQL = f"""
+WITH b AS (SELECT year(period_date) AS year, label, change_usd AS c, 0 AS g FROM ({CLASSIFY_MOVEMENTS_SQL})
+           UNION ALL SELECT year(period_date), label, 0, change_usd FROM ({CROSS_AND_DOWNSELL_SQL})),
+f AS (SELECT year, CASE WHEN label = 'Downgrade' THEN 'Churn' ELSE label END AS family, sum(c) AS c, sum(g) AS g FROM b GROUP BY ALL)
+SELECT year, family, c AS customer_usd, g AS group_usd, g - c AS diff,
+  (SELECT sum(c) FROM f y WHERE y.year = f.year) AS customer_year_usd, (SELECT sum(g) FROM f y WHERE y.year = f.year) AS group_year_usd,
+  (SELECT sum(c) FROM f) AS customer_total_usd, (SELECT sum(g) FROM f) AS group_total_usd
+FROM f
+"""
+
 WINBACKS_SQL = f"""
 WITH c AS ({CLASSIFY_MOVEMENTS_SQL}),
 cal AS ({_CALENDAR_SQL}),

@@ -244,19 +244,27 @@ def migrate_customers(customers: DataFrame, matches: DataFrame) -> DataFrame:
     return _relabel(j, "_path")
 
 
+def plain_bridges(ledger: DataFrame) -> dict:
+    """Group, solution and customer bridges before migrations are attributed."""
+    groups = _checkpoint(group_bridge(ledger))
+    return {"plain_group": groups, "plain_solution": _checkpoint(solution_bridge(ledger, groups)),
+            "plain_customer": _checkpoint(customer_bridge(ledger, groups))}
+
+
+def attribute(plain: dict, ledger: DataFrame, catalog: DataFrame, pathways: DataFrame) -> dict:
+    """The bridges of ``plain_bridges`` with the migrations that the pathway names in ``catalog`` give."""
+    migs = _checkpoint(migrations(pathway_bridge(ledger, catalog), pathways))
+    groups = _checkpoint(migrate_groups(plain["plain_group"], migs))
+    solutions = _checkpoint(migrate_solutions(plain["plain_solution"], groups))
+    matches = match_customer_migrations(plain["plain_customer"], solutions)
+    customers = migrate_customers(plain["plain_customer"], matches)
+    return {"migrations": migs, "group": groups, "solution": solutions, "customer": customers, "matches": matches}
+
+
 def attributed_bridges(ledger: DataFrame, catalog: DataFrame, pathways: DataFrame) -> dict:
     """Group, solution and customer bridges with migrations attributed, plus the inputs."""
-    plain_groups = _checkpoint(group_bridge(ledger))
-    plain_solutions = _checkpoint(solution_bridge(ledger, plain_groups))
-    plain_customers = _checkpoint(customer_bridge(ledger, plain_groups))
-    migs = _checkpoint(migrations(pathway_bridge(ledger, catalog), pathways))
-    groups = _checkpoint(migrate_groups(plain_groups, migs))
-    solutions = _checkpoint(migrate_solutions(plain_solutions, groups))
-    matches = match_customer_migrations(plain_customers, solutions)
-    customers = migrate_customers(plain_customers, matches)
-    return {"migrations": migs, "group": groups, "solution": solutions, "customer": customers,
-            "matches": matches, "plain_group": plain_groups, "plain_solution": plain_solutions,
-            "plain_customer": plain_customers}
+    plain = plain_bridges(ledger)
+    return plain | attribute(plain, ledger, catalog, pathways)
 
 
 def long_bridges(bridges: dict, prefix: str = "") -> DataFrame:
@@ -333,40 +341,46 @@ def unbalanced_relabels(before: DataFrame, after: DataFrame, keys: Sequence[str]
     return out.where((F.abs("unbalanced_usd") > tol) & (F.col("variance_usd") != 0))
 
 
-def explain_variance(before: DataFrame, after: DataFrame, before_tags: DataFrame,
-                     after_tags: DataFrame) -> DataFrame:
-    """Bridge differences per customer, period and label, with their likely cause.
+def changed_skus(before: DataFrame, after: DataFrame) -> DataFrame:
+    """SKUs (trimmed, lower-case) that have a source or a target pathway name in only one of two mappings."""
+    names = ("migration_from", "migration_to")
+
+    def named(mapping: DataFrame, side: str) -> DataFrame:
+        return mapping.groupBy(_norm("sku").alias("_sku_key")).agg(*[F.max(F.col(n).isNotNull()).alias(f"{side}_{n}") for n in names])
+
+    both = named(before, "old").join(named(after, "new"), "_sku_key", "full").fillna(False)
+    return both.where(" OR ".join(f"old_{n} <> new_{n}" for n in names)).select("_sku_key")
+
+
+def explain_variance(before: dict, after: dict, ledger: DataFrame, changed: DataFrame) -> DataFrame:
+    """Customer-grain differences between two attributions of the same bridges, with their likely cause.
 
-    ``*_tags`` are the pathway-tagged ledgers of the two versions. A SKU gained
-    (lost) a pathway mapping for a customer-month when it is on a pathway in
-    the newer (older) version only. A difference is put down to such SKUs in
-    its period's month or the month before, else to a roll-up change.
+    ``before`` and ``after`` are results of ``attribute`` under two mappings of
+    SKUs to pathways, ``changed`` the SKUs that these map differently. Differences of up to a dollar are
+    'matched'. Others are a 'pathway change' where the customer has rows of such SKUs at
+    either end of the period, and a 'roll-up change' where the group bridge has
+    migrations in both versions but the customer bridge only in the first.
     """
-    from tallyspark.plans.reconcile import movement_diff
-    diff = movement_diff(before, after)
-
-    def mapped(t: DataFrame) -> DataFrame:
-        return t.where(F.col("pathway") != PATHWAY_NONE).select(
-            "customer_id", "currency", "snapshot_date", "sku").distinct()
-
-    keys = ["customer_id", "currency", "snapshot_date", "sku"]
-    old, new = mapped(before_tags), mapped(after_tags)
-    gained = null_safe_join(new, old, keys, "left_anti").withColumn("_kind", F.lit("gained"))
-    lost = null_safe_join(old, new, keys, "left_anti").withColumn("_kind", F.lit("lost"))
-    changes = gained.unionByName(lost)
-    # a month's change touches the period ending that month and the next one
-    changes = changes.withColumn("period_date", F.explode(F.array(
-        F.col("snapshot_date"), F.last_day(F.add_months("snapshot_date", 1)))))
-    per = changes.groupBy("period_date", "customer_id", "currency").agg(
-        F.array_sort(F.collect_set(F.when(F.col("_kind") == "gained", F.col("sku")))).alias("gained_skus"),
-        F.array_sort(F.collect_set(F.when(F.col("_kind") == "lost", F.col("sku")))).alias("lost_skus"))
-    out = null_safe_join(diff, per, SCOPE, "left")
-    g = F.coalesce(F.size("gained_skus"), F.lit(0)) > 0
-    lo = F.coalesce(F.size("lost_skus"), F.lit(0)) > 0
-    cause = (F.when(g & lo, F.lit("pathway mapping gained and lost"))
-             .when(g, F.lit("pathway mapping gained")).when(lo, F.lit("pathway mapping lost"))
-             .otherwise(F.lit("roll-up change")))
-    return out.withColumn("cause", cause)
+    key = ["period_date", "customer_id"]
+    side = lambda bridges, own: bridges["customer"].select(
+        *key, "label", *[(F.col("change_usd") if c == own else F.lit(0).cast(MONEY2)).alias(c) for c in ("before_usd", "after_usd")])
+    sums = side(before, "before_usd").unionByName(side(after, "after_usd")).groupBy(*key, "label").agg(
+        *[F.sum(c).cast(MONEY2).alias(c) for c in ("before_usd", "after_usd")]).where("before_usd <> 0 OR after_usd <> 0")
+    rows = ledger.withColumn("_sku_key", _norm("sku")).join(broadcast_if_small(changed), "_sku_key", "left_semi")
+    ends = F.explode(F.array("snapshot_date", F.last_day(F.add_months("snapshot_date", 1)))).alias("period_date")
+    skus = rows.select("customer_id", "sku", ends).groupBy(*key).agg(
+        F.array_join(F.sort_array(F.collect_set("sku")), ", ").alias("skus"))  # no more than there are SKUs
+    moved = lambda bridge, name: bridge.where(is_migration()).select(*key, F.lit(True).alias(name)).distinct()
+    out = sums.join(skus, key, "left")
+    for name, bridge in (("_g_old", before["group"]), ("_g_new", after["group"]),
+                         ("_c_old", before["customer"]), ("_c_new", after["customer"])):
+        out = out.join(moved(bridge, name), key, "left")
+    diff = F.round(F.col("after_usd") - F.col("before_usd"), 0).cast("decimal(18,0)")
+    cause = (F.when(F.abs("diff") <= 1, "matched").when(F.col("skus").isNotNull(), "pathway change")
+             .when(F.expr("_g_old AND _g_new AND _c_old AND _c_new IS NULL"), "roll-up change"))
+    return out.withColumn("diff", diff).withColumn("cause", cause).select(
+        *key, "label", "before_usd", "after_usd", "diff", "cause",
+        F.when(F.col("cause") == "pathway change", F.col("skus")).alias("skus"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -425,13 +439,11 @@ def run_unbalanced_relabels(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_explain_variance(spark: SparkSession, base: str) -> DataFrame:
-    from tallyspark.plans.reconcile import DEFAULT_CUTOFF, as_known_at
+    """The catalog's pathway names against those of the newer mapping."""
     t = Tables(spark, base)
-    old_ledger = as_known_at(t.arr_ledger, DEFAULT_CUTOFF)
-    old = attributed_bridges(old_ledger, t.sku_catalog, t.pathways)["customer"]
-    new = attributed_bridges(t.arr_ledger, t.sku_catalog, t.pathways)["customer"]
-    return explain_variance(old, new, tag_pathways(old_ledger, t.sku_catalog),
-                            tag_pathways(t.arr_ledger, t.sku_catalog))
+    plain = plain_bridges(t.arr_ledger)
+    before, after = (attribute(plain, t.arr_ledger, mapping, t.pathways) for mapping in (t.sku_catalog, t.sku_mapping_update))
+    return explain_variance(before, after, t.arr_ledger, changed_skus(t.sku_catalog, t.sku_mapping_update))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyspark.plans import billing, bridge, crm, ledger, mix, reconcile
+from tallyspark.plans import billing, bridge, crm, ledger, mix, reconcile, retention, sales_review
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
 
@@ -73,6 +73,14 @@ CASES.update({
     "nearest_mix": (mix.run_nearest_mix, mix.NEAREST_MIX_SQL),
 })
 
+CASES.update({
+    "label_family_tie_out": (bridge.run_label_family_tie_out, bridge.LABEL_FAMILY_TIE_OUT_SQL),
+    "revenue_retention": (retention.run_revenue_retention, retention.REVENUE_RETENTION_SQL),
+    "churn_outcomes": (retention.run_churn_outcomes, retention.CHURN_OUTCOMES_SQL),
+    "opportunity_waterfall": (sales_review.run_opportunity_waterfall, sales_review.OPPORTUNITY_WATERFALL_SQL),
+    "renewal_coverage": (sales_review.run_renewal_coverage, sales_review.RENEWAL_COVERAGE_SQL),
+})
+
 
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
