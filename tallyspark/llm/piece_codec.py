@@ -7,18 +7,21 @@ and the edges of a word, grouped and in order, are folded position by position i
 path.
 
 The ids of the ``COMMON_WORDS`` most frequent words, if not overlong, come from the lattice and are
-broadcast, a table of fixed size. The other words of a text, mostly seen once, take the
-same forward pass over a trie inside the task, so that no text is moved.
+broadcast, a table of fixed size. The other words of a text, mostly seen once, are encoded
+inside the task, so that no text is moved.
 """
 
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +34,7 @@ COMMON_WORDS = 50_000
 #: Characters of the longest such word. A lattice row repeats its word, so longer ones are left to the tasks.
 LONGEST_WORD = 64
 #: Words whose ids a worker keeps besides, at most.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 
 
 def word_frequencies(docs: DataFrame) -> DataFrame:
@@ -113,17 +116,16 @@ class WordIds(dict):
 
     def __init__(self, pieces: Pieces, common: dict[str, bytes]) -> None:
         super().__init__(common)
-        self.common, self.pieces, self.trie = common, pieces, PrefixTrie(pieces)
+        self.common = common
+        self.encode = pieces.encode if pieces.merges else PrefixTrie(pieces).encode
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= len(self.common) + KEPT_WORDS:
-            self.clear()
-            self.update(self.common)
-        if len(parts := self.pieces.parts(word)) > 1:
-            ids = b"".join(map(self.__getitem__, parts))
-        else:
-            ids = np.array(self.trie.encode(word), np.int32).tobytes()
-        self[word] = ids
+        ids = array("i", self.encode(word)).tobytes()
+        if len(word) <= LONGEST_WORD:
+            if len(self) >= len(self.common) + KEPT_WORDS:
+                self.clear()
+                self.update(self.common)
+            self[word] = ids
         return ids
 
 
@@ -139,6 +141,52 @@ class Encoder:
         return WordIds(self.pieces, dict(zip(self.common.column("word").to_pylist(), ids)))
 
 
+def encoder(docs: DataFrame, model: str) -> Broadcast[Encoder]:
+    """An encoder for the texts of ``docs``, on every executor."""
+    pieces = Pieces.read(model)
+    common = word_frequencies(docs).where(F.char_length("word") <= LONGEST_WORD).orderBy(F.col("n").desc(), "word").limit(COMMON_WORDS).select("word")
+    encoded = encode_words(stored(common, "common_words"), pieces).toArrow()  # COMMON_WORDS rows at most
+    return docs.sparkSession.sparkContext.broadcast(Encoder(pieces, encoded))
+
+
+def with_ids(batches: Iterator[pa.RecordBatch], ids: WordIds) -> Iterator[pa.RecordBatch]:
+    """``batches`` with the ids of their texts."""
+    ids_of, words_of = ids.__getitem__, re.compile(PRETOKEN).findall
+    for batch in batches:
+        for start in range(0, batch.num_rows, 500):
+            part = batch.slice(start, 500)
+            rows = [b"".join(map(ids_of, words_of(marked(text.as_py() or "")))) for text in part.column("text")]
+            offsets = np.cumsum([0, *map(len, rows)]) // 4
+            lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(rows), np.int32)),
+                                             mask=part.column("text").is_null())
+            yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "token_ids"])
+
+
+def with_texts(batches: Iterator[pa.RecordBatch], pieces: Pieces) -> Iterator[pa.RecordBatch]:
+    """``batches`` with the texts of their ids. Bytes that are no UTF-8 are replaced."""
+    spelled = [" \N{DOUBLE QUESTION MARK} ".encode()] * (max([*pieces.ids.values(), *pieces.byte_ids]) + 2)  # the last: unknown
+    for piece, i in pieces.ids.items():
+        spelled[i] = piece.replace(BLANK, " ").encode()
+    for byte, i in enumerate(pieces.byte_ids):
+        spelled[i] = bytes([byte])
+    table = pa.array(spelled, pa.large_binary())
+    for batch in batches:
+        lists = batch.column("token_ids")
+        ids = pc.fill_null(lists.flatten(), -1).to_numpy(zero_copy_only=False)
+        ids = np.where((ids < 0) | (ids >= len(table)), len(table) - 1, ids)
+        offsets = np.cumsum([0, *pc.fill_null(pc.list_value_length(lists), 0).to_pylist()])
+        pieces_of = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), table.take(pa.array(ids)), mask=lists.is_null())
+        joined = pc.binary_join(pieces_of, pa.scalar(b"", pa.large_binary()))
+        try:
+            texts = pc.utf8_slice_codeunits(joined.cast(pa.large_string()), 1).cast(pa.string())
+        except pa.ArrowInvalid:
+            texts = pa.array([None if x is None else x.decode("utf-8", "replace")[1:] for x in joined.to_pylist()], pa.string())
+        yield pa.RecordBatch.from_arrays([*batch.columns, texts], [*batch.schema.names, "decoded"])
+
+
+IDS, TEXT = T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("decoded", T.StringType())
+
+
 def encode(docs: DataFrame, model: str) -> DataFrame:
     """``docs`` with ``token_ids``: the ids of each whole text under the SentencePiece file ``model``.
 
@@ -146,48 +194,30 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
     end. A null text has null, an empty one no ids. A column named
     ``token_ids`` is replaced.
     """
-    pieces = Pieces.read(model)
-    common = word_frequencies(docs).where(F.char_length("word") <= LONGEST_WORD).orderBy(F.col("n").desc(), "word").limit(COMMON_WORDS).select("word")
-    encoded = encode_words(stored(common, "common_words"), pieces).toArrow()  # COMMON_WORDS rows at most
-    shared = docs.sparkSession.sparkContext.broadcast(Encoder(pieces, encoded))
-    docs = docs.drop("token_ids")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids_of, words_of = shared.value.ids.__getitem__, re.compile(PRETOKEN).findall
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                ids = [b"".join(map(ids_of, words_of(marked(text or "")))) for text in part.column("text").to_pylist()]
-                offsets = np.cumsum([0, *map(len, ids)]) // 4
-                lists = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)),
-                                                 mask=part.column("text").is_null())
-                yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "token_ids"])
-
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType()))]))
+    shared, docs = encoder(docs, model), docs.drop("token_ids")
+    return docs.mapInArrow(lambda batches: with_ids(batches, shared.value.ids), T.StructType([*docs.schema.fields, IDS]))
 
 
 def decode(rows: DataFrame, model: str) -> DataFrame:
     """``rows`` with ``decoded``, the text of their ``token_ids``; null ids give null."""
-    shared = rows.sparkSession.sparkContext.broadcast(Pieces.read(model))
-    rows = rows.drop("decoded")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = shared.value
-        spelled = {i: p.replace(BLANK, " ").encode() for p, i in pieces.ids.items()} | {
-            i: bytes([b]) for b, i in enumerate(pieces.byte_ids)}
-        unknown = " \N{DOUBLE QUESTION MARK} ".encode()
-        for batch in batches:
-            texts = [None if ids is None else b"".join([spelled.get(i, unknown) for i in ids]).decode("utf-8", "replace")[1:]
-                     for ids in (x.values.tolist() if x.is_valid else None for x in batch.column("token_ids"))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
+    shared, rows = rows.sparkSession.sparkContext.broadcast(Pieces.read(model)), rows.drop("decoded")
+    return rows.mapInArrow(lambda batches: with_texts(batches, shared.value), T.StructType([*rows.schema.fields, TEXT]))
+
+
+def round_trip(docs: DataFrame, model: str) -> DataFrame:
+    """``docs`` with ``token_ids`` and ``decoded``, as ``encode`` and then ``decode`` give them, in one pass."""
+    shared, docs = encoder(docs, model), docs.drop("token_ids", "decoded")
+
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return with_texts(with_ids(batches, shared.value.ids), shared.value.pieces)
 
-    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("decoded", T.StringType())]))
+    return docs.mapInArrow(both, T.StructType([*docs.schema.fields, IDS, TEXT]))
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as ids, and whether these decode to the same text: doc_id, token_ids, n_tokens, same_text."""
     docs = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs, default_model()), default_model()).select(
+    return round_trip(docs, default_model()).select(
         "doc_id", "token_ids", F.coalesce(F.size("token_ids"), F.lit(0)).alias("n_tokens"),
         F.col("text").eqNullSafe(F.col("decoded")).alias("same_text"))
 

@@ -19,6 +19,9 @@ BLANK = "▁"
 #: No piece has a blank after another character or a line break beside one, so texts can be cut there.
 PRETOKEN = f"{BLANK}*[^{BLANK}\\n]+|\\n|{BLANK}+"
 
+#: Pairs of pieces for which a worker keeps whether they stay apart.
+MOST_PAIRS = 400_000
+
 
 def default_model() -> str:
     """The vocabulary file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -38,6 +41,7 @@ class Pieces:
         self.longest = max(map(len, ids))
         self._spines: dict[tuple[str, int], list[tuple[str, float, float]]] = {}
         self._apart: dict[tuple[str, str], bool] = {}
+        self._apart_ids: dict[int, bool] = {}
 
     @classmethod
     def read(cls, path: str) -> Pieces:
@@ -54,7 +58,7 @@ class Pieces:
         unknown = next((i for i, p in enumerate(model.pieces) if p.type == kinds.UNKNOWN), 0)
         pieces = cls({p: i for p, (i, _) in usual.items()}, {p: s for p, (_, s) in usual.items()}, byte_ids, unknown,
                      model.trainer_spec.model_type == model.trainer_spec.BPE)
-        assert pieces.usable and pieces.inner  # found here once, not by each task
+        assert pieces.inner and pieces.sizes and pieces.usable_ids  # found here once, not by each task
         return pieces
 
     def fallback(self, character: str) -> list[int]:
@@ -81,6 +85,19 @@ class Pieces:
         """Neighbouring characters within a piece; between any others a word can be cut."""
         return {p[k:k + 2] for p in self.usable for k in range(len(p) - 1)}
 
+    @cached_property
+    def usable_ids(self) -> dict[str, int]:
+        return {p: self.ids[p] for p in self.usable}
+
+    @cached_property
+    def sizes(self) -> dict[str, tuple[int, ...]]:
+        """Lengths worth a try, the longest first, where a text goes on with these four characters; others have up to 3."""
+        out: dict[str, set[int]] = {}
+        for p in self.usable:
+            if len(p) > 3:
+                out.setdefault(p[:4], {1, 2, 3}).add(len(p))
+        return {start: tuple(sorted(found, reverse=True)) for start, found in out.items()}
+
     def parts(self, word: str) -> list[str]:
         """``word`` cut wherever that doesn't change its pieces."""
         inner = self.inner
@@ -130,6 +147,42 @@ class Pieces:
                         return False
         return True
 
+    def encode(self, word: str) -> list[int]:
+        """The ids of ``word`` in a model of type BPE.
+
+        At each position the longest piece that may follow the one before is
+        taken. Where none fits, the last piece is given up for a shorter one. Each
+        prefix has one encoding, so a position once given up is never tried again.
+        """
+        usable, sizes_at, apart, short = self.usable_ids, self.sizes.get, self._apart_ids, (3, 2, 1)
+        if len(apart) > MOST_PAIRS:
+            apart.clear()
+        taken: list[tuple] = []  # start, id (-1: a character without a piece), and where to go on if it is given up
+        given_up: set[int] = set()
+        start, last, end = 0, -1, len(word)
+        sizes, k = sizes_at(word[:4], short), 0
+        while start < end:
+            if k == len(sizes):
+                given_up.add(start)
+                start, _, sizes, k, last = taken.pop()
+                continue
+            stop = start + sizes[k]
+            k += 1
+            if stop > end or (piece := usable.get(word[start:stop], -1)) < 0 and stop > start + 1 or stop in given_up:
+                continue
+            if last >= 0 and piece >= 0:
+                if (fits := apart.get(last << 24 | piece)) is None:
+                    fits = apart[last << 24 | piece] = self._stay_apart(word[taken[-1][0]:start], word[start:stop])
+                if not fits:
+                    continue
+            taken.append((start, piece, sizes, k, last))
+            start, last = stop, piece
+            sizes, k = sizes_at(word[start:start + 4], short), 0
+        ids = [x[1] for x in taken]
+        if -1 in ids:
+            return [i for x in taken for i in ([x[1]] if x[1] >= 0 else self.fallback(word[x[0]]))]
+        return ids
+
 
 class PrefixTrie:
     """Encodings of words, worked out once for each shared prefix.
