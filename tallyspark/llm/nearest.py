@@ -1,11 +1,15 @@
 """Nearest neighbours by inner product with cross-polytope hashing.
 
 A fast pseudo-rotation (random signs and a Hadamard transform, three times)
-turns each unit vector; its cell is the signed axis it then lies closest to.
+turns each vector, scaled to length 1; its cell is the signed axis it then lies closest to.
 Several tables with rotations of their own hold all vectors. A query looks into
 the cells of its nearest axes in each table, and what it finds there is ranked
 by the inner product of the original vectors.
 
+A long vector can have a large inner product though it points elsewhere. So
+vectors are kept in bands of similar length, and a query looks into the more cells
+of a band the longer its vectors are.
+
 Equal vectors are stored once, with the few smallest ids that can appear in any
 answer. Cells are cut into blocks of bounded size, so a crowded one is searched by
 many tasks.
@@ -13,6 +17,7 @@ many tasks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.storage import stored
 
-#: Hash tables, and cells visited in each. Measured on 10,256 vectors of 64 dimensions: 0.95 of the true neighbours.
+#: Hash tables, and cells visited in each for vectors up to the usual length. Measured on 10,256 vectors of 64 dimensions: 0.95 of the true neighbours.
 TABLES, PROBES = 8, 10
 #: Vectors, and queries, of a cell that one task compares.
 BLOCK = 4096
@@ -56,11 +61,12 @@ def vectors_of(column: pa.Array) -> list[np.ndarray]:
     return [values[a:b] for a, b in zip(offsets[:-1], offsets[1:])]
 
 
-def hashed(vectors: DataFrame, longest: float, lift: bool, probes: int, tables: int = TABLES) -> DataFrame:
-    """Rows (node, vector, cells): the ``probes`` nearest cells of each table, all if there are fewer.
+def hashed(vectors: DataFrame, middle: float, bands: int, probes: int, tables: int = TABLES) -> DataFrame:
+    """Rows (node, vector, cells): the nearest cell of each table in the vector's own band.
 
-    With ``lift`` the vectors get a further coordinate that completes them to
-    length 1; a query's is 0, so the order of its inner products stays.
+    Band 0 has lengths around ``middle`` and below, each further one twice as long
+    vectors, and the last all longer ones. With ``probes`` above 1 the rows are
+    queries: they get that many cells of band 0, and twice as many of each further one.
     """
     is_query = probes > 1
 
@@ -70,16 +76,21 @@ def hashed(vectors: DataFrame, longest: float, lift: bool, probes: int, tables:
                 continue
             x = np.stack(vectors_of(batch.column("vector")))
             length = np.linalg.norm(x, axis=1, keepdims=True)
-            x = x / (length if is_query else longest)
-            if lift:
-                extra = np.zeros(len(x)) if is_query else np.sqrt(np.maximum(0, 1 - (x * x).sum(1)))
-                x = np.concatenate([x, extra[:, None]], 1)
             width = 1 << (x.shape[1] - 1).bit_length()
-            x = np.pad(x, ((0, 0), (0, width - x.shape[1])))
+            x = np.pad(x / length, ((0, 0), (0, width - x.shape[1])))
+            axes, last = 2 * width, 0
+            while last < bands - 1 and PROBES << last < axes:  # there all cells are visited
+                last += 1
+            own = np.clip(np.rint(np.log2(length / middle)), 0, last).astype(int)
             found = []
             for table, signs in enumerate(rotations(width)[:tables]):
-                near = np.argsort(-signed_axes(x, signs), axis=1, kind="stable")[:, :probes]
-                found.append(near + table * 2 * width)
+                near = np.argsort(-signed_axes(x, signs), axis=1, kind="stable")
+                if not is_query:
+                    found.append(near[:, :1] + (own * TABLES + table) * axes)
+                    continue
+                for band in range(last + 1):
+                    if table == 0 or probes << band < axes:  # all cells of one table hold the whole band
+                        found.append(near[:, :probes << band] + (band * TABLES + table) * axes)
             cells = np.concatenate(found, 1)
             lists = pa.ListArray.from_arrays(
                 pa.array(np.arange(len(x) + 1) * cells.shape[1], pa.int32()), pa.array(cells.ravel().astype(np.int32)))
@@ -100,7 +111,7 @@ def search_cells(index: DataFrame, queries: DataFrame, count: int) -> DataFrame:
     cell = F.explode("cells").alias("cell")
     index, queries = index.select("node", "vector", cell), queries.select("node", "vector", cell)
     size = lambda rows, name: rows.groupBy("cell").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    # one row for each cell of each table, whatever the number of vectors
+    # one row for each cell of each table and band, whatever the number of vectors
     cells = stored(size(index, "n").join(size(queries, "m"), "cell"), "cells")
     left = in_blocks(index, cells)
     right = in_blocks(queries, cells.select("cell", F.col("m").alias("n"), F.col("n").alias("m")))
@@ -149,18 +160,17 @@ def nearest_neighbours(vectors: DataFrame, is_query, count: int) -> DataFrame:
     asked = stored(asked, "queries")
 
     length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
-    shortest, longest = nodes.agg(F.min(length), F.max(length)).first()
-    longest = longest or 1.0
-    lift = shortest is not None and shortest < 0.999 * longest
-    index = stored(hashed(nodes, longest, lift, 1), "index")
+    middle, longest = (x or 1.0 for x in nodes.agg(F.percentile_approx(length, 0.5), F.max(length)).first())
+    bands = 1 + round(math.log2(longest / middle))
+    index = stored(hashed(nodes, middle, bands, 1), "index")
     queries = nodes.join(asked.select("node").distinct(), "node", "left_semi")
-    found = stored(search_cells(index, hashed(queries, longest, lift, PROBES), count + 1), "found")
+    found = stored(search_cells(index, hashed(queries, middle, bands, PROBES), count + 1), "found")
 
     # a query that has found too few looks into all cells of one table, which hold every vector
     enough = found.groupBy("query").agg(F.count("*").alias("n")).where(F.col("n") > count)
     short = queries.join(enough.select(F.col("query").alias("node")), "node", "left_anti")
     first = index.withColumn("cells", F.slice("cells", 1, 1))
-    wide = search_cells(first, hashed(short, longest, lift, 1 << 30, 1), count + 1)
+    wide = search_cells(first, hashed(short, middle, bands, 1 << 30, 1), count + 1)
     found = found.unionByName(wide).distinct()
 
     near = Window.partitionBy("query").orderBy(F.col("score").desc(), "node")

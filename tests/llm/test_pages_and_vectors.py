@@ -4,6 +4,7 @@ import base64
 import hashlib
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tallyspark.llm import nearest, url_filter, warc
@@ -57,3 +58,18 @@ def test_all_candidates_are_returned_when_few(spark):
     assert [(r.vec_id, r.score) for r in got if r.query_id == 0] == [(8, 3.0), (1, 0.5), (2, 0.5), (3, -1.0)]
     assert {r.query_id for r in got} == {0, 2, 8}
     assert nearest.nearest_neighbours(vectors.where("vec_id = 4"), F.lit(True), 20).isEmpty()
+
+
+def test_most_neighbours_are_found_when_lengths_differ(spark):
+    rng = np.random.default_rng(3)
+    x = np.repeat(rng.normal(size=(50, 64)), 40, 0) + 0.7 * rng.normal(size=(2000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    one_long = np.where(np.arange(2000) == 7, 2.0, 1.0)
+    for lengths in (one_long, rng.uniform(0.5, 2, 2000), np.exp(rng.normal(size=2000))):
+        vectors = x * lengths[:, None]
+        scores = vectors @ vectors.T
+        np.fill_diagonal(scores, -np.inf)
+        wanted = {(q, int(v)) for q in range(0, 2000, 20) for v in np.argsort(-scores[q])[:20]}
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        got = {(r.query_id, r.vec_id) for r in nearest.nearest_neighbours(table, F.col("vec_id") % 20 == 0, 20).collect()}
+        assert len(got & wanted) >= 0.9 * len(wanted)
