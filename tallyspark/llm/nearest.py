@@ -127,7 +127,10 @@ def search_cells(index: DataFrame, queries: DataFrame, count: int) -> DataFrame:
             x = np.stack(vectors_of(rows.column("vector").combine_chunks()))[order]
             for query, q in zip(asked.column("node").to_pylist(), vectors_of(asked.column("vector").combine_chunks())):
                 scores = np.einsum("ij,j->i", x, q)  # the same sum for equal pairs, wherever they stand
-                top = np.argsort(-scores, kind="stable")[:count] if len(x) <= 4 * count else np.argpartition(-scores, count)[:count]
+                top = np.arange(len(x))
+                if len(x) > count:  # with all that equal the last one, so that the smallest nodes of them stay
+                    top = np.flatnonzero(scores >= np.partition(scores, -count)[-count])
+                top = top[np.argsort(-scores[top], kind="stable")][:count]
                 out["query"].append(np.full(len(top), query))
                 out["node"].append(nodes[top])
                 out["score"].append(scores[top])

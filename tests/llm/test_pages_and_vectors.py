@@ -73,3 +73,11 @@ def test_most_neighbours_are_found_when_lengths_differ(spark):
         table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
         got = {(r.query_id, r.vec_id) for r in nearest.nearest_neighbours(table, F.col("vec_id") % 20 == 0, 20).collect()}
         assert len(got & wanted) >= 0.9 * len(wanted)
+
+
+def test_smaller_ids_win_among_equally_near_vectors(spark):
+    rng = random.Random(4)
+    rows = [(0, [1.0, 0.0])] + [(i, [2.0 if i > 2990 else 1.0 if i % 3 else 0.5, rng.uniform(-1, 1)]) for i in range(1, 3001)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = nearest.nearest_neighbours(vectors, F.col("vec_id") == 0, 20).orderBy("rank").collect()
+    assert [r.vec_id for r in got] == [*range(2991, 3001), 1, 2, 4, 5, 7, 8, 10, 11, 13, 14]
