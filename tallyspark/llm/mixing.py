@@ -1,14 +1,16 @@
 """Mixing to target weights when documents belong to domains only in part.
 
 A classifier learned from a labelled table gives each document its share in every
-domain. Each document then gets a rate, 1 at first, such that the expected
-tokens by domain meet the targets: projected gradient steps of a least-squares fit in which
-a step needs one sum per domain over all documents. The total is the smallest for
+domain. Each document then gets a rate such that the expected tokens by domain
+meet the targets, and the rates stay as near to 1 as they can. This least-squares
+fit has one unknown per domain; its Newton steps need the domains' tokens and
+overlaps, summed over all documents. The total is the smallest for
 which no domain has to shrink, so documents are repeated and not dropped.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ from tallyspark.llm.storage import stored, with_row_number
 MAX_ROWS = 6000
 #: Buckets of hashed words in the classifier.
 BUCKETS = 1 << 16
-#: Gradient steps at most, the relative error at which they end, and steps after which rates are stored.
-STEPS, TOLERANCE, STORE_EVERY = 60, 1e-3, 10
+#: Steps of the fit at most, and the relative error at which they end.
+STEPS, TOLERANCE = 60, 1e-3
 
 #: Target weights of the languages.
 LANGUAGES = {"en": 0.55, "de": 0.15, "fr": 0.15, "es": 0.15}
@@ -70,26 +72,48 @@ def memberships(docs: DataFrame, weights: DataFrame, domains: list[str]) -> Data
 def fit_rates(members: DataFrame, targets: list[float]) -> DataFrame:
     """``members`` with ``rate``: how often each document is to be used, from 0 up.
 
-    A step lowers or raises a rate by the relative errors of the document's domains,
-    weighted by its shares. Domains without any tokens can't grow and are left out.
+    A rate is 1 and the document's shares times one weight per domain, or 0 where that is
+    negative. Domains without any tokens can't grow and are left out. Raises
+    ValueError if no rates are found that meet the targets.
     """
     size = len(targets)
-    mass = lambda rows: rows.agg(*[F.sum(F.col("rate") * F.col("n_words") * F.col("share")[k]) for k in range(size)]).first()
-    members = members.withColumn("rate", F.lit(1.0))
-    first = [x or 0.0 for x in mass(members)]
-    wanted = [w if x > 0 else 0.0 for w, x in zip(targets, first)]
-    total = max([x / w for w, x in zip(wanted, first) if w > 0], default=0.0)
-    now = first
-    for step in range(1, STEPS + 1):
-        errors = [(x - w * total) / x0 if w > 0 else 0.0 for x, w, x0 in zip(now, wanted, first)]
-        if max(map(abs, errors)) <= TOLERANCE:
-            break
-        change = sum((F.col("share")[k] * e for k, e in enumerate(errors)), F.lit(0.0))
-        members = members.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - change))
-        if step % STORE_EVERY == 0:
-            members = stored(members, "rates")
-        now = mass(members)
-    return members
+    share = [F.col("share")[k] for k in range(size)]
+    rate = lambda weights: F.greatest(F.lit(0.0), sum((s * float(w) for s, w in zip(share, weights)), F.lit(1.0)))
+
+    def sums(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+        """Tokens by domain, overlaps of the domains in documents with a rate, and half the squared rates."""
+        used = members.select("n_words", "share", rate(weights).alias("rate"))
+        tokens = F.col("n_words") * F.col("rate")
+        overlap = F.when(F.col("rate") > 0, F.col("n_words")).otherwise(0)
+        found = used.agg(F.sum(tokens * F.col("rate")) / 2, *[F.sum(tokens * s) for s in share],
+                         *[F.sum(overlap * a * b) for a in share for b in share]).first()
+        found = np.array([x or 0.0 for x in found])
+        return found[1:size + 1], found[size + 1:].reshape(size, size), found[0]
+
+    weights = np.zeros(size)
+    now, overlaps, squares = sums(weights)
+    first = now
+    fitted = [k for k in range(size) if targets[k] > 0 and first[k] > 0]
+    if not fitted:
+        return members.withColumn("rate", F.lit(1.0))
+    wanted = np.array(targets) * max(first[k] / targets[k] for k in fitted)
+    part = 1.0
+    for _ in range(STEPS):
+        missing = (wanted - now)[fitted]
+        if max(abs(missing) / first[fitted]) <= TOLERANCE:
+            return members.withColumn("rate", rate(weights))
+        if part == 1.0:
+            # a little more on the diagonal, for domains that can't be told apart
+            step = np.zeros(size)
+            step[fitted] = np.linalg.solve(overlaps[np.ix_(fitted, fitted)] + 1e-9 * np.diag(first[fitted]), missing)
+        tried = weights + part * step
+        then, overlaps_then, squares_then = sums(tried)
+        gain = wanted[fitted] @ (tried - weights)[fitted] - (squares_then - squares)
+        if gain >= 1e-4 * part * missing @ step[fitted]:
+            weights, now, overlaps, squares, part = tried, then, overlaps_then, squares_then, 1.0
+        else:
+            part /= 2
+    raise ValueError(f"no rates meet the targets {targets}; the nearest found give {(now / now.sum()).round(4).tolist()}")
 
 
 def mix(docs: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:

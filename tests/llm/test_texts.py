@@ -116,6 +116,16 @@ def test_expected_words_meet_the_targets(spark):
     assert abs(a - b) < 0.01 * a
 
 
+def test_rates_meet_the_targets_of_overlapping_domains(spark):
+    rows = [(k, 10 + k % 7, [0.25 + k / 400, 0.75 - k / 400]) for k in range(200)]
+    members = spark.createDataFrame(rows, "doc_id long, n_words long, share array<double>")
+    got = mixing.fit_rates(members, [0.7, 0.3]).collect()
+    a, b = (sum(r.rate * r.n_words * r.share[k] for r in got) for k in range(2))
+    assert abs(a / (a + b) - 0.7) < 0.002
+    with pytest.raises(ValueError):  # no document has more than three quarters of the first domain
+        mixing.fit_rates(members, [0.8, 0.2])
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, label int")
