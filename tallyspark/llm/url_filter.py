@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tallyspark.llm.storage import stored
 
-#: Share of a host's trust that its links pass on, and how often that is done.
-DAMPING, ROUNDS = 0.85, 12
-#: Rounds after which the values are stored.
+#: Share of a host's trust that its links pass on, and the relative change of every host's values at which that ends.
+DAMPING, TOLERANCE = 0.85, 1e-3
+#: Rounds after which the values are stored and their change is looked at.
 STORE_EVERY = 4
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -46,26 +46,34 @@ def propagated(links: DataFrame, seeds: DataFrame) -> DataFrame:
 
     ``links`` are host pairs (source, target); repeats, empty hosts and links to
     itself count for nothing. ``seeds`` are (host, trusted, blocked) with weights from 0 up.
+
+    Each round passes on only what arrived in the one before. So a host reached for the
+    first time changes wholly, and the rounds go on as long as there are such.
     """
     pairs = links.where("source <> target AND source <> '' AND target <> ''").distinct()
     ways = stored(pairs.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"))
                   .unionByName(pairs.select(F.lit("distrust").alias("kind"), F.col("target").alias("from"),
                                             F.col("source").alias("to"))), "ways")
     shares = ways.groupBy("kind", "from").agg((DAMPING / F.count("*")).alias("share"))
+    ways = stored(ways.join(shares, ["kind", "from"]), "shares")
     start = seeds.select("host", F.explode(F.create_map(
         F.lit("trust"), F.col("trusted").cast("double"), F.lit("distrust"), F.col("blocked").cast("double"))).alias("kind", "seed"))
     total = start.groupBy("kind").agg(F.sum("seed").alias("total"))
     start = stored(start.where("seed > 0").join(F.broadcast(total), "kind")  # two rows
                    .select("kind", "host", (F.col("seed") / F.col("total")).alias("value")), "seeds")
-    base = start.withColumn("value", F.col("value") * (1 - DAMPING))
-    values = start
-    for done in range(1, ROUNDS + 1):
-        passed = values.join(shares.withColumnRenamed("from", "host"), ["kind", "host"])
-        passed = passed.select("kind", F.col("host").alias("from"), (F.col("value") * F.col("share")).alias("value"))
-        arrived = ways.join(passed, ["kind", "from"]).select("kind", F.col("to").alias("host"), "value")
-        values = base.unionByName(arrived).groupBy("kind", "host").agg(F.sum("value").alias("value"))
+    first = F.col("value") * (1 - DAMPING)
+    values, done, moving = start.select("kind", "host", first.alias("value"), first.alias("new")), 0, True
+    while moving:
+        passed = values.where("new > 0").select("kind", F.col("host").alias("from"), "new")
+        arriving = F.col("new") * F.col("share")
+        arrived = ways.join(passed, ["kind", "from"]).select(
+            "kind", F.col("to").alias("host"), arriving.alias("value"), arriving.alias("new"))
+        values = values.withColumn("new", F.lit(0.0)).unionByName(arrived).groupBy("kind", "host").agg(
+            F.sum("value").alias("value"), F.sum("new").alias("new"))
+        done += 1
         if done % STORE_EVERY == 0:
             values = stored(values, "trust")
+            moving = not values.where(F.col("new") > TOLERANCE * F.col("value")).isEmpty()
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("value"))), F.lit(0.0)).alias(kind)
     return values.groupBy("host").agg(of("trust"), of("distrust"))
 

@@ -50,6 +50,13 @@ def test_url_parts_rules_and_trust(spark):
                    6: ("", "", None, "allow"), 7: ("bad.net", "/en/ok", "bad.net/en/", "allow")}
 
 
+def test_distrust_reaches_the_end_of_a_long_chain(spark):
+    pages = spark.createDataFrame([(i, f"http://h{i}.com/") for i in range(19)], "page_id long, url string")
+    rules = spark.createDataFrame([("h18.com", "/", "block")], "host string, path string, verdict string")
+    links = spark.createDataFrame([(f"h{i}.com", f"h{i + 1}.com") for i in range(18)], "source string, target string")
+    assert {r.verdict for r in url_filter.judge(pages, rules, links).collect()} == {"block"}
+
+
 def test_all_candidates_are_returned_when_few(spark):
     rows = [(0, [1.0, 0.0, 0.0]), (1, [0.5, 0.5, 0.0]), (2, [0.5, 0.5, 0.0]), (3, [-1.0, 0.0, 0.2]), (4, [0.0, 0.0, 0.0]),
             (5, None), (6, [float("nan"), 1.0, 0.0]), (7, [None, 1.0, 0.0]), (8, [3.0, 0.0, 0.0]), (None, [1.0, 1.0, 1.0])]
