@@ -15,8 +15,6 @@ from tallyspark.llm.storage import stored
 
 #: Share of a host's trust that its links pass on, and the relative change of every host's values at which that ends.
 DAMPING, TOLERANCE = 0.85, 1e-3
-#: Rounds after which the values are stored and their change is looked at.
-STORE_EVERY = 4
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 HOST = r"(?s)^.*?://([^/?#]*)"
@@ -48,7 +46,9 @@ def propagated(links: DataFrame, seeds: DataFrame) -> DataFrame:
     itself count for nothing. ``seeds`` are (host, trusted, blocked) with weights from 0 up.
 
     Each round passes on only what arrived in the one before. So a host reached for the
-    first time changes wholly, and the rounds go on as long as there are such.
+    first time changes wholly, and the rounds go on as long as there are such. All rounds have the
+    same small plan, which Spark compiles once. They merge sorted rows, since broadcast
+    tables would pile up in the driver.
     """
     pairs = links.where("source <> target AND source <> '' AND target <> ''").distinct()
     ways = stored(pairs.select(F.lit("trust").alias("kind"), F.col("source").alias("from"), F.col("target").alias("to"))
@@ -62,18 +62,15 @@ def propagated(links: DataFrame, seeds: DataFrame) -> DataFrame:
     start = stored(start.where("seed > 0").join(F.broadcast(total), "kind")  # two rows
                    .select("kind", "host", (F.col("seed") / F.col("total")).alias("value")), "seeds")
     first = F.col("value") * (1 - DAMPING)
-    values, done, moving = start.select("kind", "host", first.alias("value"), first.alias("new")), 0, True
+    values, moving = stored(start.select("kind", "host", first.alias("value"), first.alias("new")), "trust"), True
     while moving:
         passed = values.where("new > 0").select("kind", F.col("host").alias("from"), "new")
         arriving = F.col("new") * F.col("share")
-        arrived = ways.join(passed, ["kind", "from"]).select(
+        arrived = ways.join(passed.hint("merge"), ["kind", "from"]).select(
             "kind", F.col("to").alias("host"), arriving.alias("value"), arriving.alias("new"))
-        values = values.withColumn("new", F.lit(0.0)).unionByName(arrived).groupBy("kind", "host").agg(
-            F.sum("value").alias("value"), F.sum("new").alias("new"))
-        done += 1
-        if done % STORE_EVERY == 0:
-            values = stored(values, "trust")
-            moving = not values.where(F.col("new") > TOLERANCE * F.col("value")).isEmpty()
+        values = stored(values.withColumn("new", F.lit(0.0)).unionByName(arrived).groupBy("kind", "host").agg(
+            F.sum("value").alias("value"), F.sum("new").alias("new")), "trust")
+        moving = not values.where(F.col("new") > TOLERANCE * F.col("value")).isEmpty()
     of = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("value"))), F.lit(0.0)).alias(kind)
     return values.groupBy("host").agg(of("trust"), of("distrust"))
 
