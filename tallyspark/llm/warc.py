@@ -185,9 +185,9 @@ def capture_index(spark: SparkSession, folder: str) -> DataFrame:
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as found in the archives written of them, in the order of the capture index.
 
-    ``pages`` are numbered in the order of their capture; the number serves as the time in seconds.
+    ``pages`` have no time of capture. The last nine digits of their number serve as one, in seconds.
     """
-    pages = spark.read.parquet(f"{folder}/pages.parquet").withColumn("captured_at", F.timestamp_seconds("page_id"))
+    pages = spark.read.parquet(f"{folder}/pages.parquet").withColumn("captured_at", F.timestamp_seconds(F.pmod("page_id", F.lit(10**9))))
     archives = f"{job_folder(spark, 'warc')}/archives"
     write_archives(pages, archives)
     return capture_index(spark, archives).select(

@@ -28,6 +28,13 @@ def test_archives_give_back_every_page(spark, tmp_path):
     assert [r.url_key for r in got] == sorted(r.url_key for r in got)
 
 
+def test_page_ids_may_be_any_long(spark, tmp_path):
+    ids = [0, -5, 10**12, 10**17, 2**63 - 1, -2**63]
+    spark.createDataFrame([(k, "https://a.org/", f"<p>{k}</p>") for k in ids], "page_id long, url string, html string").write.parquet(
+        str(tmp_path / "pages.parquet"))
+    assert sorted(r.page_id for r in warc.archived_pages(spark, str(tmp_path)).collect()) == sorted(ids)
+
+
 def test_merge_of_sorted_runs():
     rng = random.Random(2)
     for runs in range(7):
