@@ -14,7 +14,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyspark.llm.storage import stored, with_row_number
+from tallyspark.llm.storage import free_name, stored, with_row_number
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 #: 512 to 4,096 characters that end with punctuation, or what is left.
@@ -73,15 +73,17 @@ def drop_exact(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One row of each group of equal texts, with all its columns.
 
     Only the identifiers of rows that go are matched with the texts. Rows that
-    repeat both doc_id and text are few and are thinned out apart.
+    repeat both doc_id and text are few and are thinned out apart. Null texts count as empty; columns of any
+    other name are kept as they are.
     """
+    name, place = free_name(docs, "key"), free_name(docs, "place")
     key = F.struct("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256"))
-    verdicts = (duplicate_groups(docs).groupBy(F.struct("doc_id", "text_sha256").alias("_key"))
+    verdicts = (duplicate_groups(docs).groupBy(F.struct("doc_id", "text_sha256").alias(name))
                 .agg(F.max("stays").alias("stays"), F.count("*").alias("n")))
     verdicts = stored(verdicts.where(~F.col("stays") | (F.col("n") > 1)), "dropped")
-    keyed = docs.withColumn("_key", key)
-    single = keyed.join(verdicts.select("_key"), "_key", "left_anti")
-    order = Window.partitionBy("_key").orderBy(F.char_length("text").desc())
-    repeated = (keyed.join(verdicts.where("stays").select("_key"), "_key", "left_semi")
-                .withColumn("_place", F.row_number().over(order)).where("_place = 1"))
+    keyed = docs.withColumn(name, key)
+    single = keyed.join(verdicts.select(name), name, "left_anti")
+    order = Window.partitionBy(name).orderBy(F.char_length("text").desc())
+    repeated = (keyed.join(verdicts.where("stays").select(name), name, "left_semi")
+                .withColumn(place, F.row_number().over(order)).where(F.col(place) == 1))
     return single.select(*docs.columns).unionByName(repeated.select(*docs.columns))

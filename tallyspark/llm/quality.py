@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyspark.llm.storage import free_name
 from tallyspark.llm.words import KIND, mix, text_blocks, word_hashes
 
 BITS = 18
@@ -135,7 +136,11 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents whose quality score is at least 0.5, as they are."""
+    """The documents whose quality score is at least 0.5, as they are.
+
+    Null texts are scored as empty ones and repeated rows alike; columns of any other name are kept.
+    """
+    name = free_name(docs, "quality_score")
     labels = spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", F.col("quality").alias("label"))
     weights = fit_quality(docs, labels)
-    return score_quality(docs, weights, "_quality").where(F.col("_quality") >= 0.5).select(*docs.columns)
+    return score_quality(docs, weights, name).where(F.col(name) >= 0.5).select(*docs.columns)

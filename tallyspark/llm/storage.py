@@ -19,6 +19,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with as many underscores before it as tell it from the columns of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_row_number(df: DataFrame, name: str = "row") -> DataFrame:
     """``df`` with a unique long per row; store the result before reading it twice."""
     from pyspark.sql import functions as F

@@ -6,6 +6,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tallyspark.llm import exact_dedup, mixing, near_dedup, piece_codec, quality, sharding, token_counts
 from tallyspark.llm.pieces import default_model
@@ -116,6 +117,31 @@ def test_expected_words_meet_the_targets(spark):
     assert abs(a - b) < 0.01 * a
 
 
+def test_domains_without_labelled_text_take_no_share(spark):
+    docs = spark.createDataFrame([(k, "red green blue " * (k % 5 + 1)) for k in range(50)], "doc_id long, text string")
+    labelled = spark.createDataFrame([(f"red green {k}", "a") for k in range(20)] + [(None, "b"), (" ", "b")], "text string, domain string")
+    for known in (labelled, labelled.where("domain = 'b'")):
+        assert {(r.rate, r.copies, r.share_b) for r in mixing.mix(docs, known, {"a": 1.0, "b": 3.0}).collect()} == {(1.0, 1, 0.0)}
+
+
+def test_languages_meet_their_weights_in_real_words(spark):
+    folder = data_dir("sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("n", F.size(mixing.words_of(F.col("text"))))
+    words = {r.lang: r.n for r in mixing.mix_stage(spark, docs, folder).groupBy("lang").agg(F.sum("n").alias("n")).collect()}
+    assert all(abs(words[d] / sum(words.values()) - weight) < 0.01 for d, weight in mixing.LANGUAGES.items())
+
+
+def test_stages_keep_columns_of_any_name(spark):
+    folder = data_dir("sf0.001")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    odd = ["quality_score", "key", "place", "times", "component_id", "kept", "row", "_key", "label", "share", "held_out", "stays"]
+    docs = docs.select("*", *[F.concat(F.lit(f"{name} of "), F.col("doc_id")).alias(name) for name in odd])
+    for stage in (quality.keep_good, exact_dedup.drop_exact, near_dedup.drop_near, mixing.mix_stage, piece_codec.encode_stage):
+        out = stage(spark, docs, folder)
+        wrong = [F.count_if(~F.col(name).eqNullSafe(F.concat(F.lit(f"{name} of "), F.col("doc_id")))) for name in odd]
+        assert set(odd) <= set(out.columns) and not any(out.agg(*wrong).first())
+
+
 def test_rates_meet_the_targets_of_overlapping_domains(spark):
     rows = [(k, 10 + k % 7, [0.25 + k / 400, 0.75 - k / 400]) for k in range(200)]
     members = spark.createDataFrame(rows, "doc_id long, n_words long, share array<double>")
