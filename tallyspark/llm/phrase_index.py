@@ -59,6 +59,11 @@ def rarest_pairs(items: DataFrame, terms: DataFrame, index: DataFrame) -> DataFr
                                 F.array_distinct(F.transform(starts, pair)).alias("pairs")), "windows")
 
 
+def once(value: Column, use) -> Column:
+    """``use(value)``, with ``value`` computed once, not for each element that ``use`` looks at."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _whole_windows(places: Column, size: Column) -> Column:
     """The members of sorted, distinct ``places`` that lie in a run of at least ``size``."""
     first = F.filter(F.sequence(F.lit(0), F.size(places) - size), lambda i: places[i + size - 1] == places[i] + size - 1)
@@ -82,16 +87,15 @@ def phrase_matches(index: DataFrame, windows: DataFrame, slop: int = SLOP) -> Da
     likely = stored(lists.join(windows, "item").where(both).select("row", "item", "shift"), "likely")
     sought = likely.join(windows, "item").select("row", "item", "shift", F.posexplode("terms").alias("at", "term")).select(
         "*", F.explode(F.sequence(F.col("shift") + F.col("at") - slop, F.col("shift") + F.col("at") + slop)).alias("pos"))
-    found = index.select("term", "row", "pos").join(stored(sought, "sought"), ["row", "pos", "term"])
+    found = index.select("term", "row", "pos").join(sought.hint("merge"), ["row", "pos", "term"])
     found = found.groupBy("row", "item", "shift").agg(F.collect_set(F.struct("at", "pos")).alias("found")).join(
         windows.select("item", F.least(F.lit(WINDOW), F.size("terms")).alias("size")), "item")
     exact = F.filter("found", lambda f: f["pos"] == f["at"] + F.col("shift"))
-    places = lambda found: F.array_sort(F.array_distinct(F.transform(found, lambda f: f["at"])))
-    found = found.select("*", places(exact).alias("exact"), places(F.col("found")).alias("all")).select(
-        "*", _whole_windows(F.col("exact"), F.col("size")).alias("whole"), _whole_windows(F.col("all"), F.col("size")).alias("loose"))
-    near = F.filter("found", lambda f: F.array_contains("loose", f["at"]))
-    return found.select("row", "item", F.transform("whole", lambda at: at + F.col("shift")).alias("hit"),
-                        F.array_distinct(F.transform(near, lambda f: f["pos"])).alias("near")).where("size(near) > 0")
+    whole = lambda found: once(F.array_sort(F.array_distinct(F.transform(found, lambda f: f["at"]))),
+                               lambda places: _whole_windows(places, F.col("size")))
+    near = once(whole(F.col("found")), lambda places: F.filter("found", lambda f: F.array_contains(places, f["at"])))
+    return found.select("row", "item", F.transform(whole(exact), lambda at: at + F.col("shift")).alias("hit"),
+                        F.array_distinct(F.transform(near, lambda f: f["pos"])).alias("near"))
 
 
 def contamination(docs: DataFrame, items: DataFrame) -> DataFrame:
