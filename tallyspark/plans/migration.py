@@ -22,7 +22,7 @@ The chain, per customer, currency and period:
    same sign and base label, capped at its change.
 5. *Customer bridge* - solution migrations are matched to same-sign customer
    movements: a gap of at most 3 % first, then an equal label, then the smallest
-   gap, each migration and each movement used once.
+   gap, each migration used once and each movement until it is used up.
 
 Permitted pathways and the SKU catalog are fixed-size reference tables and are
 broadcast behind a row-count check; every other join is on the customer key of
@@ -213,33 +213,41 @@ def match_customer_migrations(customers: DataFrame, solutions_migrated: DataFram
     """Pairs of a solution migration and the customer movement it is matched to.
 
     Candidates share customer, currency, period and sign, and the movement has a
-    migratable label. A pair is kept when each side is the other's best choice
-    under (gap <= 3 %, equal label, smallest gap), so each migration and each
-    movement appear at most once.
+    migratable label. They are taken in order of preference - a gap of at most 3 %, an equal
+    label, the smallest gap - which gives a stable matching: each migration goes to one movement, the best that
+    still has room, and a movement takes further migrations until its amount is used up. The last one may be cut.
     """
     m = solutions_migrated.where(is_migration()).groupBy(
-        *SCOPE, base_label().alias("migration_label"), F.signum("change_usd").alias("_sign")).agg(
+        *SCOPE, "product_solution", base_label().alias("migration_label"), F.signum("change_usd").alias("_sign")).agg(
         F.sum("change_usd").alias("migration_usd"), F.min("migration_pathway").alias("migration_pathway"))
     c = customers.where(F.col("label").isin(*MIGRATABLE) & (F.col("change_usd") != 0)) \
         .select(*SCOPE, "label", "change_usd", F.signum("change_usd").alias("_sign"))
     p = null_safe_join(c, m, [*SCOPE, "_sign"])
-    gap = F.abs(F.abs("change_usd") - F.abs("migration_usd")) / F.abs("migration_usd")
-    p = p.withColumn("gap", gap.cast("double"))
-    pref = [(F.col("gap") <= CLOSE_GAP).desc(), (F.col("label") == F.col("migration_label")).desc(),
-            F.col("gap").asc()]
-    w_m = Window.partitionBy(*SCOPE, "migration_label", "_sign").orderBy(*pref, F.col("label"))
-    w_c = Window.partitionBy(*SCOPE, "label").orderBy(*pref, F.col("migration_label"))
-    p = p.withColumn("_rm", F.row_number().over(w_m)).withColumn("_rc", F.row_number().over(w_c))
-    p = p.where("_rm = 1 AND _rc = 1")
-    take = F.least(F.abs("change_usd"), F.abs("migration_usd")) * F.col("_sign")
-    return p.select(*SCOPE, "label", "change_usd", "migration_label", "migration_usd", "gap",
-                    take.cast(MONEY2).alias("migrated_usd"), "migration_pathway")
+    gap = (F.abs(F.abs("change_usd") - F.abs("migration_usd")) / F.abs("migration_usd")).cast("double")
+    pair = F.struct((gap > CLOSE_GAP).alias("far"), (F.col("label") != F.col("migration_label")).alias("other_label"), gap.alias("gap"),
+                    "label", "product_solution", "migration_label", "change_usd", "migration_usd", "migration_pathway",
+                    F.lit(0).cast(MONEY2).alias("taken"))
+    # at most two movements and one migration per product and label share a sign
+    p = p.groupBy(*SCOPE, "_sign").agg(F.sort_array(F.collect_list(pair)).alias("pairs"))
+
+    def place(done: Column, new: Column) -> Column:
+        same = F.filter(done, lambda d: d["label"] == new["label"])
+        room = F.abs(new["change_usd"]) - F.aggregate(same, F.lit(0).cast(MONEY2), lambda a, d: (a + d["taken"]).cast(MONEY2))
+        placed = F.exists(done, lambda d: d["product_solution"].eqNullSafe(new["product_solution"])
+                          & (d["migration_label"] == new["migration_label"]))
+        taken = new.withField("taken", F.least(room, F.abs(new["migration_usd"])).cast(MONEY2))
+        return F.when(placed | (room <= 0), done).otherwise(F.concat(done, F.array(taken)))
+
+    placed = F.aggregate("pairs", F.slice("pairs", 1, 0), place)
+    p = p.select(*SCOPE, "_sign", F.explode(placed).alias("m"))
+    return p.select(*SCOPE, "m.label", "m.change_usd", "m.product_solution", "m.migration_label", "m.migration_usd", "m.gap",
+                    (F.col("m.taken") * F.col("_sign")).cast(MONEY2).alias("migrated_usd"), "m.migration_pathway")
 
 
 def migrate_customers(customers: DataFrame, matches: DataFrame) -> DataFrame:
-    """The customer bridge with each matched movement's migrated part carved out."""
-    m = matches.select(*SCOPE, "label", F.col("migrated_usd").alias("_take"),
-                       F.col("migration_pathway").alias("_path"))
+    """The customer bridge with each matched movement's migrated part carved out, under the pathway of its largest migration."""
+    m = matches.groupBy(*SCOPE, "label").agg(F.sum("migrated_usd").cast(MONEY2).alias("_take"), F.max_by(
+        "migration_pathway", F.struct(F.abs("migrated_usd"), "migration_pathway")).alias("_path"))
     j = null_safe_join(customers, m, [*SCOPE, "label"], "left")
     return _relabel(j, "_path")
 
