@@ -173,21 +173,27 @@ def carry_exclusions(lines: DataFrame, window: int = 3) -> DataFrame:
     return rec.join(bad, ["customer_id", "sku", "_m"], "left_anti").drop("_m")
 
 
-def price_ramps(lines: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Positive ARR steps between consecutive month ends per subscription and SKU."""
+def ramp_steps(lines: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Positive ARR steps between consecutive month ends per subscription and SKU, with their customer and currency."""
     act = _annualized(_active_full(lines, intervals))
     n_iv = intervals.groupBy("line_id").agg(F.count(F.lit(1)).alias("_n_iv"))
     act = act.join(n_iv, "line_id").where((F.col("_n_iv") >= 2) & ~F.col("line_type").eqNullSafe(F.lit("Recurring Overage")))
     grp = act.groupBy("subscription_id", "sku", "month_end").agg(
         F.sum("arr_local").alias("arr"),
         F.max("iv_start").alias("cov_start"),
-        F.max((F.add_months("date_start", 23) <= F.col("date_end")).cast("int")).alias("long_term"))
+        F.max((F.add_months("date_start", 23) <= F.col("date_end")).cast("int")).alias("long_term"),
+        F.min(F.coalesce("end_customer_id", "customer_id")).alias("customer_id"), F.min("currency").alias("currency"))
     from pyspark.sql import Window
     w = Window.partitionBy("subscription_id", "sku").orderBy("month_end")
     grp = grp.withColumn("prev_arr", F.lag("arr").over(w)).withColumn("prev_start", F.lag("cov_start").over(w))
     ramp = F.col("arr") - F.col("prev_arr")
     return grp.where((ramp > 0) & (F.col("cov_start") > F.col("prev_start")) & (F.col("long_term") == 1)) \
-        .select("subscription_id", "sku", "month_end", ramp.alias("ramp_local"))
+        .select("subscription_id", "sku", "month_end", "customer_id", "currency", ramp.alias("ramp_local"))
+
+
+def price_ramps(lines: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Positive ARR steps between consecutive month ends per subscription and SKU."""
+    return ramp_steps(lines, intervals).select("subscription_id", "sku", "month_end", "ramp_local")
 
 
 def future_ramps(intervals: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import MONEY2, WIDE
-from tallyspark.operators.core import carve, join_group_totals, not_overage, null_safe_join
+from tallyspark.operators.core import broadcast_if_small, carve, join_group_totals, not_overage, null_safe_join
 from tallyspark.sources.tables import Tables
 
 CUSTOMER_KEY = ("customer_id", "currency")
@@ -256,10 +256,12 @@ def apply_winbacks(bridge: DataFrame, ledger: DataFrame, keys: Sequence[str] = C
     return base.unionByName(wb, allowMissingColumns=True)
 
 
-def latest_contract_start(lines: DataFrame) -> DataFrame:
-    """Contract starts per customer key (end customer, else bill-to)."""
+def latest_contract_start(lines: DataFrame, catalog: DataFrame | None = None, grain: str | None = None) -> DataFrame:
+    """Contract starts per customer key (end customer, else bill-to), and per ``grain`` of the SKU's ``catalog`` row if named."""
+    if grain:
+        lines = lines.join(broadcast_if_small(catalog.select("sku", grain)), "sku")
     return lines.select(F.coalesce("end_customer_id", "customer_id").alias("_cust"),
-                        F.col("date_start").alias("_start")).distinct()
+                        F.col("date_start").alias("_start"), *([grain] if grain else [])).distinct()
 
 
 def lapsed_renewals(winback_rows: DataFrame, lines: DataFrame, days: int = 94) -> DataFrame:
@@ -276,24 +278,16 @@ def lapsed_renewals(winback_rows: DataFrame, lines: DataFrame, days: int = 94) -
 
 # ---------------------------------------------------------------- B13: ramps
 
-def ramp_totals(lines: DataFrame, intervals: DataFrame, rates: DataFrame) -> DataFrame:
-    """Scheduled ramp ARR in USD per customer, currency and month end."""
-    from tallyspark.plans.billing import _active_full, _annualized, with_rates
-    act = _annualized(_active_full(lines, intervals))
-    n_iv = intervals.groupBy("line_id").agg(F.count(F.lit(1)).alias("_n_iv"))
-    act = act.join(n_iv, "line_id").where((F.col("_n_iv") >= 2) & ~F.col("line_type").eqNullSafe(F.lit("Recurring Overage")))
-    grp = act.groupBy("subscription_id", "sku", "month_end").agg(
-        F.sum("arr_local").alias("arr"), F.max("iv_start").alias("cov_start"),
-        F.max((F.add_months("date_start", 23) <= F.col("date_end")).cast("int")).alias("long_term"),
-        F.min(F.coalesce("end_customer_id", "customer_id")).alias("customer_id"),
-        F.min("currency").alias("currency"))
-    w = Window.partitionBy("subscription_id", "sku").orderBy("month_end")
-    grp = grp.withColumn("prev_arr", F.lag("arr").over(w)).withColumn("prev_start", F.lag("cov_start").over(w))
-    ramp = F.col("arr") - F.col("prev_arr")
-    r = grp.where((ramp > 0) & (F.col("cov_start") > F.col("prev_start")) & (F.col("long_term") == 1)) \
-        .withColumn("ramp_local", ramp)
-    r = with_rates(r.withColumn("fx_month", F.col("month_end")), rates)
-    return r.groupBy("customer_id", "currency", F.col("month_end").alias("period_date")).agg(
+def ramp_totals(lines: DataFrame, intervals: DataFrame, rates: DataFrame, catalog: DataFrame | None = None,
+                grain: str | None = None, months_per_period: int = 1) -> DataFrame:
+    """Scheduled ramp ARR in USD per customer, currency and period end, and per ``grain`` of the SKU's ``catalog`` row if named."""
+    from tallyspark.plans.billing import ramp_steps, with_rates
+    r = with_rates(ramp_steps(lines, intervals).withColumn("fx_month", F.col("month_end")), rates)
+    by = [grain] if grain else []
+    if grain:
+        r = r.join(broadcast_if_small(catalog.select("sku", grain)), "sku")
+    month = F.col("month_end") if months_per_period == 1 else F.last_day(F.add_months(F.trunc("month_end", "quarter"), 2))
+    return r.groupBy("customer_id", "currency", *by, month.alias("period_date")).agg(
         F.round(F.sum(F.col("ramp_local") * F.col("rate_cc")).cast(WIDE), 2).cast(MONEY2).alias("ramp_usd"))
 
 

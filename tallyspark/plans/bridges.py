@@ -62,14 +62,18 @@ def inherit_movements(bridge: DataFrame, group_bridge: DataFrame, keys: Sequence
     return df.drop("_ds", "_cs", "_ds_amt", "_cs_amt")
 
 
-def lapsed_in_bridge(bridge: DataFrame, lines: DataFrame, days: int = 94) -> DataFrame:
-    """Winback rows shortly after the customer's latest contract start become Lapsed Renewal."""
-    wb = bridge.where(F.col("label") == "Winback")
-    keys = wb.select("period_date", "customer_id").distinct()
-    starts = B.latest_contract_start(lines)
-    j = keys.join(starts, (F.col("customer_id") == F.col("_cust")) & (F.col("_start") <= F.col("period_date")))
-    last = j.groupBy("period_date", "customer_id").agg(F.max("_start").alias("_latest"))
-    out = bridge.join(last, ["period_date", "customer_id"], "left")
+def lapsed_in_bridge(bridge: DataFrame, starts: DataFrame, days: int = 94) -> DataFrame:
+    """Winback rows shortly after the latest contract start become Lapsed Renewal.
+
+    ``starts`` are those of ``latest_contract_start``. If they name a product, only contracts for the row's product count.
+    """
+    product = [c for c in starts.columns if not c.startswith("_")]
+    keys = ["period_date", "customer_id", *product]
+    wanted = bridge.where(F.col("label") == "Winback").select(*keys).distinct()
+    starts = starts.withColumnRenamed("_cust", "customer_id")
+    last = wanted.join(starts, ["customer_id", *product]).where(F.col("_start") <= F.col("period_date")) \
+        .groupBy(*keys).agg(F.max("_start").alias("_latest"))
+    out = bridge.join(last, keys, "left")
     lapsed = (F.col("label") == "Winback") & (F.datediff("period_date", "_latest") < days)
     return out.withColumn("label", F.when(lapsed, F.lit("Lapsed Renewal")).otherwise(F.col("label"))).drop("_latest")
 
@@ -86,30 +90,32 @@ def _month_totals(delta: DataFrame, keys: Sequence[str], months_per_period: int)
 
 # ---------------------------------------------------------------- grains
 
-def group_bridge(ledger: DataFrame, grain: str = "product_group", months_per_period: int = 1) -> DataFrame:
+def group_bridge(ledger: DataFrame, grain: str = "product_group", months_per_period: int = 1,
+                 ramps: DataFrame | None = None, starts: DataFrame | None = None) -> DataFrame:
+    """The bridge per customer, currency and ``grain``, with ramps and lapsed renewals of each product if given."""
     keys = ["customer_id", "currency", grain]
     d = _checkpoint(B.classify(B.period_delta(ledger, [grain], months_per_period=months_per_period)))
     totals = _month_totals(d, keys, months_per_period)
-    d = B.cross_and_downsell(d)
-    d = B.price_uplift(d, inclusive=True)
-    d = _checkpoint(B.product_swaps(d))
-    d = B.apply_winbacks(d, ledger, keys, labels=("New", "Cross-sell"), totals=totals)
-    d = _checkpoint(merge_labels(d.select(*keys, *[c for c in BRIDGE_COLUMNS if c not in keys]), keys))
-    return answer_movements(d, keys)
+    return _answered(B.cross_and_downsell(d), ledger, keys, totals, ramps, starts)
 
 
-def solution_bridge(ledger: DataFrame, groups: DataFrame, grain: str = "product_solution",
-                    months_per_period: int = 1) -> DataFrame:
+def solution_bridge(ledger: DataFrame, groups: DataFrame, grain: str = "product_solution", months_per_period: int = 1,
+                    ramps: DataFrame | None = None, starts: DataFrame | None = None) -> DataFrame:
     keys = ["customer_id", "currency", grain]
     d = _checkpoint(B.classify(B.period_delta(ledger, [grain], months_per_period=months_per_period)))
     totals = _month_totals(d, keys, months_per_period)
-    d = inherit_movements(d, groups, keys)
-    d = B.cross_and_downsell(d)
-    d = B.price_uplift(d, inclusive=True)
-    d = _checkpoint(B.product_swaps(d))
+    return _answered(B.cross_and_downsell(inherit_movements(d, groups, keys)), ledger, keys, totals, ramps, starts)
+
+
+def _answered(d: DataFrame, ledger: DataFrame, keys: Sequence[str], totals: DataFrame | None, ramps: DataFrame | None,
+              starts: DataFrame | None) -> DataFrame:
+    """The later stages, which both product grains share."""
+    d = _checkpoint(B.product_swaps(B.price_uplift(d, inclusive=True)))
     d = B.apply_winbacks(d, ledger, keys, labels=("New", "Cross-sell"), totals=totals)
+    if starts is not None:
+        d = lapsed_in_bridge(d, starts)
     d = _checkpoint(merge_labels(d.select(*keys, *[c for c in BRIDGE_COLUMNS if c not in keys]), keys))
-    return answer_movements(d, keys)
+    return answer_movements(d, keys, ramps)
 
 
 def customer_bridge(ledger: DataFrame, groups: DataFrame, lines: DataFrame | None = None,
@@ -122,7 +128,7 @@ def customer_bridge(ledger: DataFrame, groups: DataFrame, lines: DataFrame | Non
     d = _checkpoint(B.price_uplift(d))
     d = B.apply_winbacks(d, ledger, keys, totals=totals)
     if lines is not None:
-        d = lapsed_in_bridge(d, lines)
+        d = lapsed_in_bridge(d, B.latest_contract_start(lines))
     d = _checkpoint(merge_labels(d.select(*BRIDGE_COLUMNS), keys))
     d = answer_movements(d, keys, ramps)
     if accounts is not None:
@@ -132,12 +138,16 @@ def customer_bridge(ledger: DataFrame, groups: DataFrame, lines: DataFrame | Non
 
 
 def all_bridges(ledger: DataFrame, lines: DataFrame | None = None, accounts: DataFrame | None = None,
-                ramps: DataFrame | None = None, months_per_period: int = 1) -> dict:
-    """Group, solution and customer bridges; the group bridge is materialised first."""
-    groups = _checkpoint(group_bridge(ledger, months_per_period=months_per_period))
+                ramps: DataFrame | None = None, months_per_period: int = 1, products: dict[str, dict] | None = None) -> dict:
+    """Group, solution and customer bridges; the group bridge is materialised first.
+
+    ``products`` has the ``ramps`` and ``starts`` of each product grain, see ``product_terms``.
+    """
+    products = products or {"product_group": {}, "product_solution": {}}
+    groups = _checkpoint(group_bridge(ledger, months_per_period=months_per_period, **products["product_group"]))
     return {
         "group": groups,
-        "solution": solution_bridge(ledger, groups, months_per_period=months_per_period),
+        "solution": solution_bridge(ledger, groups, months_per_period=months_per_period, **products["product_solution"]),
         "customer": customer_bridge(ledger, groups, lines, accounts, ramps, months_per_period),
     }
 
@@ -193,17 +203,29 @@ def backfill_bridges(ledger: DataFrame, target: str, lines: DataFrame | None = N
 
 # ---------------------------------------------------------------- jobs
 
-def _ramps(t: Tables) -> DataFrame:
-    return B.ramp_totals(t.contract_lines, t.price_intervals, t.fx_rates)
+def _ramps(t: Tables, grain: str | None = None, months_per_period: int = 1) -> DataFrame:
+    return B.ramp_totals(t.contract_lines, t.price_intervals, t.fx_rates, t.sku_catalog, grain, months_per_period)
+
+
+def product_terms(t: Tables, grain: str) -> dict:
+    """Scheduled ramps and contract starts of each customer's products."""
+    return {"ramps": _ramps(t, grain), "starts": B.latest_contract_start(t.contract_lines, t.sku_catalog, grain)}
+
+
+def full_bridges(t: Tables) -> dict:
+    """All three monthly bridges with everything that the billing tables tell about their movements."""
+    return all_bridges(t.arr_ledger, t.contract_lines, t.accounts, _ramps(t),
+                       products={grain: product_terms(t, grain) for grain in ("product_group", "product_solution")})
 
 
 def run_product_group_bridge(spark: SparkSession, base: str) -> DataFrame:
-    return group_bridge(Tables(spark, base).arr_ledger)
+    t = Tables(spark, base)
+    return group_bridge(t.arr_ledger, **product_terms(t, "product_group"))
 
 
 def run_product_solution_bridge(spark: SparkSession, base: str) -> DataFrame:
-    ledger = Tables(spark, base).arr_ledger
-    return solution_bridge(ledger, _checkpoint(group_bridge(ledger)))
+    t = Tables(spark, base)
+    return solution_bridge(t.arr_ledger, _checkpoint(group_bridge(t.arr_ledger)), **product_terms(t, "product_solution"))
 
 
 def run_customer_bridge(spark: SparkSession, base: str) -> DataFrame:
@@ -215,7 +237,7 @@ def run_customer_bridge(spark: SparkSession, base: str) -> DataFrame:
 def run_quarterly_customer_bridge(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     groups = _checkpoint(group_bridge(t.arr_ledger, months_per_period=3))
-    return customer_bridge(t.arr_ledger, groups, t.contract_lines, t.accounts, None, months_per_period=3)
+    return customer_bridge(t.arr_ledger, groups, t.contract_lines, t.accounts, _ramps(t, months_per_period=3), months_per_period=3)
 
 
 def run_bridge_backfill(spark: SparkSession, base: str) -> DataFrame:
@@ -241,5 +263,5 @@ def run_expansion_reversals(spark: SparkSession, base: str) -> DataFrame:
     return _customer_stage(spark, base, ("Up Sell Reversal", "Cross-sell Reversal"))
 
 
-__all__ = ["group_bridge", "solution_bridge", "customer_bridge", "all_bridges", "backfill_bridges",
+__all__ = ["group_bridge", "solution_bridge", "customer_bridge", "all_bridges", "full_bridges", "backfill_bridges",
            "inherit_movements", "merge_labels", "period_runs"]

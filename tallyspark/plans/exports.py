@@ -151,11 +151,8 @@ def run_flag_lapsed(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_movement_export(spark: SparkSession, base: str) -> DataFrame:
-    from tallyspark.plans.bridge import ramp_totals
-    from tallyspark.plans.bridges import all_bridges
-    t = Tables(spark, base)
-    ramps = ramp_totals(t.contract_lines, t.price_intervals, t.fx_rates)
-    return movement_export(all_bridges(t.arr_ledger, t.contract_lines, t.accounts, ramps))
+    from tallyspark.plans.bridges import full_bridges
+    return movement_export(full_bridges(Tables(spark, base)))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

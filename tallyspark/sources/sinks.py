@@ -2,6 +2,7 @@
 
 * ``overwrite_periods``: replace only the month partitions being refreshed.
 * ``publish_version``: overwrite the current table and keep a frozen copy per tag.
+* ``commit_tables``: store several tables as one tagged version, switched at once.
 * ``append_snapshot``: append one load-stamped snapshot; re-running a load time
   replaces that snapshot only.
 * ``merge_history`` / ``upsert_by_key``: MERGE-style updates of key-bucketed
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +69,50 @@ def publish_version(df: DataFrame, current_path: str, versions_path: str, tag: s
     overwrite_periods(df, current_path)
 
 
+def commit_tables(spark: SparkSession, root: str, tag: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Store ``tables`` under ``root`` as the version ``tag``, all at once; returns them as stored.
+
+    Every run writes to a folder of its own. Only when all tables are complete does a manifest
+    name that folder, in one rename. So readers see the old version whole until they see the new one
+    whole, also after a run that died. Folders of earlier runs stay until an
+    administrator removes them.
+    """
+    folder = f"{root.rstrip('/')}/data/{uuid.uuid4().hex}"
+    for name, df in tables.items():
+        df.write.parquet(f"{folder}/{name}")
+    manifests = f"{root.rstrip('/')}/versions/{tag}"
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    fs = path(manifests).getFileSystem(conf)
+    number = max(_manifests(spark, root, tag), default=0) + 1
+    out = fs.create(path(f"{folder}/manifest"), False)
+    out.write("\n".join([folder, *tables]).encode())
+    out.close()
+    fs.mkdirs(path(manifests))
+    if not fs.rename(path(f"{folder}/manifest"), path(f"{manifests}/{number:08d}")):
+        raise OSError(f"another run has stored version {tag} at the same time")
+    return read_version(spark, root, tag)
+
+
+def _manifests(spark: SparkSession, root: str, tag: str) -> dict[int, str]:
+    """Manifest paths of a version by their number."""
+    folder = f"{root.rstrip('/')}/versions/{tag}"
+    if not _exists(spark, folder):
+        return {}
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(jpath)
+    return {int(f.getPath().getName()): f.getPath().toString() for f in files}
+
+
+def read_version(spark: SparkSession, root: str, tag: str) -> dict[str, DataFrame]:
+    """The tables that ``commit_tables`` last stored as version ``tag``."""
+    manifests = _manifests(spark, root, tag)
+    if not manifests:
+        raise FileNotFoundError(f"no version {tag} in {root}")
+    folder, *names = spark.read.text(manifests[max(manifests)], wholetext=True).first().value.split("\n")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in names}
+
+
 def load_stamp(ts: _dt.datetime) -> str:
     return ts.strftime("%Y%m%dT%H%M%S.%f")
 
@@ -123,7 +169,6 @@ def upsert_by_key(spark: SparkSession, path: str, updates: DataFrame, key: str,
         merged = choose(old.unionByName(upd, allowMissingColumns=True))
     else:
         merged = choose(upd)
-    import uuid
     staging = f"{path.rstrip('/')}_staging/{uuid.uuid4().hex}"
     merged.write.mode("overwrite").parquet(staging)
     staged = spark.read.parquet(staging)
