@@ -57,6 +57,13 @@ def period_delta(ledger: DataFrame, grain: Sequence[str] = (), calendar: DataFra
 
     Missing sides are 0; balances are exact decimal sums rounded half up to cents.
     """
+    keys = ["period", "period_date", "prior_date", *CUSTOMER_KEY, *grain]
+    return _with_changes(period_sums(ledger, grain, calendar, months_per_period), keys)
+
+
+def period_sums(ledger: DataFrame, grain: Sequence[str] = (), calendar: DataFrame | None = None,
+                months_per_period: int = 1) -> DataFrame:
+    """The exact sums behind ``period_delta``: p_usd, c_usd, p_loc and c_loc, null where a side has no rows."""
     grain = list(grain)
     cal = calendar if calendar is not None else month_calendar(ledger, months_per_period)
     rows = ledger.where(not_overage()).select(
@@ -70,20 +77,44 @@ def period_delta(ledger: DataFrame, grain: Sequence[str] = (), calendar: DataFra
     j = rows.join(F.broadcast(cal), F.col("_r.pd") == F.col("period_date"))
     j = j.where(F.col("_r.cur") | (F.col("snapshot_date") == F.col("prior_date")))
     cur = F.col("_r.cur")
-    agg = j.groupBy("period", "period_date", "prior_date", *CUSTOMER_KEY, *grain).agg(
+    return j.groupBy("period", "period_date", "prior_date", *CUSTOMER_KEY, *grain).agg(
         F.sum(F.when(~cur, F.col("_usd"))).alias("p_usd"), F.sum(F.when(cur, F.col("_usd"))).alias("c_usd"),
         F.sum(F.when(~cur, F.col("_loc"))).alias("p_loc"), F.sum(F.when(cur, F.col("_loc"))).alias("c_loc"))
 
+
+def _with_changes(sums: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sums rounded to cents, and their changes."""
     def r2(c):
         return F.round(F.coalesce(F.col(c), F.lit(0).cast(WIDE)), 2).cast(MONEY2)
 
-    out = agg.select("period", "period_date", "prior_date", *CUSTOMER_KEY, *grain,
-                     r2("p_usd").alias("prior_usd"), r2("c_usd").alias("current_usd"),
-                     r2("p_loc").alias("prior_local"), r2("c_loc").alias("current_local"))
+    out = sums.select(*keys,
+                      r2("p_usd").alias("prior_usd"), r2("c_usd").alias("current_usd"),
+                      r2("p_loc").alias("prior_local"), r2("c_loc").alias("current_local"))
     return out.withColumn("change_usd", (F.col("current_usd") - F.col("prior_usd")).cast(MONEY2)) \
         .withColumn("change_local", (F.col("current_local") - F.col("prior_local")).cast(MONEY2))
 
 
+#: Columns that a level groups by besides the period.
+LEVELS = {
+    "customer": CUSTOMER_KEY, "customer_solution": (*CUSTOMER_KEY, "product_solution"), "customer_group": (*CUSTOMER_KEY, "product_group"),
+    "solution": ("product_solution",), "group": ("product_group",), "company": ()}
+
+
+def arr_by_level(ledger: DataFrame) -> DataFrame:
+    """Balances and changes of every period at all ``LEVELS``, from one pass over the ledger.
+
+    The ledger is summed to its finest level once; the others are grouping sets of those few
+    rows. Sums stay exact until each level is rounded to cents.
+    """
+    columns = [*CUSTOMER_KEY, "product_solution", "product_group"]
+    finest = period_sums(ledger, columns[2:])
+    absent = {sum(1 << k for k, c in enumerate(reversed(columns)) if c not in by): name for name, by in LEVELS.items()}
+    names = F.create_map(*[F.lit(x) for pair in absent.items() for x in pair])
+    sums = finest.groupingSets([["period_date", *by] for by in LEVELS.values()], "period_date", *columns).agg(
+        names[F.grouping_id().cast("int")].alias("level"), *[F.sum(c).alias(c) for c in ("p_usd", "c_usd", "p_loc", "c_loc")])
+    return _with_changes(sums, ["level", "period_date", *columns]).drop("prior_local", "current_local", "change_local")
+
+
 # ---------------------------------------------------------------- B2 / B14: labels
 
 def classify_label(prior: Column, current: Column, change: Column, tol: float = 1.0) -> Column:
@@ -384,6 +415,10 @@ def run_period_delta(spark: SparkSession, base: str) -> DataFrame:
         "prior_local", "current_local", "change_local")
 
 
+def run_arr_by_level(spark: SparkSession, base: str) -> DataFrame:
+    return arr_by_level(Tables(spark, base).arr_ledger)
+
+
 def run_classify_movements(spark: SparkSession, base: str) -> DataFrame:
     return _movements(spark, base).select("period_date", "customer_id", "currency", "prior_usd", "current_usd",
                                           "change_usd", "label")
@@ -470,6 +505,21 @@ SELECT period_date, prior_date, customer_id, currency, prior_usd, current_usd, c
 FROM s
 """
 
+ARR_BY_LEVEL_SQL = f"""
+WITH cal AS ({_CALENDAR_SQL}),
+l AS (SELECT cal.period_date, customer_id, currency, product_solution, product_group,
+        CASE WHEN snapshot_date = prior_date THEN CAST(arr_usd AS DECIMAL(28,6)) ELSE 0 END AS p,
+        CASE WHEN snapshot_date = period_date THEN CAST(arr_usd AS DECIMAL(28,6)) ELSE 0 END AS c
+      FROM arr_ledger JOIN cal ON snapshot_date IN (period_date, prior_date) WHERE overage_flag IS DISTINCT FROM 'Y'),
+s AS (SELECT 'customer' AS level, period_date, customer_id, currency, NULL AS product_solution, NULL AS product_group, sum(p) AS p, sum(c) AS c FROM l GROUP BY ALL
+  UNION ALL SELECT 'customer_solution', period_date, customer_id, currency, product_solution, NULL, sum(p), sum(c) FROM l GROUP BY ALL
+  UNION ALL SELECT 'customer_group', period_date, customer_id, currency, NULL, product_group, sum(p), sum(c) FROM l GROUP BY ALL
+  UNION ALL SELECT 'solution', period_date, NULL, NULL, product_solution, NULL, sum(p), sum(c) FROM l GROUP BY ALL
+  UNION ALL SELECT 'group', period_date, NULL, NULL, NULL, product_group, sum(p), sum(c) FROM l GROUP BY ALL
+  UNION ALL SELECT 'company', period_date, NULL, NULL, NULL, NULL, sum(p), sum(c) FROM l GROUP BY ALL)
+SELECT * EXCLUDE (p, c), round(p, 2) AS prior_usd, round(c, 2) AS current_usd, round(c, 2) - round(p, 2) AS change_usd FROM s
+"""
+
 _LABEL_SQL = """
 CASE WHEN prior_usd = 0 AND current_usd > 0 THEN 'New'
      WHEN abs(change_usd) <= 1 THEN CASE WHEN change_usd = 0 THEN 'Flat' ELSE 'Rounding' END

@@ -111,6 +111,34 @@ def stitch_sources(legacy: DataFrame, ledger: DataFrame, accounts: DataFrame,
     return leg.unionByName(bil)
 
 
+def stitch_with_carve_ins(legacy: DataFrame, ledger: DataFrame, accounts: DataFrame, default_cutover: _dt.date,
+                          family: str, family_month: _dt.date, entity: str) -> DataFrame:
+    """One ARR history per month end, customer and product family, each from a single source.
+
+    From a customer's cut-over on that is ``billing``. Before it, ``family`` at ``family_month`` comes
+    from billing too (source ``family``), all else from ``legacy``; where legacy has nothing,
+    billing rows of the acquired ``entity`` count (``acquired``). Both tables are summed together
+    in one grouping, and the source is chosen from the sums.
+    """
+    amounts = ("legacy", "billing", "acquired")
+    keys = ["snapshot_date", "customer_id", "product_family"]
+    usd = F.col("arr_usd").cast(WIDE)
+    none = F.lit(None).cast(WIDE)
+    old = load_legacy(legacy).select(*keys, usd.alias("legacy"), none.alias("billing"), none.alias("acquired"))
+    new = ledger.where(F.col("record_source") == "billing").select(
+        "snapshot_date", "customer_id", normalize_family(F.col("product_family")).alias("product_family"), none.alias("legacy"),
+        usd.alias("billing"), F.when(F.col("entity") == entity, usd).alias("acquired"))
+    sums = old.unionByName(new).groupBy(*keys).agg(*[F.sum(c).alias(c) for c in amounts])
+    cut = choose_account_version(accounts).select(F.col("account_id").alias("customer_id"), "cutover_date")
+    carved = F.col("product_family").eqNullSafe(F.lit(family)) & (F.col("snapshot_date") == F.lit(family_month))
+    source = (F.when(F.col("snapshot_date") >= F.coalesce("cutover_date", F.lit(default_cutover)), "billing").when(carved, "family")
+              .when(F.col("legacy").isNotNull(), "legacy").otherwise("acquired"))
+    amount = F.when(F.col("source").isin("billing", "family"), F.col("billing")).when(F.col("source") == "legacy", F.col("legacy")) \
+        .otherwise(F.col("acquired"))
+    return sums.join(cut, "customer_id", "left").withColumn("source", source).select(
+        *keys, "source", amount.cast("double").alias("arr_usd")).where(F.col("arr_usd").isNotNull())
+
+
 # ---------------------------------------------------------------- de-duplication
 
 def drop_shadowed(ledger: DataFrame, secondary_entity: str) -> DataFrame:
@@ -455,6 +483,16 @@ def run_stitch_sources(spark: SparkSession, base: str) -> DataFrame:
     return stitch_sources(t.legacy_arr, t.arr_ledger, t.accounts, DEFAULT_CUTOVER)
 
 
+#: Cut-over of customers without one of their own where slices are carved in, and the slices that billing provides
+#: before it: a family's month, and an acquired entity.
+CARVE_INS = (_dt.date(2022, 1, 1), "Atlas", _dt.date(2021, 12, 31), "Northwind Holdings")
+
+
+def run_stitch_carve_ins(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return stitch_with_carve_ins(t.legacy_arr, t.arr_ledger, t.accounts, *CARVE_INS)
+
+
 def run_drop_shadowed(spark: SparkSession, base: str) -> DataFrame:
     return drop_shadowed(Tables(spark, base).arr_ledger, DEFAULT_SECONDARY_ENTITY).select(
         "snapshot_date", "customer_id", "sku", "currency", "entity", "arr_usd")
@@ -584,6 +622,24 @@ FROM arr_ledger b LEFT JOIN a ON a.account_id = b.customer_id
 WHERE b.record_source = 'billing' AND b.snapshot_date >= coalesce(a.cutover_date, DATE '2023-01-01')
 """
 
+STITCH_CARVE_INS_SQL = f"""
+WITH leg AS ({LOAD_LEGACY_ARR_SQL}),
+v AS ({_ACCOUNT_VERSION_SQL}),
+bil AS (SELECT snapshot_date, customer_id, entity, arr_usd, regexp_replace(trim(product_family), '\\s+suite$', '', 'i') AS f
+        FROM arr_ledger WHERE record_source = 'billing'),
+r AS (SELECT snapshot_date, customer_id, product_family, 'legacy' AS kind, arr_usd FROM leg UNION ALL
+      SELECT snapshot_date, customer_id, upper(left(nullif(trim(f), ''), 1)) || lower(substr(nullif(trim(f), ''), 2)),
+             CASE WHEN entity = 'Northwind Holdings' THEN 'acquired' ELSE 'other' END, arr_usd FROM bil),
+k AS (SELECT r.*, r.snapshot_date >= coalesce(v.cutover_date, DATE '2022-01-01') AS after,
+             r.snapshot_date = DATE '2021-12-31' AND r.product_family IS NOT DISTINCT FROM 'Atlas' AS carved,
+             bool_or(kind = 'legacy') OVER (PARTITION BY r.snapshot_date, r.customer_id, r.product_family) AS has_legacy
+      FROM r LEFT JOIN v ON v.account_id = r.customer_id)
+SELECT snapshot_date, customer_id, product_family,
+  CASE WHEN after THEN 'billing' WHEN carved THEN 'family' WHEN has_legacy THEN 'legacy' ELSE 'acquired' END AS source, sum(arr_usd) AS arr_usd
+FROM k WHERE CASE WHEN after OR carved THEN kind <> 'legacy' WHEN has_legacy THEN kind = 'legacy' ELSE kind = 'acquired' END
+GROUP BY ALL
+"""
+
 DROP_SHADOWED_SQL = """
 SELECT snapshot_date, customer_id, sku, currency, entity, arr_usd FROM arr_ledger l
 WHERE NOT (entity = 'Westmark Data' AND EXISTS (

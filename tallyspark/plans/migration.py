@@ -160,6 +160,37 @@ def migrations(pbridge: DataFrame, pathways: DataFrame) -> DataFrame:
     return m.withColumn("migration_pathway", F.concat_ws(" -> ", "source_pathway", "target_pathway"))
 
 
+def migration_claims(pbridge: DataFrame, pathways: DataFrame) -> DataFrame:
+    """What each pathway of a customer may count as migration out of the customer's net movement.
+
+    A pathway claims its loss if a permitted successor holds ARR now, and its gain if a permitted
+    predecessor held some before. Claims against the net movement's sign get nothing. Those with its sign get all they claim,
+    or, if together they exceed the movement, their shares of it in whole cents; left-over cents go to the largest claims.
+    """
+    moves = pathways.select(_norm("source").alias("source"), _norm("target").alias("target"))
+    rows = pbridge.groupBy(*SCOPE, _norm("pathway").alias("pathway")).agg(
+        *[F.sum(c).cast(MONEY2).alias(c) for c in ("prior_usd", "current_usd", "change_usd")])
+    for own, other in (("source", "target"), ("target", "source")):
+        partners = moves.groupBy(F.col(own).alias("pathway")).agg(F.collect_set(other).alias(f"_{other}s"))
+        rows = rows.join(broadcast_if_small(partners), "pathway", "left")
+    customer = Window.partitionBy(*SCOPE)  # at most one row per pathway name
+    holds = lambda side: F.collect_set(F.when(F.col(side) > 0, F.col("pathway"))).over(customer)
+    rows = rows.select("*", holds("prior_usd").alias("_held"), holds("current_usd").alias("_holds"),
+                       F.sum("change_usd").over(customer).cast(MONEY2).alias("movement_usd"))
+    claims = rows.where(((F.col("change_usd") < 0) & F.arrays_overlap("_targets", "_holds"))
+                        | ((F.col("change_usd") > 0) & F.arrays_overlap("_sources", "_held")))
+    cents = lambda c: (F.abs(c) * 100).cast("decimal(18,0)")
+    claims = claims.withColumn("_fits", F.signum("change_usd") == F.signum("movement_usd")) \
+        .withColumn("_claim", F.when(F.col("_fits"), cents(F.col("change_usd"))).otherwise(0).cast("decimal(18,0)")) \
+        .withColumn("_net", cents(F.col("movement_usd"))).withColumn("_all", F.sum("_claim").over(customer))
+    claims = claims.withColumn("_share", F.expr("CASE WHEN _all <= _net THEN _claim ELSE (_claim * _net) div _all END"))
+    left = F.least("_net", "_all") - F.sum("_share").over(customer)
+    largest = Window.partitionBy(*SCOPE).orderBy(F.desc("_claim"), "pathway")
+    share = F.col("_share") + F.when(F.col("_fits") & (F.row_number().over(largest) <= left), 1).otherwise(0)
+    return claims.select(*SCOPE, "pathway", F.col("change_usd").alias("claim_usd"), "movement_usd",
+                         (share * F.signum("change_usd").cast("int") / 100).cast(MONEY2).alias("migrated_usd"))
+
+
 # ---------------------------------------------------------------- carving
 
 def _allocate(df: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
@@ -408,6 +439,11 @@ def run_migration_candidates(spark: SparkSession, base: str) -> DataFrame:
     return dominant_migrations(migration_candidates(pathway_bridge(t.arr_ledger, t.sku_catalog), t.pathways))
 
 
+def run_migration_claims(spark: SparkSession, base: str) -> DataFrame:
+    t = Tables(spark, base)
+    return migration_claims(pathway_bridge(t.arr_ledger, t.sku_catalog), t.pathways)
+
+
 def run_first_positive_migrations(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     return migrations(pathway_bridge(t.arr_ledger, t.sku_catalog), t.pathways)
@@ -478,3 +514,24 @@ SELECT period_date, prior_date, customer_id, currency, product_solution, product
        prior_usd, current_usd, current_usd - prior_usd AS change_usd
 FROM s
 """
+
+MIGRATION_CLAIMS_SQL = f"""
+WITH p AS (SELECT period_date, customer_id, currency, lower(trim(pathway)) AS pathway, sum(prior_usd) AS prior, sum(current_usd) AS cur,
+             sum(change_usd) AS chg FROM ({PATHWAY_BRIDGE_SQL}) GROUP BY ALL),
+m AS (SELECT DISTINCT lower(trim(source)) AS source, lower(trim(target)) AS target FROM pathways),
+net AS (SELECT period_date, customer_id, currency, sum(chg) AS movement FROM p GROUP BY ALL),
+c AS (SELECT p.*, net.movement, CASE WHEN sign(chg) = sign(movement) THEN CAST(abs(chg) * 100 AS HUGEINT) ELSE 0 END AS claim,
+        CAST(abs(movement) * 100 AS HUGEINT) AS m
+      FROM p JOIN net ON net.period_date = p.period_date AND net.customer_id = p.customer_id AND net.currency IS NOT DISTINCT FROM p.currency
+      WHERE EXISTS (SELECT 1 FROM m JOIN p o ON o.period_date = p.period_date AND o.customer_id = p.customer_id
+                      AND o.currency IS NOT DISTINCT FROM p.currency
+                    WHERE (p.chg < 0 AND m.source = p.pathway AND o.pathway = m.target AND o.cur > 0)
+                       OR (p.chg > 0 AND m.target = p.pathway AND o.pathway = m.source AND o.prior > 0))),
+s AS (SELECT *, sum(claim) OVER w AS total, row_number() OVER (PARTITION BY period_date, customer_id, currency ORDER BY claim DESC, pathway) AS rank
+      FROM c WINDOW w AS (PARTITION BY period_date, customer_id, currency)),
+t AS (SELECT *, CASE WHEN total <= m THEN claim ELSE claim * m // total END AS cut FROM s)
+SELECT period_date, customer_id, currency, pathway, chg AS claim_usd, movement AS movement_usd,
+  CAST(sign(chg) * (cut + CASE WHEN claim > 0 AND rank <= least(m, total) - sum(cut) OVER (PARTITION BY period_date, customer_id, currency)
+    THEN 1 ELSE 0 END) / 100.0 AS DECIMAL(18,2)) AS migrated_usd
+FROM t
+"""

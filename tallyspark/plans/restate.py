@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import WIDE
-from tallyspark.operators.core import join_group_totals, not_overage, null_safe_join
+from tallyspark.operators.core import not_overage, null_safe_join
 from tallyspark.plans.reversals import MATCH_DAYS
 from tallyspark.sources.tables import Tables
 
@@ -33,6 +33,8 @@ MARKER_ORIGINS = {
     "Up Sell Reversal": "Up Sell",
     "Cross-sell Reversal": "Cross-sell",
 }
+#: Markers that change the ledger's totals. A Winback follows months without any rows; ``fill_winback_gaps`` fills those.
+LEDGER_MARKERS = "marker_label <> 'Winback'"
 #: At product grain a product's loss is a Downsell when the customer keeps other
 #: products, so a win-back answers either.
 PRODUCT_MARKER_ORIGINS = {
@@ -80,29 +82,31 @@ def reversal_markers(bridge: DataFrame, keys=("customer_id", "currency"), days:
 def restate(ledger: DataFrame, markers: DataFrame, keys: Sequence[str] = ("customer_id", "currency")) -> DataFrame:
     """Ledger rows with marker deltas added to their month's total, spread by row share.
 
-    Returns every ledger row with ``arr_usd_restated`` (3 places) and
-    ``restatement_note``; overlapping markers add up. ``keys`` are the markers'
-    keys; adding a product column confines each delta to that product.
+    Returns every ledger row with ``arr_usd_new`` and ``arr_local_new`` (3 places) and an
+    ``audit_note``, which is null where no marker covers the month or its total is 0; overlapping markers add up.
+    ``keys`` are the markers' keys; adding a product column confines each delta to that product.
     """
     keys = list(keys)
     months = markers.select(*keys,
                             F.explode(month_sequence("interval_start", "interval_end")).alias("snapshot_date"),
-                            "delta_usd", "marker_label", "origin_date")
+                            "delta_usd", "delta_local", "marker_label", "origin_date")
     deltas = months.groupBy(*keys, "snapshot_date").agg(
-        F.sum("delta_usd").alias("_delta"),
+        F.sum("delta_usd").alias("_delta_usd"), F.sum("delta_local").alias("_delta_local"),
         F.concat_ws("; ", F.sort_array(F.collect_set(
             F.concat(F.col("marker_label"), F.lit(" from "), F.col("origin_date").cast("string"))))).alias("_why"))
-    rows = ledger.withColumn("_usd", F.col("arr_usd").cast(WIDE))
-    eligible = not_overage()
-    rows = join_group_totals(rows.withColumn("_base", F.when(eligible, F.col("_usd"))),
-                             [*keys, "snapshot_date"], [F.sum("_base").alias("_month_total")])
-    rows = null_safe_join(rows, deltas, [*keys, "snapshot_date"], "left")
-    share = F.when(eligible & (F.col("_month_total") != 0), F.col("_usd") / F.col("_month_total"))
-    add = F.coalesce(F.col("_delta") * share, F.lit(0))
-    return rows.withColumn("arr_usd_restated", F.round(F.col("_usd") + add, 3).cast("decimal(18,3)")) \
-        .withColumn("restatement_note", F.when(share.isNotNull() & F.col("_delta").isNotNull(),
-                                               F.concat(F.lit("restated: "), F.col("_why")))) \
-        .drop("_usd", "_base", "_month_total", "_delta", "_why")
+    # only covered months are summed, and a row per month is joined back
+    covered = null_safe_join(ledger.select(*keys, "snapshot_date", "arr_usd", "arr_local"), deltas.select(*keys, "snapshot_date"),
+                             [*keys, "snapshot_date"], "left_semi")
+    totals = covered.groupBy(*keys, "snapshot_date").agg(*[F.sum(F.col(f"arr_{c}").cast(WIDE)).alias(f"_total_{c}") for c in ("usd", "local")])
+    changes = null_safe_join(deltas, totals.where("_total_usd <> 0"), [*keys, "snapshot_date"])
+    rows = null_safe_join(ledger, changes, [*keys, "snapshot_date"], "left")
+
+    def moved(c: str) -> F.Column:
+        own, total = F.col(f"arr_{c}").cast("double"), F.col(f"_total_{c}").cast("double")
+        new = F.round(own / total * (total + F.col(f"_delta_{c}").cast("double")), 3)
+        return F.when(F.coalesce(F.col(f"_total_{c}") != 0, F.lit(False)), new).otherwise(F.col(f"arr_{c}")).alias(f"arr_{c}_new")
+
+    return rows.select(*ledger.columns, moved("usd"), moved("local"), F.concat(F.lit("restated: "), F.col("_why")).alias("audit_note"))
 
 
 # ---------------------------------------------------------------- R2 / R5: per product
@@ -157,28 +161,18 @@ def fill_winback_gaps(ledger: DataFrame, days: int = MATCH_DAYS) -> DataFrame:
                         & (F.datediff("_next", F.add_months("snapshot_date", 1)) < days))
     gap_months = gaps.select(*keys, F.col("snapshot_date").alias("filled_from"),
                              F.explode(month_sequence(first_gap, F.add_months("_next", -1))).alias("gap_month"))
-    src = base.select(*keys, F.col("snapshot_date").alias("filled_from"), "sku", "arr_usd")
-    out = null_safe_join(gap_months, src, [*keys, "filled_from"], "inner")
-    return out.select(F.col("gap_month").alias("snapshot_date"), "customer_id", "currency", "sku", "arr_usd",
-                      "filled_from")
+    src = base.withColumnRenamed("snapshot_date", "filled_from")
+    return null_safe_join(gap_months, src, [*keys, "filled_from"], "inner").withColumnRenamed("gap_month", "snapshot_date")
 
 
 # ---------------------------------------------------------------- pipeline
 
 def restated_ledger(ledger: DataFrame, customer_bridge: DataFrame) -> DataFrame:
     """The ledger after restatement and gap filling, in ledger columns, for rebuilding bridges."""
-    markers = reversal_markers(customer_bridge)
-    r = restate(ledger, markers).withColumn("arr_usd", F.col("arr_usd_restated").cast("double"))
-    fx = F.when(F.col("fx_rate") != 0, F.col("arr_usd") / F.col("fx_rate")).otherwise(F.col("arr_local"))
-    r = r.withColumn("arr_local", F.when(F.col("restatement_note").isNotNull(), fx).otherwise(F.col("arr_local")))
-    cols = ledger.columns
-    gaps = fill_winback_gaps(ledger).join(
-        ledger.select("customer_id", "currency", "sku", F.col("snapshot_date").alias("filled_from"),
-                      *[c for c in cols if c not in ("customer_id", "currency", "sku", "snapshot_date", "arr_usd")])
-        .dropDuplicates(["customer_id", "currency", "sku", "filled_from"]),
-        ["customer_id", "currency", "sku", "filled_from"], "left") \
-        .withColumn("record_source", F.lit("restated"))
-    return r.select(*cols).unionByName(gaps.select(*cols))
+    r = restate(ledger, reversal_markers(customer_bridge).where(LEDGER_MARKERS))
+    new = {"arr_usd": F.col("arr_usd_new"), "arr_local": F.col("arr_local_new")}
+    gaps = fill_winback_gaps(ledger).withColumn("record_source", F.lit("restated"))
+    return r.withColumns(new).select(*ledger.columns).unionByName(gaps.select(*ledger.columns))
 
 
 # ---------------------------------------------------------------- jobs
@@ -193,13 +187,10 @@ def run_reversal_markers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_restate_ledger(spark: SparkSession, base: str) -> DataFrame:
-    """Restatement driven by the ledger alone: markers from a customer bridge built without billing lines."""
-    from tallyspark.plans.bridges import _checkpoint, customer_bridge, group_bridge
-    ledger = Tables(spark, base).arr_ledger
-    bridge = customer_bridge(ledger, _checkpoint(group_bridge(ledger)))
-    markers = _checkpoint(reversal_markers(bridge))
-    return restate(ledger, markers).select("snapshot_date", "customer_id", "currency", "sku", "arr_usd",
-                                           "arr_usd_restated", "restatement_note")
+    from tallyspark.plans.bridges import _checkpoint
+    markers = _checkpoint(reversal_markers(_customer_bridge(spark, base)).where(LEDGER_MARKERS))
+    return restate(Tables(spark, base).arr_ledger, markers).select(
+        "snapshot_date", "customer_id", "sku", "currency", "arr_usd", "arr_usd_new", "arr_local_new", "audit_note")
 
 
 def run_product_markers(spark: SparkSession, base: str) -> DataFrame:
@@ -212,12 +203,12 @@ def run_restate_by_product(spark: SparkSession, base: str) -> DataFrame:
     ledger = Tables(spark, base).arr_ledger
     markers = _checkpoint(product_markers(group_bridge(ledger)))
     return restate_by_product(ledger, markers).select(
-        "snapshot_date", "customer_id", "currency", "product_group", "sku", "arr_usd", "arr_usd_restated",
-        "restatement_note")
+        "snapshot_date", "customer_id", "currency", "product_group", "sku", "arr_usd", "arr_usd_new", "audit_note")
 
 
 def run_fill_winback_gaps(spark: SparkSession, base: str) -> DataFrame:
-    return fill_winback_gaps(Tables(spark, base).arr_ledger)
+    return fill_winback_gaps(Tables(spark, base).arr_ledger).select(
+        "snapshot_date", "customer_id", "currency", "sku", "arr_usd", "filled_from")
 
 
 def run_ending_arr_restatement(spark: SparkSession, base: str) -> DataFrame:

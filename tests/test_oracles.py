@@ -2,7 +2,7 @@
 
 import pytest
 
-from tallyspark.plans import billing, bridge, crm, ledger, mix, reconcile, retention, sales_review
+from tallyspark.plans import billing, bridge, crm, ledger, migration, mix, reconcile, retention, sales_review
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
 
@@ -74,6 +74,9 @@ CASES.update({
 })
 
 CASES.update({
+    "arr_by_level": (bridge.run_arr_by_level, bridge.ARR_BY_LEVEL_SQL),
+    "migration_claims": (migration.run_migration_claims, migration.MIGRATION_CLAIMS_SQL),
+    "stitch_carve_ins": (ledger.run_stitch_carve_ins, ledger.STITCH_CARVE_INS_SQL),
     "label_family_tie_out": (bridge.run_label_family_tie_out, bridge.LABEL_FAMILY_TIE_OUT_SQL),
     "revenue_retention": (retention.run_revenue_retention, retention.REVENUE_RETENTION_SQL),
     "churn_outcomes": (retention.run_churn_outcomes, retention.CHURN_OUTCOMES_SQL),

@@ -183,11 +183,35 @@ def test_product_markers_pair_winback_with_churn(spark):
     assert [g[:2] for g in got] == [("A", "Downsell")]
     assert got[0][2:] == (D(2021, 3, 31), D(2021, 5, 31), 100.0, D(2021, 3, 31), D(2021, 4, 30))
     restated = restate.restate_by_product(led, spark.createDataFrame(markers)).where(
-        F.col("restatement_note").isNotNull()).collect()
+        F.col("audit_note").isNotNull()).collect()
     # only group A rows inside the interval may change; there are none, so nothing is restated
     assert restated == []
 
 
+def test_reversed_gains_leave_the_ledger(spark):
+    from tallyspark.plans import bridges
+    # made-up ledger: an up sell in February is reversed in April; two rows share each month, one of them overage
+    months = [(D(2021, 1, 31), 100.0), (D(2021, 2, 28), 200.0), (D(2021, 3, 31), 200.0), (D(2021, 4, 30), 100.0)]
+    led = ledger_rows(spark, [(d, 1, "A1", "A", usd) for d, usd in months] + [(D(2021, 3, 31), 2, "A1", "A", 7.0)])
+    led = led.withColumn("arr_local", F.col("arr_usd") / 2)
+    markers = restate.reversal_markers(bridges.customer_bridge(led, bridges.group_bridge(led)))
+    got = {(r.customer_id, r.snapshot_date): (r.arr_usd_new, r.arr_local_new, r.audit_note) for r in restate.restate(led, markers).collect()}
+    note = "restated: Up Sell Reversal from 2021-02-28"
+    assert got == {(1, D(2021, 1, 31)): (100.0, 50.0, None), (1, D(2021, 2, 28)): (100.0, 50.0, note), (1, D(2021, 3, 31)): (100.0, 50.0, note),
+                   (1, D(2021, 4, 30)): (100.0, 50.0, None), (2, D(2021, 3, 31)): (7.0, 3.5, None)}
+
+
+def test_each_row_is_restated_by_its_share(spark):
+    led = ledger_rows(spark, [(D(2021, 2, 28), 1, "A1", "A", 150.0), (D(2021, 2, 28), 1, "B1", "B", 50.0), (D(2021, 2, 28), 1, "B1", "B", 50.0),
+                              (D(2021, 3, 31), 1, "A1", "A", 30.0), (D(2021, 3, 31), 1, "B1", "B", -30.0)])
+    marker = (1, "USD", "Up Sell Reversal", D(2021, 2, 28), D(2021, 2, 28), D(2021, 3, 31), -100, -50)
+    markers = spark.createDataFrame([marker, marker], "customer_id long, currency string, marker_label string, origin_date date, "
+                                    "interval_start date, interval_end date, delta_usd int, delta_local int")
+    got = sorted((r.snapshot_date, r.sku, r.arr_usd_new, r.arr_local_new) for r in restate.restate(led, markers).collect())
+    assert got == [(D(2021, 2, 28), "A1", 30.0, 90.0), (D(2021, 2, 28), "B1", 10.0, 30.0), (D(2021, 2, 28), "B1", 10.0, 30.0),
+                   (D(2021, 3, 31), "A1", 30.0, 30.0), (D(2021, 3, 31), "B1", -30.0, -30.0)]  # a month without a total stays as it is
+
+
 def test_ratio_check_flags_only_bad_sums(spark):
     from tallyspark.plans import mix
     # made-up ratios: customer 1 sums to 1, customer 2 to 0.9, customer 3 has a negative share summing to 1
