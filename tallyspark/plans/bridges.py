@@ -83,54 +83,62 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _month_totals(delta: DataFrame, keys: Sequence[str], months_per_period: int) -> DataFrame | None:
+def _month_totals(delta: DataFrame, keys: Sequence[str], months_per_period: int, before: DataFrame | None) -> DataFrame | None:
     """Month totals for the win-back search from monthly deltas; quarterly bridges aggregate the ledger."""
-    return B.totals_from_deltas(delta, keys) if months_per_period == 1 else None
+    if months_per_period > 1:
+        return None
+    columns = [*keys, "period_date", "prior_date", "prior_usd", "current_usd"]
+    if before is not None:
+        delta = delta.select(*columns).unionByName(before.select(*columns))
+    return B.totals_from_deltas(delta, keys)
 
 
 # ---------------------------------------------------------------- grains
+# ``calendar`` names the periods to build, by default all of the ledger. ``before`` is the finished bridge of
+# earlier periods, for a ledger without their months.
 
-def group_bridge(ledger: DataFrame, grain: str = "product_group", months_per_period: int = 1,
-                 ramps: DataFrame | None = None, starts: DataFrame | None = None) -> DataFrame:
+def group_bridge(ledger: DataFrame, grain: str = "product_group", months_per_period: int = 1, ramps: DataFrame | None = None,
+                 starts: DataFrame | None = None, calendar: DataFrame | None = None, before: DataFrame | None = None) -> DataFrame:
     """The bridge per customer, currency and ``grain``, with ramps and lapsed renewals of each product if given."""
     keys = ["customer_id", "currency", grain]
-    d = _checkpoint(B.classify(B.period_delta(ledger, [grain], months_per_period=months_per_period)))
-    totals = _month_totals(d, keys, months_per_period)
-    return _answered(B.cross_and_downsell(d), ledger, keys, totals, ramps, starts)
+    d = _checkpoint(B.classify(B.period_delta(ledger, [grain], calendar, months_per_period)))
+    totals = _month_totals(d, keys, months_per_period, before)
+    return _answered(B.cross_and_downsell(d), ledger, keys, totals, ramps, starts, before)
 
 
 def solution_bridge(ledger: DataFrame, groups: DataFrame, grain: str = "product_solution", months_per_period: int = 1,
-                    ramps: DataFrame | None = None, starts: DataFrame | None = None) -> DataFrame:
+                    ramps: DataFrame | None = None, starts: DataFrame | None = None, calendar: DataFrame | None = None,
+                    before: DataFrame | None = None) -> DataFrame:
     keys = ["customer_id", "currency", grain]
-    d = _checkpoint(B.classify(B.period_delta(ledger, [grain], months_per_period=months_per_period)))
-    totals = _month_totals(d, keys, months_per_period)
-    return _answered(B.cross_and_downsell(inherit_movements(d, groups, keys)), ledger, keys, totals, ramps, starts)
+    d = _checkpoint(B.classify(B.period_delta(ledger, [grain], calendar, months_per_period)))
+    totals = _month_totals(d, keys, months_per_period, before)
+    return _answered(B.cross_and_downsell(inherit_movements(d, groups, keys)), ledger, keys, totals, ramps, starts, before)
 
 
 def _answered(d: DataFrame, ledger: DataFrame, keys: Sequence[str], totals: DataFrame | None, ramps: DataFrame | None,
-              starts: DataFrame | None) -> DataFrame:
+              starts: DataFrame | None, before: DataFrame | None) -> DataFrame:
     """The later stages, which both product grains share."""
     d = _checkpoint(B.product_swaps(B.price_uplift(d, inclusive=True)))
     d = B.apply_winbacks(d, ledger, keys, labels=("New", "Cross-sell"), totals=totals)
     if starts is not None:
         d = lapsed_in_bridge(d, starts)
     d = _checkpoint(merge_labels(d.select(*keys, *[c for c in BRIDGE_COLUMNS if c not in keys]), keys))
-    return answer_movements(d, keys, ramps)
+    return answer_movements(d, keys, ramps, before=before)
 
 
 def customer_bridge(ledger: DataFrame, groups: DataFrame, lines: DataFrame | None = None,
-                    accounts: DataFrame | None = None, ramps: DataFrame | None = None,
-                    months_per_period: int = 1) -> DataFrame:
+                    accounts: DataFrame | None = None, ramps: DataFrame | None = None, months_per_period: int = 1,
+                    calendar: DataFrame | None = None, before: DataFrame | None = None) -> DataFrame:
     keys = ["customer_id", "currency"]
-    d = _checkpoint(B.classify(B.period_delta(ledger, months_per_period=months_per_period)))
-    totals = _month_totals(d, keys, months_per_period)
+    d = _checkpoint(B.classify(B.period_delta(ledger, (), calendar, months_per_period)))
+    totals = _month_totals(d, keys, months_per_period, before)
     d = inherit_movements(d, groups, keys)
     d = _checkpoint(B.price_uplift(d))
     d = B.apply_winbacks(d, ledger, keys, totals=totals)
     if lines is not None:
         d = lapsed_in_bridge(d, B.latest_contract_start(lines))
     d = _checkpoint(merge_labels(d.select(*BRIDGE_COLUMNS), keys))
-    d = answer_movements(d, keys, ramps)
+    d = answer_movements(d, keys, ramps, before=before)
     if accounts is not None:
         cal = d.select("period_date", "prior_date").distinct()
         d = B.annotate_bridge(d, ledger, accounts, cal)
@@ -138,17 +146,19 @@ def customer_bridge(ledger: DataFrame, groups: DataFrame, lines: DataFrame | Non
 
 
 def all_bridges(ledger: DataFrame, lines: DataFrame | None = None, accounts: DataFrame | None = None,
-                ramps: DataFrame | None = None, months_per_period: int = 1, products: dict[str, dict] | None = None) -> dict:
+                ramps: DataFrame | None = None, months_per_period: int = 1, products: dict[str, dict] | None = None,
+                calendar: DataFrame | None = None, before: dict[str, DataFrame] | None = None) -> dict:
     """Group, solution and customer bridges; the group bridge is materialised first.
 
     ``products`` has the ``ramps`` and ``starts`` of each product grain, see ``product_terms``.
     """
-    products = products or {"product_group": {}, "product_solution": {}}
-    groups = _checkpoint(group_bridge(ledger, months_per_period=months_per_period, **products["product_group"]))
+    products, before = products or {"product_group": {}, "product_solution": {}}, before or {}
+    same = {"months_per_period": months_per_period, "calendar": calendar}
+    groups = _checkpoint(group_bridge(ledger, before=before.get("group"), **same, **products["product_group"]))
     return {
         "group": groups,
-        "solution": solution_bridge(ledger, groups, months_per_period=months_per_period, **products["product_solution"]),
-        "customer": customer_bridge(ledger, groups, lines, accounts, ramps, months_per_period),
+        "solution": solution_bridge(ledger, groups, before=before.get("solution"), **same, **products["product_solution"]),
+        "customer": customer_bridge(ledger, groups, lines, accounts, ramps, before=before.get("customer"), **same),
     }
 
 
@@ -212,9 +222,10 @@ def product_terms(t: Tables, grain: str) -> dict:
     return {"ramps": _ramps(t, grain), "starts": B.latest_contract_start(t.contract_lines, t.sku_catalog, grain)}
 
 
-def full_bridges(t: Tables) -> dict:
+def full_bridges(t: Tables, ledger: DataFrame | None = None, calendar: DataFrame | None = None,
+                 before: dict[str, DataFrame] | None = None) -> dict:
     """All three monthly bridges with everything that the billing tables tell about their movements."""
-    return all_bridges(t.arr_ledger, t.contract_lines, t.accounts, _ramps(t),
+    return all_bridges(t.arr_ledger if ledger is None else ledger, t.contract_lines, t.accounts, _ramps(t), calendar=calendar, before=before,
                        products={grain: product_terms(t, grain) for grain in ("product_group", "product_solution")})
 
 

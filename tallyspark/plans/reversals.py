@@ -90,8 +90,8 @@ def _latest(history: list, date: _dt.date, labels: Sequence[str], days: int):
     return None, None
 
 
-def _periods(dates, labels, cents, local, ramp, info, idx):
-    """(period_date, rows, ramp cents) per period of one key, oldest first."""
+def _periods(dates, labels, cents, local, ramp, info, settled, idx):
+    """(period_date, rows, ramp cents, whether settled) per period of one key, oldest first."""
     idx = sorted(idx, key=lambda k: dates[k])
     i, n = 0, len(idx)
     while i < n:
@@ -100,7 +100,7 @@ def _periods(dates, labels, cents, local, ramp, info, idx):
             j += 1
         sel = idx[i:j]
         ramps = [int(ramp[k]) for k in sel if ramp[k] is not None and ramp[k] == ramp[k]]
-        yield dates[idx[i]], [(labels[k], int(cents[k]), int(local[k]), info[k]) for k in sel], max(ramps, default=0)
+        yield dates[idx[i]], [(labels[k], int(cents[k]), int(local[k]), info[k]) for k in sel], max(ramps, default=0), settled[sel[0]]
         i = j
 
 
@@ -109,7 +109,15 @@ def _fold_key(periods, days: int, consume: bool) -> list:
     reversed_uplift = {}   # uplift period -> cents reversed so far
     drawn = {}             # (period, label) -> cents drawn down by later periods (consume=True)
     out = []
-    for pdate, rows, ramp in periods:
+    for pdate, rows, ramp, settled in periods:
+        if settled:  # only remembered: what it held, and how much of an uplift it reversed
+            totals = {}
+            for label, c, *_ in rows:
+                totals[label] = totals.get(label, 0) + c
+            u, _ = _latest(history, pdate, ("Price Uplift",), days)
+            reversed_uplift[u] = reversed_uplift.get(u, 0) + abs(totals.get("Price Uplift Reversal", 0))
+            history.append((pdate, totals))
+            continue
         parts = [_Part(label, c, loc, True, label, inf) for label, c, loc, inf in rows]
 
         # 1. win-backs of recent losses
@@ -170,7 +178,7 @@ def fold_schema(keys: Sequence[str], types: dict) -> T.StructType:
 
 
 def answer_movements(bridge: DataFrame, keys: Sequence[str], ramps: DataFrame | None = None,
-                     days: int = MATCH_DAYS, consume: bool = False) -> DataFrame:
+                     days: int = MATCH_DAYS, consume: bool = False, before: DataFrame | None = None) -> DataFrame:
     """Run win-backs of losses, uplift and expansion reversals and ramps over a bridge.
 
     ``bridge`` has one row per key, period and label with ``change_usd`` and
@@ -178,6 +186,9 @@ def answer_movements(bridge: DataFrame, keys: Sequence[str], ramps: DataFrame |
     ``ramps`` (optional) has ``ramp_usd`` per key and ``period_date``. Returns
     those columns with rows split and relabelled (a split row's balances are
     copied to each part) and ``source_label``, the label before this stage.
+
+    ``before`` are results for earlier periods of the same keys. They are looked back on, not changed or
+    returned. It needs the last ``days`` only, and doesn't go with ``consume``.
     """
     keys = list(keys)
     row_key = [*keys, "period_date", "label"]
@@ -193,7 +204,13 @@ def answer_movements(bridge: DataFrame, keys: Sequence[str], ramps: DataFrame |
                     (F.col("current_usd") * 100).cast("long").alias("current_cents"),
                     (F.col("change_usd") * 100).cast("long").alias("cents"),
                     (F.coalesce(F.col("change_local"), F.lit(0)) * 100).cast("long").alias("local_cents"),
-                    (F.col("_ramp") * 100).cast("long").alias("ramp_cents"))
+                    (F.col("_ramp") * 100).cast("long").alias("ramp_cents"), F.lit(False).alias("settled"))
+    if before is not None:
+        cents = lambda c: (F.coalesce(F.col(c), F.lit(0)) * 100).cast("long")
+        slim = slim.unionByName(before.select(
+            *keys, "period_date", "label", "prior_date", cents("prior_usd").alias("prior_cents"), cents("current_usd").alias("current_cents"),
+            cents("change_usd").alias("cents"), cents("change_local").alias("local_cents"), F.lit(None).cast("long").alias("ramp_cents"),
+            F.lit(True).alias("settled")))
     types = {f.name: f.dataType for f in slim.schema.fields}
     schema = fold_schema(keys, types)
 
@@ -209,7 +226,7 @@ def answer_movements(bridge: DataFrame, keys: Sequence[str], ramps: DataFrame |
         info = list(zip(cols["prior_date"], cols["prior_cents"], cols["current_cents"]))
         for key, idx in by_key.items():
             parts = _fold_key(_periods(cols["period_date"], cols["label"], cols["cents"], cols["local_cents"],
-                                       cols["ramp_cents"], info, idx), days, consume)
+                                       cols["ramp_cents"], info, cols["settled"], idx), days, consume)
             for k, v in zip(keys, key):
                 out[k].extend([v] * len(parts))
             out["period_date"].extend(d for d, _ in parts)
