@@ -46,7 +46,7 @@ def _active_full(lines: DataFrame, intervals: DataFrame) -> DataFrame:
     joined = active.join(iv, (active.line_id == iv.line_id) & (iv.iv_start <= m) & (m <= iv.iv_end)) \
         .drop(iv.line_id)
     keep = ["customer_id", "end_customer_id", "subscription_id", "sku", "line_type", "currency",
-            "term_months", "date_start", "date_end", "snapshot_date", "interval_value", "iv_start", "entity"]
+            "term_months", "date_start", "date_end", "date_termination", "snapshot_date", "interval_value", "iv_start", "entity"]
     return pick_by(joined, ["month_end", "line_id"],
                    [F.col("iv_start"), F.col("interval_value"), F.col("customer_id"),
                     F.col("subscription_id"), F.coalesce(F.col("sku"), F.lit(""))], keep)

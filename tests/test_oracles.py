@@ -2,7 +2,8 @@
 
 import pytest
 
-from tallyspark.plans import billing, bridge, crm, ledger, migration, mix, reconcile, retention, sales_review
+from tallyspark.plans import (billing, bridge, crm, groups, ledger, migration, mix, progress, reconcile, retention, runoff, sales_review,
+                              spikes)
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
 
@@ -81,6 +82,10 @@ CASES.update({
     "revenue_retention": (retention.run_revenue_retention, retention.REVENUE_RETENTION_SQL),
     "churn_outcomes": (retention.run_churn_outcomes, retention.CHURN_OUTCOMES_SQL),
     "opportunity_waterfall": (sales_review.run_opportunity_waterfall, sales_review.OPPORTUNITY_WATERFALL_SQL),
+    "contracted_arr": (runoff.run_contracted_arr, runoff.CONTRACTED_ARR_SQL),
+    "corporate_group_arr": (groups.run_corporate_group_arr, groups.CORPORATE_GROUP_ARR_SQL),
+    "migration_progress": (progress.run_migration_progress, progress.MIGRATION_PROGRESS_SQL),
+    "spike_months": (spikes.run_spike_months, spikes.SPIKE_MONTHS_SQL),
     "renewal_coverage": (sales_review.run_renewal_coverage, sales_review.RENEWAL_COVERAGE_SQL),
 })
 
