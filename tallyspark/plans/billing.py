@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyspark.operators.core import join_group_totals, pick_by
+from tallyspark.functions.money import WIDE
+from tallyspark.operators.core import broadcast_if_small, join_group_totals, null_safe_join, pick_by
 from tallyspark.sources.tables import Tables
 
 #: Line types that carry recurring revenue.
@@ -272,41 +273,48 @@ def allocation_attributes(lines: DataFrame) -> DataFrame:
     return out.withColumn("arr_usd_me", F.col("arr_usd_cc")).withColumn("arr_usd_actual", F.col("arr_usd_cc"))
 
 
+#: Families that share the platform's ARR by default, with their weights.
+PLATFORM_WEIGHTS = {"Atlas": 0.7, "Beacon": 0.3}
+
+
 def allocate_categories(lines: DataFrame, catalog: DataFrame, weights: DataFrame | None = None) -> DataFrame:
     """Allocate shared-category ARR onto the product families it serves.
 
     Lines of a direct category stay whole on their family. ``weights`` lists
     (category, target_family, weight) for shared categories split by fixed weights,
     in proportion to them. Other shared categories follow each family's share of the
-    customer's direct (base) ARR in the snapshot, and stay whole when the customer has no base.
-    Support stays apart. Only positive allocations are emitted; the total of each
+    customer's base in the snapshot, its direct ARR without support. Without a base they stay
+    whole, as ``Unallocated``. Only positive allocations are emitted; the total of each
     customer snapshot is conserved for positive inputs.
     """
     cat = catalog.select(F.col("sku").alias("_sku"), "category")
-    df = lines.join(F.broadcast(cat), F.col("sku") == F.col("_sku"), "left").drop("_sku")
+    df = lines.join(broadcast_if_small(cat), F.col("sku") == F.col("_sku"), "left").drop("_sku")
     df = df.withColumn("category", F.coalesce("category", F.lit("subscription")))
     key = ["snapshot_date", "customer_id", "currency"]
+    amount = F.sum(F.col("arr_usd_cc").cast(WIDE))
+    sums = df.groupBy(*key, "category", "product_family").agg(amount.cast("double").alias("arr_usd"))
     shared = F.col("category").isin("addon", "platform")
-    base = df.where(~shared & (F.col("category") != "support"))
-    base_f = base.groupBy(*key, "product_family").agg(F.sum("arr_usd_cc").alias("_base"))
-    base_t = base_f.groupBy(*key).agg(F.sum("_base").alias("_base_total"))
-    shares = base_f.join(base_t, key).withColumn(
-        "_share", F.col("_base") / F.greatest(F.col("_base_total"), F.lit(1.0)))
-    pool = df.where(shared).groupBy(*key, "category").agg(F.sum("arr_usd_cc").alias("_pool"))
-    by_share = pool if weights is None else pool.join(F.broadcast(weights.select("category")), "category", "left_anti")
-    spread = by_share.join(shares.select(*key, "product_family", "_share"), key, "left")
-    spread = spread.select(*key, F.coalesce("product_family", F.lit("Unallocated")).alias("product_family"),
-                           F.lit("allocated").alias("allocation"),
-                           (F.col("_pool") * F.coalesce("_share", F.lit(1.0))).alias("arr_usd"))
+    direct = sums.where(~shared)
+    pool = sums.where(shared).groupBy(*key, "category").agg(F.sum("arr_usd").alias("_pool"))
+    base = direct.where("category <> 'support'").select(*key, "product_family", "arr_usd")
+    by_share, parts = pool, []
     if weights is not None:
         total = weights.groupBy("category").agg(F.sum("weight").alias("_all"))
-        parts = weights.join(total, "category").withColumn("weight", F.col("weight") / F.col("_all"))
-        spread = spread.unionByName(pool.join(F.broadcast(parts), "category").select(
-            *key, F.col("target_family").alias("product_family"), F.lit("weighted").alias("allocation"),
-            (F.col("_pool") * F.col("weight")).alias("arr_usd")))
-    direct = df.where(~shared).groupBy(*key, "product_family").agg(F.sum("arr_usd_cc").alias("arr_usd")) \
-        .withColumn("allocation", F.lit("direct"))
-    out = direct.unionByName(spread)
+        split = weights.join(total, "category").withColumn("weight", F.col("weight") / F.col("_all"))
+        weighted = pool.join(broadcast_if_small(split), "category").select(
+            *key, F.col("target_family").alias("product_family"), (F.col("_pool") * F.col("weight")).alias("arr_usd"))
+        parts.append(weighted.withColumn("allocation", F.lit("weighted")))
+        by_share = pool.join(weights.select("category"), "category", "left_anti")
+    base = base.groupBy(*key, "product_family").agg(F.sum("arr_usd").alias("_base")).where("_base > 0")
+    shares = base.groupBy(*key).agg(F.sum("_base").alias("_total"), F.collect_list(F.struct("product_family", "_base")).alias("_families"))
+    nobody = F.array(F.struct(F.lit("Unallocated").alias("product_family"), F.lit(1.0).alias("_base")))
+    spread = null_safe_join(by_share, shares, key, "left").select(
+        *key, "_pool", F.coalesce("_total", F.lit(1.0)).alias("_total"), F.explode(F.coalesce("_families", nobody)).alias("_to"))
+    parts.append(spread.select(*key, F.col("_to.product_family").alias("product_family"), F.lit("allocated").alias("allocation"),
+                               (F.col("_pool") * F.col("_to._base") / F.col("_total")).alias("arr_usd")))
+    out = direct.groupBy(*key, "product_family").agg(F.sum("arr_usd").alias("arr_usd")).withColumn("allocation", F.lit("direct"))
+    for part in parts:
+        out = out.unionByName(part)
     return out.where(F.col("arr_usd") > 0)
 
 
@@ -400,7 +408,8 @@ def run_allocation_attributes(spark: SparkSession, base: str) -> DataFrame:
 def run_allocate_categories(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     lines = recurring_only(month_end_snapshots(t.contract_lines).where(~F.col("is_deleted")), t.sku_catalog)
-    return allocate_categories(lines, t.sku_catalog)
+    weights = spark.createDataFrame([("platform", *w) for w in PLATFORM_WEIGHTS.items()], "category string, target_family string, weight double")
+    return allocate_categories(lines, t.sku_catalog, weights)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

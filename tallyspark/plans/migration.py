@@ -209,8 +209,16 @@ def _allocate(df: DataFrame, keys: Sequence[str], amount: str) -> DataFrame:
 
 
 def _relabel(df: DataFrame, pathway: str) -> DataFrame:
-    """Carve ``_take`` into ``<label> - migration`` rows that carry the pathway."""
+    """Carve ``_take`` into ``<label> - migration`` rows that carry the pathway.
+
+    A split row's balances are shared in proportion to its change, so that they still add up.
+    """
+    balances = ("prior_usd", "current_usd")
+    share = F.when(F.col("change_usd") != 0, F.coalesce("_take", F.lit(0)) / F.col("change_usd")).otherwise(0)
+    df = df.withColumns({f"_moved_{c}": F.round(F.col(c) * share, 2).cast(MONEY2) for c in balances})
     out = carve(df, "_take", F.concat(F.col("label"), F.lit(SUFFIX)))
+    out = out.withColumns({c: F.when(is_migration(), F.col(f"_moved_{c}")).otherwise(F.col(c) - F.col(f"_moved_{c}")).cast(MONEY2)
+                           for c in balances}).drop(*[f"_moved_{c}" for c in balances])
     return out.withColumn("migration_pathway", F.when(is_migration(), F.col(pathway))) \
         .drop("_take", pathway)
 

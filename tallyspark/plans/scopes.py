@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import MONEY2
@@ -63,7 +63,10 @@ def scoped_customer_bridges(ledger: DataFrame, catalog: DataFrame, pathways: Dat
 def migrated_parts(bridges: DataFrame) -> DataFrame:
     """Balances of each customer and period of ``scoped_customer_bridges``, and how much of its gains and losses are migrations."""
     part = lambda sign: F.coalesce(F.sum(F.when(M.is_migration() & (F.signum("change_usd") == sign), F.col("change_usd"))), F.lit(0)).cast(MONEY2)
-    return bridges.groupBy("scope", *M.SCOPE).agg(
+    # every movement has the period's balances, shared with its migrated part
+    whole = Window.partitionBy("scope", *M.SCOPE, "source_label", M.base_label())
+    rows = bridges.withColumns({c: F.sum(c).over(whole).cast(MONEY2) for c in ("prior_usd", "current_usd")})
+    return rows.groupBy("scope", *M.SCOPE).agg(
         F.max("prior_usd").alias("prior_usd"), F.max("current_usd").alias("current_usd"),
         (F.max("current_usd") - F.max("prior_usd")).cast(MONEY2).alias("change_usd"),
         part(1).alias("migrated_gain"), part(-1).alias("migrated_loss"))

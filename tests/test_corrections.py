@@ -65,3 +65,20 @@ def test_weighted_categories_are_allocated_once(spark):
            for r in billing.allocate_categories(lines, catalog, weights).collect()}
     assert got == {("Alpha", "direct"): 200.0, ("Beta", "direct"): 100.0, ("Alpha", "weighted"): 75.0,
                    ("Beta", "weighted"): 25.0, ("Alpha", "allocated"): 40.0, ("Beta", "allocated"): 20.0}
+
+
+def test_default_weights_keep_each_customers_total(spark):
+    # made-up lines: a platform, an add-on and bases below one dollar
+    lines = spark.createDataFrame(
+        [(dt.date(2024, 1, 31), 1, None, "P", "Cobalt", 10.0), (dt.date(2024, 1, 31), 1, None, "A", "Dune", 4.0), (dt.date(2024, 1, 31), 1, None, "S", "Ember", 0.5),
+         (dt.date(2024, 1, 31), 2, "USD", "A", "Dune", 4.0), (dt.date(2024, 1, 31), 2, "USD", "S", "Ember", 0.1), (dt.date(2024, 1, 31), 3, "USD", "A", "Dune", 4.0)],
+        "snapshot_date date, customer_id long, currency string, sku string, product_family string, arr_usd_cc double")
+    catalog = spark.createDataFrame([("P", "platform"), ("A", "addon"), ("S", "subscription")], "sku string, category string")
+    weights = spark.createDataFrame([("platform", *w) for w in billing.PLATFORM_WEIGHTS.items()],
+                                    "category string, target_family string, weight double")
+    rows = billing.allocate_categories(lines, catalog, weights).collect()
+    totals = {c: round(sum(r.arr_usd for r in rows if r.customer_id == c), 6) for c in (1, 2, 3)}
+    assert totals == {1: 14.5, 2: 4.1, 3: 4.0}
+    assert {r.product_family: round(r.arr_usd, 6) for r in rows if r.allocation == "weighted"} == {"Atlas": 7.0, "Beacon": 3.0}
+    assert {(r.customer_id, r.product_family) for r in rows if r.allocation == "allocated"} == {
+        (1, "Ember"), (2, "Ember"), (3, "Unallocated")}

@@ -56,6 +56,10 @@ def test_migration_carves_matched_moves(spark):
         (D(2021, 3, 31), 1, "NEW-1", "New", 800.0), (D(2021, 3, 31), 1, "OTHER", "Other", 500.0),
     ])
     b = migration.attributed_bridges(led, catalog, pathways)
+    for grain, keys in (("group", ["product_group"]), ("customer", [])):  # parts of a split row share its balances
+        whole, parts = (b[name].groupBy("period_date", *keys, migration.base_label().alias("label")).agg(F.sum("prior_usd"), F.sum("current_usd"))
+                        for name in (f"plain_{grain}", grain))
+        assert whole.exceptAll(parts).isEmpty() and parts.exceptAll(whole).isEmpty()
     groups = {(r.product_group, r.label): float(r.change_usd) for r in b["group"].where(
         (F.col("period_date") == D(2021, 2, 28)) & (F.col("change_usd") != 0)).collect()}
     # 800 of the move is a product swap, and swaps never migrate; the rest of the loss is the migration
