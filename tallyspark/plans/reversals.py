@@ -260,9 +260,13 @@ def answer_movements(bridge: DataFrame, keys: Sequence[str], ramps: DataFrame |
                 j -= 1
             carry = pdf.iloc[j:].reset_index(drop=True)
             if j > 0:
-                yield run(pdf.iloc[:j].reset_index(drop=True))
+                yield from filled(run(pdf.iloc[:j].reset_index(drop=True)))
         if carry is not None and len(carry):
-            yield run(carry)
+            yield from filled(run(carry))
+
+    def filled(out: pd.DataFrame):
+        # keys with settled periods only give no rows, and columns without rows have no type
+        return [out] if len(out) else []
 
     # one shuffle by the full key; each task folds its keys in one pass over sorted rows
     folded = slim.repartition(*keys).sortWithinPartitions(*keys, "period_date", "label") \

@@ -1,11 +1,13 @@
 """Bridges extended after a load against a full rebuild."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyspark.plans import bridges, extend
+from tallyspark.plans.reversals import answer_movements
 from tallyspark.sources.tables import Tables
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
@@ -32,3 +34,15 @@ def test_changed_periods_equal_reference_sql(spark, sf):
     ledger = Tables(spark, data_dir(sf)).arr_ledger
     cutoff = F.lit(ledger.agg(F.max("snapshot_date")).first()[0]).cast("timestamp")
     compare(extend.changed_periods(ledger, cutoff), duck(data_dir(sf)), extend.CHANGED_PERIODS_SQL)
+
+
+def test_keys_without_new_periods_return_nothing(spark):
+    columns = "customer_id long, currency string, period_date date, prior_date date, label string, prior_usd decimal(18,2), " \
+              "current_usd decimal(18,2), change_usd decimal(18,2), change_local decimal(18,2)"
+    row = lambda customer, month, label, change: (customer, "USD", dt.date(2025, month, 30), dt.date(2025, month - 1, 28), label,
+                                                  *[Decimal(c) for c in (100, 100 + change, change, change)])
+    before = spark.createDataFrame([row(c, 4, "Downgrade", -20) for c in range(50)], columns)
+    new = spark.createDataFrame([row(7, 6, "Up Sell", 30)], columns)
+    got = answer_movements(new, ["customer_id", "currency"], before=before).select("customer_id", "label", "change_usd").collect()
+    assert sorted(map(tuple, got)) == [(7, "Up Sell", Decimal(10)), (7, "Win back Downgrade", Decimal(20))]
+    assert answer_movements(new.limit(0), ["customer_id", "currency"], before=before).isEmpty()
