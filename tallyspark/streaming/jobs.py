@@ -36,13 +36,18 @@ OPPORTUNITY_COLUMNS = ["opportunity_id", "updated_at", "account_id", "stage", "f
                        "new_recurring"]
 #: Days after its month end a ledger row may load before it counts as late.
 DEFAULT_GRACE_DAYS = 7
+#: Size of the files that one micro-batch takes.
+BATCH_BYTES = 64 << 30
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """Parquet files of ``folder`` (a table's one file, or its folder of part files) matching ``pattern`` as a stream, a few files per micro-batch."""
+                batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Parquet files of ``folder`` (a table's one file, or its folder of part files) matching ``pattern`` as a stream.
+
+    A micro-batch takes the waiting files up to ``batch_bytes``, however many they are, as each batch has a fixed cost.
+    """
     return (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-            .option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+            .option("maxBytesPerTrigger", batch_bytes).parquet(folder))
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, query_name: str) -> None:

@@ -172,6 +172,14 @@ def test_stream_restart_does_not_double_count(spark):
     assert [(r.arr_usd, r.customers) for r in res] == [(8.0, 3)]
 
 
+def test_stream_takes_small_files_together(spark):
+    root = tempfile.mkdtemp(prefix="stream-")
+    led = ledger_rows(spark, [(D(2021, 1, 31), c, "A", "G", 5.0) for c in range(6)])
+    led.repartition(6, "customer_id").write.option("maxRecordsPerFile", 1).parquet(f"{root}/in")
+    assert [(r.arr_usd, r.customers) for r in streaming.ledger_totals(spark, f"{root}/in", f"{root}/out").collect()] == [(30.0, 6)]
+    assert spark.read.parquet(f"{root}/out/contributions").select("batch_id").distinct().count() == 1
+
+
 def test_product_markers_pair_winback_with_churn(spark):
     from tallyspark.plans import bridges
     # made-up ledger: group A churns in March and is won back in May; group B stays flat throughout
