@@ -17,7 +17,7 @@ rows and rewrites the same partitions, so nothing is lost or counted twice.
   with the months each batch touched, for re-running their bridges.
 
 State (seen row hashes, per-batch partial aggregates) is stored as Parquet
-beside the result, partitioned by month and batch, not held in executor
+beside the result, partitioned by batch, not held in executor
 memory, so it scales with storage rather than with the state store.
 """
 
@@ -68,9 +68,13 @@ def _months(df: DataFrame) -> list:
 
 # ---------------------------------------------------------------- ledger totals
 
+#: What the totals need of a ledger row, with the hash of all its columns.
+SEEN_SCHEMA = "snapshot_date date, currency string, customer_id long, arr_usd double, _h binary, batch_id long"
+
+
 def row_hash(df: DataFrame) -> F.Column:
     """SHA-256 of every column of the row, nulls included."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}), 256))
 
 
 def ledger_totals_batch(root: str):
@@ -79,17 +83,17 @@ def ledger_totals_batch(root: str):
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.where(not_overage()).withColumn("_h", row_hash(batch)).dropDuplicates(["_h"]).persist()
-        months = _months(rows)
+        kept = batch.where(not_overage())
+        rows = kept.select("snapshot_date", "currency", "customer_id", "arr_usd", row_hash(batch).alias("_h")).distinct()
+        seen = spark.read.schema(SEEN_SCHEMA)
+        if _exists(spark, seen_path):
+            earlier = seen.parquet(seen_path).where(F.col("snapshot_date").isin(_months(kept)) & (F.col("batch_id") < batch_id))
+            rows = rows.join(earlier.select("_h"), "_h", "left_anti")
+        _overwrite_partitions(rows.withColumn("batch_id", F.lit(batch_id)), seen_path, "batch_id")
+        new = seen.parquet(seen_path).where(F.col("batch_id") == batch_id)
+        months = _months(new)
         if not months:
-            rows.unpersist()
             return
-        if _exists(spark, seen_path):
-            earlier = spark.read.parquet(seen_path).where(
-                F.col("snapshot_date").isin(months) & (F.col("batch_id") < batch_id)).select("_h")
-            rows = rows.join(earlier, "_h", "left_anti")
-        new = rows.withColumn("batch_id", F.lit(batch_id))
-        _overwrite_partitions(new.select("snapshot_date", "batch_id", "_h"), seen_path, "snapshot_date", "batch_id")
         contrib = new.groupBy("snapshot_date", "currency", "customer_id", "batch_id").agg(
             F.sum("arr_usd").alias("arr_usd"))
         _overwrite_partitions(contrib, parts_path, "batch_id")
@@ -98,7 +102,6 @@ def ledger_totals_batch(root: str):
         totals = all_parts.groupBy("snapshot_date", "currency").agg(
             F.sum("arr_usd").alias("arr_usd"), F.count_distinct("customer_id").alias("customers"))
         _overwrite_partitions(totals, totals_path, "snapshot_date")
-        rows.unpersist()
 
     return handle
 
