@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import MONEY2, WIDE
-from tallyspark.operators.core import broadcast_if_small, carve, join_group_totals, not_overage, null_safe_join
+from tallyspark.operators.core import broadcast_if_small, carve, not_overage, null_safe_join
 from tallyspark.sources.tables import Tables
 
 CUSTOMER_KEY = ("customer_id", "currency")
@@ -141,11 +141,15 @@ def customer_movements(ledger: DataFrame, months_per_period: int = 1) -> DataFra
 
 def cross_and_downsell(bridge: DataFrame, scope: Sequence[str] = ("period_date", "customer_id", "currency")) -> DataFrame:
     """At product grain, New becomes Cross-sell and Churn becomes Downsell when the customer has other movements."""
-    df = join_group_totals(bridge, list(scope), [
-        F.count_distinct(F.when(F.col("current_usd") > 0, F.col("label"))).alias("_cur_labels"),
-        F.count_distinct(F.when(F.col("prior_usd") > 0, F.col("label"))).alias("_pri_labels")])
-    lbl = (F.when((F.col("label") == "New") & (F.col("_cur_labels") > 1), F.lit("Cross-sell"))
-           .when((F.col("label") == "Churn") & (F.col("_pri_labels") > 1), F.lit("Downsell"))
+    customer = Window.partitionBy(*scope)  # at most one row per product
+
+    def several(side: str) -> Column:
+        held = F.when(F.col(side) > 0, F.col("label"))
+        return F.min(held).over(customer) != F.max(held).over(customer)
+
+    df = bridge.withColumn("_cur_labels", several("current_usd")).withColumn("_pri_labels", several("prior_usd"))
+    lbl = (F.when((F.col("label") == "New") & F.col("_cur_labels"), F.lit("Cross-sell"))
+           .when((F.col("label") == "Churn") & F.col("_pri_labels"), F.lit("Downsell"))
            .otherwise(F.col("label")))
     return df.withColumn("label", lbl).drop("_cur_labels", "_pri_labels")
 
@@ -184,14 +188,14 @@ def price_uplift(bridge: DataFrame, inclusive: bool = False) -> DataFrame:
 
 def product_swaps(bridge: DataFrame, tol: float = 1.0) -> DataFrame:
     """Offsetting part of a customer's single gain and single loss between products becomes ``<label>_swap``."""
-    scope = ["period_date", "customer_id", "currency"]
+    customer = Window.partitionBy("period_date", "customer_id", "currency")  # at most one row per product
     moving = ~F.col("label").isin("Flat", "Rounding")
-    df = join_group_totals(bridge, scope, [
-        F.sum(moving.cast("int")).alias("_n"),
-        F.sum((moving & (F.col("change_usd") > 0)).cast("int")).alias("_npos"),
-        F.sum((moving & (F.col("change_usd") < 0)).cast("int")).alias("_nneg"),
-        F.min(F.when(moving, F.abs("change_usd"))).alias("_offset"),
-        F.sum(F.when(moving, F.col("change_usd"))).alias("_net")])
+    df = bridge.withColumns({name: total.over(customer) for name, total in {
+        "_n": F.sum(moving.cast("int")),
+        "_npos": F.sum((moving & (F.col("change_usd") > 0)).cast("int")),
+        "_nneg": F.sum((moving & (F.col("change_usd") < 0)).cast("int")),
+        "_offset": F.min(F.when(moving, F.abs("change_usd"))),
+        "_net": F.sum(F.when(moving, F.col("change_usd")))}.items()})
     q = moving & (F.col("_n") == 2) & (F.col("_npos") == 1) & (F.col("_nneg") == 1)
     swap = F.concat(F.col("label"), F.lit("_swap"))
     off = (F.signum("change_usd") * F.col("_offset")).cast(MONEY2)
@@ -216,32 +220,17 @@ def monthly_totals(ledger: DataFrame, keys: Sequence[str] = CUSTOMER_KEY) -> Dat
         F.round(F.sum(F.col("arr_usd").cast(WIDE)), 2).cast(MONEY2).alias("total_usd"))
 
 
-def totals_from_deltas(delta: DataFrame, keys: Sequence[str] = CUSTOMER_KEY) -> DataFrame:
-    """Month totals per key read off monthly period deltas (both balances of every period).
-
-    Gives the same rows as ``monthly_totals`` where the total is non-zero, without
-    another pass over the ledger.
-    """
-    keys = list(keys)
-    cur = delta.select(*keys, F.col("period_date").alias("snapshot_date"), F.col("current_usd").alias("total_usd"))
-    pri = delta.select(*keys, F.col("prior_date").alias("snapshot_date"), F.col("prior_usd").alias("total_usd"))
-    return cur.unionByName(pri).where(F.col("total_usd") != 0).dropDuplicates([*keys, "snapshot_date"])
-
-
 def winbacks(bridge: DataFrame, ledger: DataFrame, keys: Sequence[str] = CUSTOMER_KEY,
-             labels: Sequence[str] = ("New",), days: int = 186, wip_days: int = 90,
-             totals: DataFrame | None = None) -> DataFrame:
+             labels: Sequence[str] = ("New",), days: int = 186, wip_days: int = 90) -> DataFrame:
     """Returning keys' New movements split into Winback (up to the old ARR) and Up Sell.
 
     Only the rows of qualifying movements are returned, with ``winback_days`` and
     ``wip_flag``. ``E`` is the latest month end before the period's prior date with
     a positive total; the movement qualifies when ``D - add_months(E, 1) < days``.
-    ``totals`` (optional) are month totals per key already computed, e.g. by
-    ``totals_from_deltas``; otherwise they are aggregated from ``ledger``.
     """
     keys = list(keys)
     new = bridge.where(F.col("label").isin(*labels))
-    month_totals = totals if totals is not None else monthly_totals(ledger, keys)
+    month_totals = monthly_totals(ledger, keys)
     # Backward as-of search as one ordered window per key: positive month totals
     # and the New rows' prior dates in one stream, a New row seeing only strictly
     # earlier months (at equal dates it sorts first). Each key holds at most one
@@ -260,31 +249,46 @@ def winbacks(bridge: DataFrame, ledger: DataFrame, keys: Sequence[str] = CUSTOME
     best = best.withColumn("winback_days", F.datediff("period_date", F.add_months("_e", 1)))
     best = best.where(F.col("winback_days") < days)
     best = best.withColumn("wip_flag", F.when(F.col("winback_days") <= wip_days, F.lit("Y")).otherwise(F.lit("N")))
+    return _split_returns(best).drop("_e")
+
+
+def _split_returns(rows: DataFrame) -> DataFrame:
+    """Rows with an ``_old`` balance split into Winback up to that and Up Sell beyond it; the others as they are."""
     wb = F.least(F.col("change_usd"), F.col("_old")).cast(MONEY2)
     excess = (F.col("change_usd") - wb).cast(MONEY2)
     loc_ratio = F.when(F.col("change_usd") == 0, F.lit(0)).otherwise(F.col("change_local") / F.col("change_usd"))
-    parts = F.when(excess > 0, F.array(
-        F.struct(F.lit("Winback").alias("l"), wb.alias("c")),
-        F.struct(F.lit("Up Sell").alias("l"), excess.alias("c")))).otherwise(
-        F.array(F.struct(F.lit("Winback").alias("l"), F.col("change_usd").alias("c"))))
-    out = best.withColumn("_p", F.explode(parts))
-    out = out.withColumn("change_local", (F.col("_p.c") * loc_ratio).cast(MONEY2)) \
-        .withColumn("label", F.col("_p.l")).withColumn("change_usd", F.col("_p.c").cast(MONEY2))
-    return out.drop("_p", "_old", "_e")
+    part = lambda label, change: F.struct(label.alias("l"), change.alias("c"))
+    parts = (F.when(F.col("_old").isNull(), F.array(part(F.col("label"), F.col("change_usd"))))
+             .when(excess > 0, F.array(part(F.lit("Winback"), wb), part(F.lit("Up Sell"), excess)))
+             .otherwise(F.array(part(F.lit("Winback"), F.col("change_usd")))))
+    out = rows.withColumn("_p", F.explode(parts))
+    local = F.when(F.col("_old").isNull(), F.col("change_local")).otherwise((F.col("_p.c") * loc_ratio).cast(MONEY2))
+    return out.withColumn("change_local", local.cast(MONEY2)).withColumn("label", F.col("_p.l")) \
+        .withColumn("change_usd", F.col("_p.c").cast(MONEY2)).drop("_p", "_old")
 
 
-def apply_winbacks(bridge: DataFrame, ledger: DataFrame, keys: Sequence[str] = CUSTOMER_KEY,
-                   labels: Sequence[str] = ("New",), days: int = 186, totals: DataFrame | None = None) -> DataFrame:
-    """The bridge with qualifying New rows replaced by their win-back parts."""
-    keys = list(keys)
-    wb = winbacks(bridge, ledger, keys, labels, days, totals=totals)
-    row_key = ["period_date", *keys]
-    hit = wb.select(*row_key).distinct()
-    src = bridge.where(F.col("label").isin(*labels))
-    replaced = null_safe_join(src, hit, row_key, "left_anti")
-    rest = bridge.where(~F.col("label").isin(*labels))
-    base = rest.unionByName(replaced, allowMissingColumns=True)
-    return base.unionByName(wb, allowMissingColumns=True)
+def apply_winbacks(bridge: DataFrame, keys: Sequence[str] = CUSTOMER_KEY, labels: Sequence[str] = ("New",), days: int = 186,
+                   months_per_period: int = 1, others: DataFrame | None = None) -> DataFrame:
+    """The bridge with qualifying New rows replaced by their win-back parts, as ``winbacks`` finds them.
+
+    The bridge's own balances tell when a key last had ARR. ``others`` are balances of months that it lacks, with its columns.
+    """
+    rows = bridge.withColumn("_own", F.lit(True))
+    if others is not None:
+        rows = rows.unionByName(others, allowMissingColumns=True).repartition("customer_id")
+    month = F.year("period_date") * 12 + F.month("period_date")
+    earlier = Window.partitionBy(*keys).orderBy(month)
+
+    def latest(side: str, months: int) -> Column:
+        held = F.when(F.col(f"{side}_usd") > 0, F.struct(
+            F.col("period_date" if side == "current" else "prior_date").alias("e"), F.col(f"{side}_usd").cast(MONEY2).alias("old")))
+        return F.max(held).over(earlier.rangeBetween(Window.unboundedPreceding, -months))
+
+    # months before the prior date: later periods' prior balances, and current ones for a month without a next
+    rows = rows.withColumns({"_c": latest("current", months_per_period + 1), "_p": latest("prior", 1)}) \
+        .where("_own").withColumn("_last", F.greatest("_c", "_p"))
+    back = F.col("label").isin(*labels) & (F.datediff("period_date", F.add_months("_last.e", 1)) < days)
+    return _split_returns(rows.withColumn("_old", F.when(back, F.col("_last.old"))).drop("_own", "_c", "_p", "_last"))
 
 
 def latest_contract_start(lines: DataFrame, catalog: DataFrame | None = None, grain: str | None = None) -> DataFrame:

@@ -11,31 +11,28 @@ Each bridge is the same chain of stages over a different key:
   uplift, win-backs, lapsed renewals, the recurrence with scheduled ramps, and the
   account name and dominant entity.
 
-All periods run in one plan. Stages that read their input more than once would
-re-expand the whole upstream plan, so the aggregated bridge rows (far fewer than
-ledger rows) are checkpointed into the shared checkpoint folder after the period
-deltas, after the label stages and before the recurrence; the group bridge is
-materialised before the grains that read it. Plans stay small and a lost
-executor recomputes from the last checkpoint, not from the ledger.
+All periods run in one plan. Every stage stays within one customer, so the period deltas
+(far fewer rows than the ledger) are dealt out by customer once; the later stages are
+windows, aggregates and joins that keep this layout, and no row moves again. A bridge that
+several others read is checkpointed into the shared checkpoint folder.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import MONEY2
-from tallyspark.operators.core import carve, null_safe_join
+from tallyspark.operators.core import carve
 from tallyspark.plans import bridge as B
 from tallyspark.plans.reversals import answer_movements
 from tallyspark.session import job_folder, storage_root
 from tallyspark.sources.tables import Tables
 
 CUSTOMER_SCOPE = ["period_date", "customer_id", "currency"]
-BRIDGE_COLUMNS = ["period_date", "prior_date", "customer_id", "currency", "label", "prior_usd", "current_usd",
-                  "change_usd", "change_local"]
 
 
 def merge_labels(bridge: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -47,19 +44,19 @@ def merge_labels(bridge: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def inherit_movements(bridge: DataFrame, group_bridge: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Carve the group bridge's Downsell total out of the scope's most negative row, Cross-sell out of the most positive."""
-    totals = group_bridge.groupBy(*CUSTOMER_SCOPE).agg(
-        F.sum(F.when(F.col("label") == "Downsell", F.col("change_usd"))).alias("_ds"),
-        F.sum(F.when(F.col("label") == "Cross-sell", F.col("change_usd"))).alias("_cs"))
-    df = null_safe_join(bridge, totals, CUSTOMER_SCOPE, "left")
-    extra = [k for k in keys if k not in CUSTOMER_SCOPE]
-    tie = [F.col(k).asc_nulls_first() for k in extra]
-    w_neg = Window.partitionBy(*CUSTOMER_SCOPE).orderBy(F.col("change_usd").asc(), *tie)
-    w_pos = Window.partitionBy(*CUSTOMER_SCOPE).orderBy(F.col("change_usd").desc(), *tie)
-    df = df.withColumn("_ds_amt", F.when((F.row_number().over(w_neg) == 1) & (F.col("change_usd") < 0), F.col("_ds"))) \
-        .withColumn("_cs_amt", F.when((F.row_number().over(w_pos) == 1) & (F.col("change_usd") > 0), F.col("_cs")))
+    total = lambda label: F.sum(F.when(F.col("label") == label, F.col("change_usd")))
+    totals = group_bridge.where(F.col("label").isin("Downsell", "Cross-sell")).groupBy(*CUSTOMER_SCOPE).agg(
+        total("Downsell").alias("_ds"), total("Cross-sell").alias("_cs"))
+    df = bridge.withColumn("_own", F.lit(True)).unionByName(totals, allowMissingColumns=True).repartition("customer_id")
+    tie = [F.col(k).asc_nulls_first() for k in keys if k not in CUSTOMER_SCOPE]
+    scope = Window.partitionBy(*CUSTOMER_SCOPE)
+    for amount, total_, change in (("_ds_amt", "_ds", F.col("change_usd").asc_nulls_last()), ("_cs_amt", "_cs", F.col("change_usd").desc_nulls_last())):
+        first = (F.row_number().over(scope.orderBy(change, *tie)) == 1) & (F.col("change_usd") < 0 if total_ == "_ds" else F.col("change_usd") > 0)
+        df = df.withColumn(amount, F.when(first, F.max(total_).over(scope)))
+    df = df.where("_own")
     df = carve(df, "_ds_amt", "Downsell")
     df = carve(df, "_cs_amt", "Cross-sell")
-    return df.drop("_ds", "_cs", "_ds_amt", "_cs_amt")
+    return df.drop("_own", "_ds", "_cs", "_ds_amt", "_cs_amt")
 
 
 def lapsed_in_bridge(bridge: DataFrame, starts: DataFrame, days: int = 94) -> DataFrame:
@@ -68,14 +65,12 @@ def lapsed_in_bridge(bridge: DataFrame, starts: DataFrame, days: int = 94) -> Da
     ``starts`` are those of ``latest_contract_start``. If they name a product, only contracts for the row's product count.
     """
     product = [c for c in starts.columns if not c.startswith("_")]
-    keys = ["period_date", "customer_id", *product]
-    wanted = bridge.where(F.col("label") == "Winback").select(*keys).distinct()
-    starts = starts.withColumnRenamed("_cust", "customer_id")
-    last = wanted.join(starts, ["customer_id", *product]).where(F.col("_start") <= F.col("period_date")) \
-        .groupBy(*keys).agg(F.max("_start").alias("_latest"))
-    out = bridge.join(last, keys, "left")
-    lapsed = (F.col("label") == "Winback") & (F.datediff("period_date", "_latest") < days)
-    return out.withColumn("label", F.when(lapsed, F.lit("Lapsed Renewal")).otherwise(F.col("label"))).drop("_latest")
+    mine = starts.groupBy(F.col("_cust").alias("_customer")).agg(F.collect_set(F.struct(*product, "_start")).alias("_starts"))
+    out = bridge.join(mine, (F.col("customer_id") == F.col("_customer")) & (F.col("label") == "Winback"), "left")
+    known = F.filter("_starts", lambda s: reduce(Column.__and__, [s[c] == F.col(c) for c in product], s["_start"] <= F.col("period_date")))
+    latest = F.array_max(F.transform(known, lambda s: s["_start"]))
+    lapsed = (F.col("label") == "Winback") & (F.datediff("period_date", latest) < days)
+    return out.withColumn("label", F.when(lapsed, F.lit("Lapsed Renewal")).otherwise(F.col("label"))).drop("_customer", "_starts")
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -83,14 +78,11 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _month_totals(delta: DataFrame, keys: Sequence[str], months_per_period: int, before: DataFrame | None) -> DataFrame | None:
-    """Month totals for the win-back search from monthly deltas; quarterly bridges aggregate the ledger."""
+def _other_months(ledger: DataFrame, keys: Sequence[str], months_per_period: int, before: DataFrame | None) -> DataFrame | None:
+    """Balances that the win-back search needs besides the bridge's: months between quarter ends, or earlier periods."""
     if months_per_period > 1:
-        return None
-    columns = [*keys, "period_date", "prior_date", "prior_usd", "current_usd"]
-    if before is not None:
-        delta = delta.select(*columns).unionByName(before.select(*columns))
-    return B.totals_from_deltas(delta, keys)
+        return B.monthly_totals(ledger, keys).select(*keys, F.col("snapshot_date").alias("period_date"), F.col("total_usd").alias("current_usd"))
+    return None if before is None else before.select(*keys, "period_date", "prior_date", "prior_usd", "current_usd")
 
 
 # ---------------------------------------------------------------- grains
@@ -101,48 +93,41 @@ def group_bridge(ledger: DataFrame, grain: str = "product_group", months_per_per
                  starts: DataFrame | None = None, calendar: DataFrame | None = None, before: DataFrame | None = None) -> DataFrame:
     """The bridge per customer, currency and ``grain``, with ramps and lapsed renewals of each product if given."""
     keys = ["customer_id", "currency", grain]
-    d = _checkpoint(B.classify(B.period_delta(ledger, [grain], calendar, months_per_period)))
-    totals = _month_totals(d, keys, months_per_period, before)
-    return _answered(B.cross_and_downsell(d), ledger, keys, totals, ramps, starts, before)
+    d = B.classify(B.period_delta(ledger, [grain], calendar, months_per_period)).repartition("customer_id")
+    return _answered(d, ledger, keys, months_per_period, ramps, starts, before)
 
 
 def solution_bridge(ledger: DataFrame, groups: DataFrame, grain: str = "product_solution", months_per_period: int = 1,
                     ramps: DataFrame | None = None, starts: DataFrame | None = None, calendar: DataFrame | None = None,
                     before: DataFrame | None = None) -> DataFrame:
     keys = ["customer_id", "currency", grain]
-    d = _checkpoint(B.classify(B.period_delta(ledger, [grain], calendar, months_per_period)))
-    totals = _month_totals(d, keys, months_per_period, before)
-    return _answered(B.cross_and_downsell(inherit_movements(d, groups, keys)), ledger, keys, totals, ramps, starts, before)
+    d = B.classify(B.period_delta(ledger, [grain], calendar, months_per_period))
+    return _answered(inherit_movements(d, groups, keys), ledger, keys, months_per_period, ramps, starts, before)
 
 
-def _answered(d: DataFrame, ledger: DataFrame, keys: Sequence[str], totals: DataFrame | None, ramps: DataFrame | None,
+def _answered(d: DataFrame, ledger: DataFrame, keys: Sequence[str], months_per_period: int, ramps: DataFrame | None,
               starts: DataFrame | None, before: DataFrame | None) -> DataFrame:
     """The later stages, which both product grains share."""
-    d = _checkpoint(B.product_swaps(B.price_uplift(d, inclusive=True)))
-    d = B.apply_winbacks(d, ledger, keys, labels=("New", "Cross-sell"), totals=totals)
+    d = B.product_swaps(B.price_uplift(B.cross_and_downsell(d), inclusive=True))
+    d = B.apply_winbacks(d, keys, ("New", "Cross-sell"), months_per_period=months_per_period,
+                         others=_other_months(ledger, keys, months_per_period, before))
     if starts is not None:
         d = lapsed_in_bridge(d, starts)
-    d = _checkpoint(merge_labels(d.select(*keys, *[c for c in BRIDGE_COLUMNS if c not in keys]), keys))
-    return answer_movements(d, keys, ramps, before=before)
+    return answer_movements(merge_labels(d, keys), keys, ramps, before=before)
 
 
 def customer_bridge(ledger: DataFrame, groups: DataFrame, lines: DataFrame | None = None,
                     accounts: DataFrame | None = None, ramps: DataFrame | None = None, months_per_period: int = 1,
                     calendar: DataFrame | None = None, before: DataFrame | None = None) -> DataFrame:
     keys = ["customer_id", "currency"]
-    d = _checkpoint(B.classify(B.period_delta(ledger, (), calendar, months_per_period)))
-    totals = _month_totals(d, keys, months_per_period, before)
-    d = inherit_movements(d, groups, keys)
-    d = _checkpoint(B.price_uplift(d))
-    d = B.apply_winbacks(d, ledger, keys, totals=totals)
+    calendar = B.month_calendar(ledger, months_per_period) if calendar is None else calendar
+    d = inherit_movements(B.classify(B.period_delta(ledger, (), calendar, months_per_period)), groups, keys)
+    d = B.apply_winbacks(B.price_uplift(d), keys, months_per_period=months_per_period,
+                         others=_other_months(ledger, keys, months_per_period, before))
     if lines is not None:
         d = lapsed_in_bridge(d, B.latest_contract_start(lines))
-    d = _checkpoint(merge_labels(d.select(*BRIDGE_COLUMNS), keys))
-    d = answer_movements(d, keys, ramps, before=before)
-    if accounts is not None:
-        cal = d.select("period_date", "prior_date").distinct()
-        d = B.annotate_bridge(d, ledger, accounts, cal)
-    return d
+    d = answer_movements(merge_labels(d, keys), keys, ramps, before=before)
+    return d if accounts is None else B.annotate_bridge(d, ledger, accounts, calendar)
 
 
 def all_bridges(ledger: DataFrame, lines: DataFrame | None = None, accounts: DataFrame | None = None,
@@ -236,18 +221,17 @@ def run_product_group_bridge(spark: SparkSession, base: str) -> DataFrame:
 
 def run_product_solution_bridge(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return solution_bridge(t.arr_ledger, _checkpoint(group_bridge(t.arr_ledger)), **product_terms(t, "product_solution"))
+    return solution_bridge(t.arr_ledger, group_bridge(t.arr_ledger), **product_terms(t, "product_solution"))
 
 
 def run_customer_bridge(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    groups = _checkpoint(group_bridge(t.arr_ledger))
-    return customer_bridge(t.arr_ledger, groups, t.contract_lines, t.accounts, _ramps(t))
+    return customer_bridge(t.arr_ledger, group_bridge(t.arr_ledger), t.contract_lines, t.accounts, _ramps(t))
 
 
 def run_quarterly_customer_bridge(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    groups = _checkpoint(group_bridge(t.arr_ledger, months_per_period=3))
+    groups = group_bridge(t.arr_ledger, months_per_period=3)
     return customer_bridge(t.arr_ledger, groups, t.contract_lines, t.accounts, _ramps(t, months_per_period=3), months_per_period=3)
 
 

@@ -7,11 +7,11 @@ recurrence over periods rather than a lag: a loss relabelled as a reversal can
 never be won back later.
 
 The recurrence runs per bridge key (customer and currency, plus the product at
-product grain) with ``mapInPandas``: Spark shuffles the bridge rows by the full
-key and sorts each partition, and every task folds its keys in one pass; a key
+product grain) with ``mapInArrow``: a window numbers each key's rows by period, so a key is
+whole and in order in one task, and every task folds its keys in one pass. A key
 holds at most a few rows per period of history, whatever the size of the
-ledger behind it. Amounts travel as integer cents, so
-every carve conserves money exactly.
+ledger behind it. Rows whose label neither answers nor is answered pass by as they are.
+Amounts travel as integer cents, so every carve conserves money exactly.
 
 Stages inside one period, in order:
 
@@ -31,13 +31,16 @@ periods may each offset all of it); ``consume=True`` draws it down instead.
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import reduce
 
-import pandas as pd
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tallyspark.functions.money import MONEY2
 
@@ -54,6 +57,8 @@ REVERSAL_PAIRS = (("Downgrade", "Up Sell", "Up Sell Reversal"), ("Downsell", "Cr
                   ("Churn", "Up Sell", "Up Sell Reversal"), ("Downgrade", "Cross-sell", "Cross-sell Reversal"),
                   ("Downsell", "Up Sell", "Up Sell Reversal"), ("Churn", "Cross-sell", "Cross-sell Reversal"))
 UPLIFT_LOSS_ORDER = ("Downgrade", "Downsell", "Churn")
+#: Labels that the recurrence reads or changes.
+TAKING_PART = (*GAINS, *UPLIFT_LOSS_ORDER, "Price Uplift", "Price Uplift Reversal")
 
 
 class _Part:
@@ -80,32 +85,29 @@ def _carve(parts: list, part: _Part, amount: int, label: str) -> int:
     return take
 
 
-def _latest(history: list, date: _dt.date, labels: Sequence[str], days: int):
+def _latest(history: list, day: int, labels: Sequence[str], days: int):
     """Latest earlier period within ``days`` holding any of ``labels``, with its totals per label."""
     for pdate, totals in reversed(history):
-        if (date - pdate).days >= days:
+        if day - pdate >= days:
             return None, None
         if any(totals.get(lb, 0) != 0 for lb in labels):
             return pdate, totals
     return None, None
 
 
-def _periods(dates, labels, cents, local, ramp, info, settled, idx):
-    """(period_date, rows, ramp cents, whether settled) per period of one key, oldest first."""
-    idx = sorted(idx, key=lambda k: dates[k])
-    i, n = 0, len(idx)
-    while i < n:
+def _periods(days, labels, cents, local, ramp, settled, start, end):
+    """(day, rows, ramp cents, whether settled) per period of one key, whose rows are in order; a row's number comes last in it."""
+    i = start
+    while i < end:
         j = i
-        while j < n and dates[idx[j]] == dates[idx[i]]:
+        while j < end and days[j] == days[i]:
             j += 1
-        sel = idx[i:j]
-        ramps = [int(ramp[k]) for k in sel if ramp[k] is not None and ramp[k] == ramp[k]]
-        yield dates[idx[i]], [(labels[k], int(cents[k]), int(local[k]), info[k]) for k in sel], max(ramps, default=0), settled[sel[0]]
+        yield days[i], [(labels[k], cents[k], local[k], k) for k in range(i, j)], max(ramp[i:j]), settled[i]
         i = j
 
 
 def _fold_key(periods, days: int, consume: bool) -> list:
-    history = []           # [(period_date, {label: cents})], oldest first
+    history = []           # [(day of the period, {label: cents})], oldest first
     reversed_uplift = {}   # uplift period -> cents reversed so far
     drawn = {}             # (period, label) -> cents drawn down by later periods (consume=True)
     out = []
@@ -162,19 +164,33 @@ def _fold_key(periods, days: int, consume: bool) -> list:
         totals = {}
         for part in parts:
             totals[part.label] = totals.get(part.label, 0) + part.cents
-            out.append((pdate, part))
+            out.append(part)
         history.append((pdate, totals))
     return out
 
 
-def fold_schema(keys: Sequence[str], types: dict) -> T.StructType:
-    fields = [T.StructField(k, types[k]) for k in keys]
-    fields += [T.StructField("period_date", T.DateType()), T.StructField("prior_date", T.DateType()),
-               T.StructField("prior_cents", T.LongType()), T.StructField("current_cents", T.LongType()),
-               T.StructField("source_label", T.StringType()),
-               T.StructField("label", T.StringType()), T.StructField("cents", T.LongType()),
-               T.StructField("local_cents", T.LongType())]
-    return T.StructType(fields)
+def _answered(rows: pa.Table, schema: pa.Schema, days: int, consume: bool) -> Iterator[pa.RecordBatch]:
+    """Whole keys with their movements answered; settled rows are only looked back on."""
+    if not len(rows):
+        return
+    key = np.cumsum(rows["place"].to_numpy() == 1)
+    among = lambda labels: pc.is_in(rows["label"], value_set=pa.array(labels)).to_numpy()
+    held = lambda flags: np.bincount(key, flags)[key] > 0  # whether any row of the key has the flag
+    # an answer takes a gain and a loss of the same key
+    open_keys = held(among((*GAINS, "Price Uplift"))) & held(among(UPLIFT_LOSS_ORDER)) | held(rows["ramp_cents"].to_numpy() > 0)
+    active = pa.array(among(TAKING_PART) & open_keys)
+    others = rows.filter(pc.and_not(pc.invert(active), rows["settled"]))
+    key, rows = key[active.to_numpy(zero_copy_only=False)], rows.filter(active)
+    columns = [rows[c].to_pylist() for c in ("period_day", "label", "cents", "local_cents", "ramp_cents", "settled")]
+    bounds = [0, *(np.flatnonzero(np.diff(key)) + 1).tolist(), len(key)]
+    parts = [part for start, end in zip(bounds, bounds[1:]) if end > start
+             for part in _fold_key(_periods(*columns, start, end), days, consume)]
+    changed = {"source_label": [p.source for p in parts], "label": [p.label for p in parts],
+               "cents": [p.cents for p in parts], "local_cents": [p.local for p in parts]}
+    rows = rows.take(pa.array([p.info for p in parts], pa.int64()))
+    for out in (others.append_column("source_label", others["label"]).select(schema.names).cast(schema),
+                pa.table([pa.array(changed[f.name], f.type) if f.name in changed else rows[f.name].cast(f.type) for f in schema], schema)):
+        yield from out.to_batches()
 
 
 def answer_movements(bridge: DataFrame, keys: Sequence[str], ramps: DataFrame | None = None,
@@ -191,89 +207,46 @@ def answer_movements(bridge: DataFrame, keys: Sequence[str], ramps: DataFrame |
     returned. It needs the last ``days`` only, and doesn't go with ``consume``.
     """
     keys = list(keys)
-    row_key = [*keys, "period_date", "label"]
-    b = bridge
+    b = bridge.withColumn("_ramp", F.lit(None).cast(MONEY2))
     if ramps is not None:
-        r = ramps.groupBy(*keys, "period_date").agg(F.sum("ramp_usd").alias("_ramp"))
-        from tallyspark.operators.core import null_safe_join
-        b = null_safe_join(b, r, [*keys, "period_date"], "left")
-    else:
-        b = b.withColumn("_ramp", F.lit(None).cast(MONEY2))
-    slim = b.select(*keys, "period_date", "label", "prior_date",
-                    (F.col("prior_usd") * 100).cast("long").alias("prior_cents"),
-                    (F.col("current_usd") * 100).cast("long").alias("current_cents"),
-                    (F.col("change_usd") * 100).cast("long").alias("cents"),
-                    (F.coalesce(F.col("change_local"), F.lit(0)) * 100).cast("long").alias("local_cents"),
-                    (F.col("_ramp") * 100).cast("long").alias("ramp_cents"), F.lit(False).alias("settled"))
+        # per customer, so that the bridge keeps its layout; only Up Sell rows take them along
+        own = [*keys[1:], "period_date"]
+        r = ramps.groupBy(*keys, "period_date").agg(F.sum("ramp_usd").cast(MONEY2).alias("ramp_usd"))
+        r = r.groupBy(F.col("customer_id").alias("_customer")).agg(F.collect_list(F.struct(*own, "ramp_usd")).alias("_ramps"))
+        b = bridge.join(r, (F.col("customer_id") == F.col("_customer")) & (F.col("label") == "Up Sell"), "left")
+        due = F.filter("_ramps", lambda x: reduce(Column.__and__, [x[c].eqNullSafe(F.col(c)) for c in own]))
+        b = b.withColumn("_ramp", F.get(due, F.lit(0))["ramp_usd"]).drop("_customer", "_ramps")
+    cents = lambda c: (F.coalesce(F.col(c), F.lit(0)) * 100).cast("long")
+
+    def slim(rows: DataFrame, ramp: Column, settled: bool) -> DataFrame:
+        return rows.select(*keys, F.unix_date("period_date").alias("period_day"), "label", F.unix_date("prior_date").alias("prior_day"),
+                           cents("prior_usd").alias("prior_cents"), cents("current_usd").alias("current_cents"), cents("change_usd").alias("cents"),
+                           cents("change_local").alias("local_cents"), ramp.alias("ramp_cents"), F.lit(settled).alias("settled"))
+
+    rows = slim(b, cents("_ramp"), False)
     if before is not None:
-        cents = lambda c: (F.coalesce(F.col(c), F.lit(0)) * 100).cast("long")
-        slim = slim.unionByName(before.select(
-            *keys, "period_date", "label", "prior_date", cents("prior_usd").alias("prior_cents"), cents("current_usd").alias("current_cents"),
-            cents("change_usd").alias("cents"), cents("change_local").alias("local_cents"), F.lit(None).cast("long").alias("ramp_cents"),
-            F.lit(True).alias("settled")))
-    types = {f.name: f.dataType for f in slim.schema.fields}
-    schema = fold_schema(keys, types)
-
-    names = [f.name for f in schema.fields]
-
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        # One bridge key per call; its rows are bounded by periods x labels, not by ledger size.
-        cols = {c: pdf[c].tolist() for c in pdf.columns}
-        by_key = {}
-        for i, key in enumerate(zip(*[cols[k] for k in keys])):
-            by_key.setdefault(tuple(None if v != v else v for v in key), []).append(i)
-        out = {n: [] for n in names}
-        info = list(zip(cols["prior_date"], cols["prior_cents"], cols["current_cents"]))
-        for key, idx in by_key.items():
-            parts = _fold_key(_periods(cols["period_date"], cols["label"], cols["cents"], cols["local_cents"],
-                                       cols["ramp_cents"], info, cols["settled"], idx), days, consume)
-            for k, v in zip(keys, key):
-                out[k].extend([v] * len(parts))
-            out["period_date"].extend(d for d, _ in parts)
-            out["prior_date"].extend(p.info[0] for _, p in parts)
-            out["prior_cents"].extend(p.info[1] for _, p in parts)
-            out["current_cents"].extend(p.info[2] for _, p in parts)
-            out["source_label"].extend(p.source for _, p in parts)
-            out["label"].extend(p.label for _, p in parts)
-            out["cents"].extend(p.cents for _, p in parts)
-            out["local_cents"].extend(p.local for _, p in parts)
-        return pd.DataFrame(out, columns=names)
+        rows = rows.unionByName(slim(before.where(F.col("label").isin(*TAKING_PART)), F.lit(0).cast("long"), True))
+    rows = rows.withColumn("place", F.row_number().over(Window.partitionBy(*keys).orderBy("period_day", "label")))
+    fields = {f.name: f.dataType for f in rows.schema.fields} | {"source_label": T.StringType()}
+    names = [*keys, "period_day", "prior_day", "prior_cents", "current_cents", "source_label", "label", "cents", "local_cents"]
+    schema = T.StructType([T.StructField(n, fields[n]) for n in names])
+    arrow = to_arrow_schema(schema)
 
     def run_partition(batches):
-        # Rows arrive sorted by key and period; a key's rows may straddle two Arrow
-        # batches, so the last key of each batch is held back and joined to the next.
-        carry = None
-        for pdf in batches:
-            if carry is not None:
-                pdf = pd.concat([carry, pdf], ignore_index=True)
-                carry = None
-            n = len(pdf)
-            if n == 0:
-                continue
-            kcols = [pdf[k].tolist() for k in keys]
-
-            def key_at(i):
-                return tuple(None if v != v else v for v in (c[i] for c in kcols))
-
-            last, j = key_at(n - 1), n - 1
-            while j > 0 and key_at(j - 1) == last:
-                j -= 1
-            carry = pdf.iloc[j:].reset_index(drop=True)
-            if j > 0:
-                yield from filled(run(pdf.iloc[:j].reset_index(drop=True)))
-        if carry is not None and len(carry):
-            yield from filled(run(carry))
-
-    def filled(out: pd.DataFrame):
-        # keys with settled periods only give no rows, and columns without rows have no type
-        return [out] if len(out) else []
-
-    # one shuffle by the full key; each task folds its keys in one pass over sorted rows
-    folded = slim.repartition(*keys).sortWithinPartitions(*keys, "period_date", "label") \
-        .mapInPandas(run_partition, schema)
-    return folded.select(
-        *keys, "period_date", "prior_date", "source_label", "label",
-        (F.col("prior_cents") / 100).cast(MONEY2).alias("prior_usd"),
-        (F.col("current_cents") / 100).cast(MONEY2).alias("current_usd"),
-        (F.col("cents") / 100).cast(MONEY2).alias("change_usd"),
-        (F.col("local_cents") / 100).cast(MONEY2).alias("change_local"))
+        # a key's rows may straddle two batches, so the last key of each is held back for the next
+        held = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            table = table if held is None else pa.concat_tables([held, table])
+            if len(table):
+                last = int(np.flatnonzero(table["place"].to_numpy() == 1)[-1])
+                yield from _answered(table.slice(0, last), arrow, days, consume)
+                held = table.slice(last)
+        if held is not None:
+            yield from _answered(held, arrow, days, consume)
+
+    money = lambda c: (F.col(c) / 100).cast(MONEY2)
+    return rows.mapInArrow(run_partition, schema).select(
+        *keys, F.date_from_unix_date("period_day").alias("period_date"), F.date_from_unix_date("prior_day").alias("prior_date"),
+        "source_label", "label", money("prior_cents").alias("prior_usd"), money("current_cents").alias("current_usd"),
+        money("cents").alias("change_usd"), money("local_cents").alias("change_local"))

@@ -84,3 +84,12 @@ def test_bridges_conserve_the_ledger_change(spark, sf):
         j = delta.join(got, [delta[k].eqNullSafe(got[k]) for k in keys + grain], "full")
         bad = j.where(~F.coalesce(F.col("want"), F.lit(0)).eqNullSafe(F.coalesce(F.col("got"), F.lit(0))))
         assert bad.count() == 0
+
+
+def test_rows_of_a_bridge_are_dealt_out_by_customer_once(spark, sf001):
+    bridge = bridges.group_bridge(Tables(spark, sf001).arr_ledger)
+    plan = bridge._jdf.queryExecution().executedPlan().toString()
+    # one shuffle sums the ledger, one deals out the sums; the calendar has two of its own
+    assert plan.count("Exchange hashpartitioning(customer_id") == 1
+    assert plan.count("Exchange hashpartitioning(") <= 4
+    assert "ExistingRDD" not in plan  # nothing was stored on the way
