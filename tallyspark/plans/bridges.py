@@ -14,7 +14,7 @@ Each bridge is the same chain of stages over a different key:
 All periods run in one plan. Every stage stays within one customer, so the period deltas
 (far fewer rows than the ledger) are dealt out by customer once; the later stages are
 windows, aggregates and joins that keep this layout, and no row moves again. A bridge that
-several others read is checkpointed into the shared checkpoint folder.
+several others read is stored in the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from tallyspark.functions.money import MONEY2
 from tallyspark.operators.core import carve
 from tallyspark.plans import bridge as B
 from tallyspark.plans.reversals import answer_movements
-from tallyspark.session import job_folder, storage_root
+from tallyspark.session import job_folder
 from tallyspark.sources.tables import Tables
 
 CUSTOMER_SCOPE = ["period_date", "customer_id", "currency"]
@@ -74,8 +74,10 @@ def lapsed_in_bridge(bridge: DataFrame, starts: DataFrame, days: int = 94) -> Da
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
-    storage_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """``df`` stored for several readers. Columns in Parquet take a fraction of the space of checkpointed rows."""
+    path = f"{job_folder(df.sparkSession, 'steps')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _other_months(ledger: DataFrame, keys: Sequence[str], months_per_period: int, before: DataFrame | None) -> DataFrame | None:

@@ -87,9 +87,17 @@ def test_bridges_conserve_the_ledger_change(spark, sf):
 
 
 def test_rows_of_a_bridge_are_dealt_out_by_customer_once(spark, sf001):
-    bridge = bridges.group_bridge(Tables(spark, sf001).arr_ledger)
+    bridge = bridges.group_bridge(read_table(spark, sf001, "arr_ledger"))
     plan = bridge._jdf.queryExecution().executedPlan().toString()
     # one shuffle sums the ledger, one deals out the sums; the calendar has two of its own
     assert plan.count("Exchange hashpartitioning(customer_id") == 1
     assert plan.count("Exchange hashpartitioning(") <= 4
     assert "ExistingRDD" not in plan  # nothing was stored on the way
+
+
+def test_shared_steps_are_stored_in_columns(spark):
+    rows = spark.createDataFrame([(1, D(2021, 1, 31), None)], "customer_id long, period_date date, currency string")
+    stored = bridges._checkpoint(rows)
+    assert stored.schema == rows.schema and stored.collect() == rows.collect()
+    assert stored.inputFiles() and all(f.endswith(".parquet") for f in stored.inputFiles())
+    assert bridges._checkpoint(rows.limit(0)).isEmpty()
