@@ -272,6 +272,7 @@ def apply_winbacks(bridge: DataFrame, keys: Sequence[str] = CUSTOMER_KEY, labels
     """The bridge with qualifying New rows replaced by their win-back parts, as ``winbacks`` finds them.
 
     The bridge's own balances tell when a key last had ARR. ``others`` are balances of months that it lacks, with its columns.
+    A bridge without its Flat rows has a column ``_joined``: if true, a balance without a row in the period before was the same there.
     """
     rows = bridge.withColumn("_own", F.lit(True))
     if others is not None:
@@ -285,8 +286,12 @@ def apply_winbacks(bridge: DataFrame, keys: Sequence[str] = CUSTOMER_KEY, labels
         return F.max(held).over(earlier.rangeBetween(Window.unboundedPreceding, -months))
 
     # months before the prior date: later periods' prior balances, and current ones for a month without a next
-    rows = rows.withColumns({"_c": latest("current", months_per_period + 1), "_p": latest("prior", 1)}) \
-        .where("_own").withColumn("_last", F.greatest("_c", "_p"))
+    rows = rows.withColumns({"_c": latest("current", months_per_period + 1), "_p": latest("prior", 1)})
+    if "_joined" in bridge.columns:
+        alone = F.count("*").over(earlier.rangeBetween(-months_per_period, -months_per_period)) == 0
+        same = F.struct(F.last_day(F.add_months("prior_date", -months_per_period)).alias("e"), F.col("prior_usd").cast(MONEY2).alias("old"))
+        rows = rows.withColumn("_p", F.greatest("_p", F.when(F.col("_joined") & (F.col("prior_usd") > 0) & alone, same))).drop("_joined")
+    rows = rows.where("_own").withColumn("_last", F.greatest("_c", "_p"))
     back = F.col("label").isin(*labels) & (F.datediff("period_date", F.add_months("_last.e", 1)) < days)
     return _split_returns(rows.withColumn("_old", F.when(back, F.col("_last.old"))).drop("_own", "_c", "_p", "_last"))
 

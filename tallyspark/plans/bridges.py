@@ -13,8 +13,10 @@ Each bridge is the same chain of stages over a different key:
 
 All periods run in one plan. Every stage stays within one customer, so the period deltas
 (far fewer rows than the ledger) are dealt out by customer once; the later stages are
-windows, aggregates and joins that keep this layout, and no row moves again. A bridge that
-several others read is stored in the shared checkpoint folder.
+windows, aggregates and joins that keep this layout, and no row moves again. Most periods of
+a key are Flat, and the later stages would only pass them on. So the labelled deltas are stored,
+and these rows go from there to the result. A bridge that several others read is stored too, in
+the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -80,6 +82,24 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _split_flat(bridge: DataFrame, keys: Sequence[str], calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that the later stages need, and the finished Flat ones, which they would only pass on.
+
+    The first have a column ``_joined``: the period before is one of the bridge's, so a balance without a row there was Flat.
+    A Flat row stays with them if no period follows, as no other row tells its balance.
+    """
+    periods = calendar.select("period_date", "prior_date")
+    known = lambda column, of, name: periods.select(F.col(of).alias(column), F.lit(True).alias(name)).distinct()
+    periods = periods.join(F.broadcast(known("period_date", "prior_date", "_followed")), "period_date", "left") \
+        .join(F.broadcast(known("prior_date", "period_date", "_joined")), "prior_date", "left") \
+        .select("period_date", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("_followed", "_joined")])
+    rows = _checkpoint(bridge.join(F.broadcast(periods), "period_date"))
+    done = (F.col("label") == "Flat") & F.col("_followed")
+    flat = rows.where(done).select(*keys, "period_date", "prior_date", F.lit("Flat").alias("source_label"), F.lit("Flat").alias("label"),
+                                   "prior_usd", "current_usd", "change_usd", "change_local")
+    return rows.where(~done).drop("_followed"), flat
+
+
 def _other_months(ledger: DataFrame, keys: Sequence[str], months_per_period: int, before: DataFrame | None) -> DataFrame | None:
     """Balances that the win-back search needs besides the bridge's: months between quarter ends, or earlier periods."""
     if months_per_period > 1:
@@ -95,40 +115,46 @@ def group_bridge(ledger: DataFrame, grain: str = "product_group", months_per_per
                  starts: DataFrame | None = None, calendar: DataFrame | None = None, before: DataFrame | None = None) -> DataFrame:
     """The bridge per customer, currency and ``grain``, with ramps and lapsed renewals of each product if given."""
     keys = ["customer_id", "currency", grain]
+    calendar = _checkpoint(B.month_calendar(ledger, months_per_period)) if calendar is None else calendar
     d = B.classify(B.period_delta(ledger, [grain], calendar, months_per_period)).repartition("customer_id")
-    return _answered(d, ledger, keys, months_per_period, ramps, starts, before)
+    return _answered(d, ledger, keys, months_per_period, ramps, starts, calendar, before)
 
 
 def solution_bridge(ledger: DataFrame, groups: DataFrame, grain: str = "product_solution", months_per_period: int = 1,
                     ramps: DataFrame | None = None, starts: DataFrame | None = None, calendar: DataFrame | None = None,
                     before: DataFrame | None = None) -> DataFrame:
     keys = ["customer_id", "currency", grain]
+    calendar = _checkpoint(B.month_calendar(ledger, months_per_period)) if calendar is None else calendar
     d = B.classify(B.period_delta(ledger, [grain], calendar, months_per_period))
-    return _answered(inherit_movements(d, groups, keys), ledger, keys, months_per_period, ramps, starts, before)
+    return _answered(inherit_movements(d, groups, keys), ledger, keys, months_per_period, ramps, starts, calendar, before)
 
 
 def _answered(d: DataFrame, ledger: DataFrame, keys: Sequence[str], months_per_period: int, ramps: DataFrame | None,
-              starts: DataFrame | None, before: DataFrame | None) -> DataFrame:
+              starts: DataFrame | None, calendar: DataFrame, before: DataFrame | None) -> DataFrame:
     """The later stages, which both product grains share."""
-    d = B.product_swaps(B.price_uplift(B.cross_and_downsell(d), inclusive=True))
+    d, flat = _split_flat(B.cross_and_downsell(d), keys, calendar)
+    d = B.product_swaps(B.price_uplift(d.repartition("customer_id"), inclusive=True))
     d = B.apply_winbacks(d, keys, ("New", "Cross-sell"), months_per_period=months_per_period,
                          others=_other_months(ledger, keys, months_per_period, before))
     if starts is not None:
         d = lapsed_in_bridge(d, starts)
-    return answer_movements(merge_labels(d, keys), keys, ramps, before=before)
+    # like the swaps, no local change without one in USD
+    return answer_movements(merge_labels(d, keys), keys, ramps, before=before).unionByName(
+        flat.withColumn("change_local", F.lit(0).cast(MONEY2)))
 
 
 def customer_bridge(ledger: DataFrame, groups: DataFrame, lines: DataFrame | None = None,
                     accounts: DataFrame | None = None, ramps: DataFrame | None = None, months_per_period: int = 1,
                     calendar: DataFrame | None = None, before: DataFrame | None = None) -> DataFrame:
     keys = ["customer_id", "currency"]
-    calendar = B.month_calendar(ledger, months_per_period) if calendar is None else calendar
-    d = inherit_movements(B.classify(B.period_delta(ledger, (), calendar, months_per_period)), groups, keys)
+    calendar = _checkpoint(B.month_calendar(ledger, months_per_period)) if calendar is None else calendar
+    d, flat = _split_flat(B.classify(B.period_delta(ledger, (), calendar, months_per_period)), keys, calendar)
+    d = inherit_movements(d, groups, keys)
     d = B.apply_winbacks(B.price_uplift(d), keys, months_per_period=months_per_period,
                          others=_other_months(ledger, keys, months_per_period, before))
     if lines is not None:
         d = lapsed_in_bridge(d, B.latest_contract_start(lines))
-    d = answer_movements(merge_labels(d, keys), keys, ramps, before=before)
+    d = answer_movements(merge_labels(d, keys), keys, ramps, before=before).unionByName(flat)
     return d if accounts is None else B.annotate_bridge(d, ledger, accounts, calendar)
 
 
@@ -140,6 +166,7 @@ def all_bridges(ledger: DataFrame, lines: DataFrame | None = None, accounts: Dat
     ``products`` has the ``ramps`` and ``starts`` of each product grain, see ``product_terms``.
     """
     products, before = products or {"product_group": {}, "product_solution": {}}, before or {}
+    calendar = _checkpoint(B.month_calendar(ledger, months_per_period)) if calendar is None else calendar
     same = {"months_per_period": months_per_period, "calendar": calendar}
     groups = _checkpoint(group_bridge(ledger, before=before.get("group"), **same, **products["product_group"]))
     return {

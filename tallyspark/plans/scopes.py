@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 
 from tallyspark.functions.money import MONEY2
 from tallyspark.plans import migration as M
+from tallyspark.plans.bridge import month_calendar
 from tallyspark.plans.bridges import _checkpoint, customer_bridge, group_bridge, solution_bridge
 from tallyspark.session import job_folder
 from tallyspark.sources.tables import Tables
 
 #: Scopes by name: a condition on ``product_solution``.
 SCOPES = {"total": "true", "cloud": "product_solution LIKE '%Cloud'", "platform": "product_solution = 'Core Platform'"}
-#: Every row is in this one. It gives the periods, which are those of the whole ledger, and the migrations.
+#: Every row is in this one. It gives the migrations. A scope of all rows takes its place.
 WHOLE = ""
 
 
@@ -49,12 +50,15 @@ def scoped_customer_bridges(ledger: DataFrame, catalog: DataFrame, pathways: Dat
 
     Each migration of a product solution counts once in each scope that the solution is in.
     """
-    rows = in_scopes(ledger, {WHOLE: "true", **scopes})
-    groups = _checkpoint(group_bridge(rows))
-    customers = _checkpoint(customer_bridge(rows, groups).where(_scope() != WHOLE))
-    whole = _out_of_scopes(groups.where(_scope() == WHOLE)).drop("scope")
+    total = next((name for name, condition in scopes.items() if condition == "true"), WHOLE)
+    rows = in_scopes(ledger, {total: "true", **scopes})
+    calendar = _checkpoint(month_calendar(ledger))
+    groups = _checkpoint(group_bridge(rows, calendar=calendar))
+    customers = _checkpoint(customer_bridge(in_scopes(ledger, scopes), groups, calendar=calendar))
+    whole = _out_of_scopes(groups.where(_scope() == total)).drop("scope")
     migs = _checkpoint(M.migrations(M.pathway_bridge(ledger, catalog), pathways))
-    solutions = M.migrate_solutions(solution_bridge(ledger, whole), _checkpoint(M.migrate_groups(whole, migs)))
+    able = lambda rows: rows.where(F.col("label").isin(*M.MIGRATABLE))  # only migrations are wanted of these bridges
+    solutions = M.migrate_solutions(able(solution_bridge(ledger, whole, calendar=calendar)), _checkpoint(M.migrate_groups(able(whole), migs)))
     moved = _checkpoint(solutions.where(M.is_migration()))
     matches = M.match_customer_migrations(customers, in_scopes(moved, scopes))
     return _out_of_scopes(M.migrate_customers(customers, matches))

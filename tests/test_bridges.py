@@ -101,3 +101,22 @@ def test_shared_steps_are_stored_in_columns(spark):
     assert stored.schema == rows.schema and stored.collect() == rows.collect()
     assert stored.inputFiles() and all(f.endswith(".parquet") for f in stored.inputFiles())
     assert bridges._checkpoint(rows.limit(0)).isEmpty()
+
+
+def test_flat_rows_skip_the_later_stages(spark, monkeypatch):
+    # no ledger in April: only March's Flat row tells what customer 1 had before it returned in May
+    rows = [(D(2021, m, d), 1, "A", 100.0) for m, d in ((1, 31), (2, 28), (3, 31), (6, 30))] + [
+        (D(2021, m, d), 2, "A", 70.0) for m, d in ((1, 31), (2, 28), (3, 31), (5, 31), (6, 30))]
+    passed, answer = [], bridges.answer_movements
+    monkeypatch.setattr(bridges, "answer_movements", lambda rows, *a, **b: passed.append(rows) or answer(rows, *a, **b))
+    got = {(r.period_date.month, r.customer_id, r.label): int(r.change_usd) for r in bridges.group_bridge(ledger_rows(spark, rows)).collect()}
+    assert got == {(2, 1, "Flat"): 0, (3, 1, "Flat"): 0, (6, 1, "Winback"): 100, (2, 2, "Flat"): 0, (3, 2, "Flat"): 0, (5, 2, "Winback"): 70, (6, 2, "Flat"): 0}
+    assert {(r.period_date.month, r.customer_id) for r in passed[0].where("label = 'Flat'").collect()} == {(3, 1), (3, 2), (6, 2)}
+
+
+def test_win_backs_see_the_balances_of_flat_months(spark):
+    stamp = lambda m, d, group, usd: (D(2021, m, d), 1, f"SKU-{group}", "Fam", group, "Sol", "USD", 1.0, usd, usd, "N", "Ent", "SMB", "EMEA", "billing", STAMP)
+    ledger = spark.createDataFrame([stamp(m, d, "A", 60.0) for m, d in ((1, 31), (2, 28), (3, 31), (4, 30))] + [stamp(4, 30, "B", 90.0)], LEDGER_SCHEMA)
+    got = bridges.solution_bridge(ledger, bridges.group_bridge(ledger)).where("period_date = '2021-04-30'").collect()
+    # the solution takes over the group's Cross-sell of 90, of which 60 were held in February
+    assert {(r.label, int(r.change_usd)) for r in got} == {("Winback", 60), ("Up Sell", 30)}
