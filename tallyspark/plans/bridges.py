@@ -253,9 +253,15 @@ def run_product_solution_bridge(spark: SparkSession, base: str) -> DataFrame:
     return solution_bridge(t.arr_ledger, group_bridge(t.arr_ledger), **product_terms(t, "product_solution"))
 
 
+def monthly_customer_bridge(t: Tables, accounts: DataFrame | None = None) -> DataFrame:
+    """The customer bridge; with names and selling entities only if ``accounts`` are given, as these take another pass over the ledger."""
+    calendar = _checkpoint(B.month_calendar(t.arr_ledger))
+    return customer_bridge(t.arr_ledger, group_bridge(t.arr_ledger, calendar=calendar), t.contract_lines, accounts, _ramps(t), calendar=calendar)
+
+
 def run_customer_bridge(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
-    return customer_bridge(t.arr_ledger, group_bridge(t.arr_ledger), t.contract_lines, t.accounts, _ramps(t))
+    return monthly_customer_bridge(t, t.accounts)
 
 
 def run_quarterly_customer_bridge(spark: SparkSession, base: str) -> DataFrame:
@@ -270,7 +276,7 @@ def run_bridge_backfill(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _customer_stage(spark: SparkSession, base: str, labels: Sequence[str]) -> DataFrame:
-    bridge = run_customer_bridge(spark, base)
+    bridge = monthly_customer_bridge(Tables(spark, base))
     return bridge.where(F.col("label").isin(*labels)).select(
         "period_date", "customer_id", "currency", "source_label", "label", "change_usd", "change_local")
 

@@ -200,6 +200,15 @@ def test_product_markers_pair_winback_with_churn(spark):
     assert restated == []
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_reversals_do_without_names_and_entities(spark):
+    from tallyspark.plans import bridges
+    assert not any("accounts" in f for f in bridges.run_expansion_reversals(spark, data_dir("sf0.01")).inputFiles())
+
+
 def test_reversed_gains_leave_the_ledger(spark):
     from tallyspark.plans import bridges
     # made-up ledger: an up sell in February is reversed in April; two rows share each month, one of them overage
