@@ -32,7 +32,7 @@ shuffle of the period deltas.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -291,20 +291,27 @@ def migrate_customers(customers: DataFrame, matches: DataFrame) -> DataFrame:
     return _relabel(j, "_path")
 
 
+def movements_only(bridge: DataFrame, migrate: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """A stored ``bridge`` after ``migrate``, which gets only the movements that may be migrations; the others stay as they are."""
+    able = F.col("label").isin(*MIGRATABLE) & (F.col("change_usd") != 0)
+    return migrate(bridge.where(able)).unionByName(bridge.where(~able), allowMissingColumns=True)
+
+
 def plain_bridges(ledger: DataFrame) -> dict:
     """Group, solution and customer bridges before migrations are attributed."""
-    groups = _checkpoint(group_bridge(ledger))
-    return {"plain_group": groups, "plain_solution": _checkpoint(solution_bridge(ledger, groups)),
-            "plain_customer": _checkpoint(customer_bridge(ledger, groups))}
+    calendar = _checkpoint(B.month_calendar(ledger))
+    groups = _checkpoint(group_bridge(ledger, calendar=calendar))
+    return {"plain_group": groups, "plain_solution": _checkpoint(solution_bridge(ledger, groups, calendar=calendar)),
+            "plain_customer": _checkpoint(customer_bridge(ledger, groups, calendar=calendar))}
 
 
 def attribute(plain: dict, ledger: DataFrame, catalog: DataFrame, pathways: DataFrame) -> dict:
     """The bridges of ``plain_bridges`` with the migrations that the pathway names in ``catalog`` give."""
     migs = _checkpoint(migrations(pathway_bridge(ledger, catalog), pathways))
-    groups = _checkpoint(migrate_groups(plain["plain_group"], migs))
-    solutions = _checkpoint(migrate_solutions(plain["plain_solution"], groups))
+    groups = _checkpoint(movements_only(plain["plain_group"], lambda rows: migrate_groups(rows, migs)))
+    solutions = _checkpoint(movements_only(plain["plain_solution"], lambda rows: migrate_solutions(rows, groups)))
     matches = match_customer_migrations(plain["plain_customer"], solutions)
-    customers = migrate_customers(plain["plain_customer"], matches)
+    customers = movements_only(plain["plain_customer"], lambda rows: migrate_customers(rows, matches))
     return {"migrations": migs, "group": groups, "solution": solutions, "customer": customers, "matches": matches}
 
 
@@ -460,7 +467,7 @@ def run_first_positive_migrations(spark: SparkSession, base: str) -> DataFrame:
 def run_migrate_groups(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     migs = _checkpoint(migrations(pathway_bridge(t.arr_ledger, t.sku_catalog), t.pathways))
-    return migrate_groups(group_bridge(t.arr_ledger), migs)
+    return movements_only(_checkpoint(group_bridge(t.arr_ledger)), lambda rows: migrate_groups(rows, migs))
 
 
 def run_customer_migration_match(spark: SparkSession, base: str) -> DataFrame:

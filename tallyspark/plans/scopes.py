@@ -61,7 +61,7 @@ def scoped_customer_bridges(ledger: DataFrame, catalog: DataFrame, pathways: Dat
     solutions = M.migrate_solutions(able(solution_bridge(ledger, whole, calendar=calendar)), _checkpoint(M.migrate_groups(able(whole), migs)))
     moved = _checkpoint(solutions.where(M.is_migration()))
     matches = M.match_customer_migrations(customers, in_scopes(moved, scopes))
-    return _out_of_scopes(M.migrate_customers(customers, matches))
+    return _out_of_scopes(M.movements_only(customers, lambda rows: M.migrate_customers(rows, matches)))
 
 
 def migrated_parts(bridges: DataFrame) -> DataFrame:

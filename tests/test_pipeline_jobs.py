@@ -209,6 +209,15 @@ def test_reversals_do_without_names_and_entities(spark):
     assert not any("accounts" in f for f in bridges.run_expansion_reversals(spark, data_dir("sf0.01")).inputFiles())
 
 
+def test_only_movements_are_matched_with_migrations(spark):
+    rows = spark.createDataFrame([("Flat", 0), ("Up Sell", 5), ("Up Sell", 0), ("Churn", -5)], "label string, change_usd int")
+    seen = []
+    got = migration.movements_only(rows, lambda able: seen.append(able) or able.withColumn("migration_pathway", F.lit("a -> b")))
+    assert [tuple(r) for r in seen[0].collect()] == [("Up Sell", 5)]
+    assert sorted(map(str, map(tuple, got.collect()))) == sorted(map(str, [
+        ("Flat", 0, None), ("Up Sell", 5, "a -> b"), ("Up Sell", 0, None), ("Churn", -5, None)]))
+
+
 def test_reversed_gains_leave_the_ledger(spark):
     from tallyspark.plans import bridges
     # made-up ledger: an up sell in February is reversed in April; two rows share each month, one of them overage
