@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.money import WIDE
 from tallyspark.operators.core import not_overage
 from tallyspark.plans.bridge import customer_movements
+from tallyspark.plans.bridges import _checkpoint
 from tallyspark.sources.tables import Tables
 
 #: Quantiles reported by ``arr_quantiles``.
@@ -100,7 +101,7 @@ def churn_risk(ledger: DataFrame, holdout_months: int = 6):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
     from pyspark.ml.feature import StandardScaler, VectorAssembler
 
-    feats = churn_features(ledger)
+    feats = _checkpoint(churn_features(ledger))  # fitting, scaling, measuring and scoring each read them
     last_month = ledger.agg(F.max("snapshot_date")).first()[0]
     feats = feats.withColumn("_last", F.lit(last_month).cast("date"))
     labelled = feats.where(F.col("snapshot_date") < F.col("_last")) \

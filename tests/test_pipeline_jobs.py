@@ -274,8 +274,9 @@ def test_customer_metadata_takes_latest_known_values(spark):
 
 
 def test_churn_model_beats_chance_on_held_out_months(spark):
-    _, metrics = stats.churn_risk(Tables(spark, data_dir("sf0.01")).arr_ledger)
+    scores, metrics = stats.churn_risk(Tables(spark, data_dir("sf0.01")).arr_ledger)
     assert metrics.first().holdout_auc > 0.55
+    assert "Exchange" not in plan_of(scores)  # the features are not computed again for the scores
 
 
 def test_stitch_history_end_to_end(spark):
