@@ -169,7 +169,8 @@ def fill_winback_gaps(ledger: DataFrame, days: int = MATCH_DAYS) -> DataFrame:
 
 def restated_ledger(ledger: DataFrame, customer_bridge: DataFrame) -> DataFrame:
     """The ledger after restatement and gap filling, in ledger columns, for rebuilding bridges."""
-    r = restate(ledger, reversal_markers(customer_bridge).where(LEDGER_MARKERS))
+    from tallyspark.plans.bridges import _checkpoint
+    r = restate(ledger, _checkpoint(reversal_markers(customer_bridge).where(LEDGER_MARKERS)))  # read more than once
     new = {"arr_usd": F.col("arr_usd_new"), "arr_local": F.col("arr_local_new")}
     gaps = fill_winback_gaps(ledger).withColumn("record_source", F.lit("restated"))
     return r.withColumns(new).select(*ledger.columns).unionByName(gaps.select(*ledger.columns))
@@ -178,8 +179,8 @@ def restated_ledger(ledger: DataFrame, customer_bridge: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- jobs
 
 def _customer_bridge(spark: SparkSession, base: str) -> DataFrame:
-    from tallyspark.plans.bridges import run_customer_bridge
-    return run_customer_bridge(spark, base)
+    from tallyspark.plans.bridges import monthly_customer_bridge
+    return monthly_customer_bridge(Tables(spark, base))
 
 
 def run_reversal_markers(spark: SparkSession, base: str) -> DataFrame:
@@ -216,8 +217,7 @@ def run_ending_arr_restatement(spark: SparkSession, base: str) -> DataFrame:
     from tallyspark.plans.bridges import _checkpoint, customer_bridge, group_bridge
     t = Tables(spark, base)
     restated = _checkpoint(restated_ledger(t.arr_ledger, _customer_bridge(spark, base)))
-    groups = _checkpoint(group_bridge(restated))
-    return customer_bridge(restated, groups, t.contract_lines, t.accounts)
+    return customer_bridge(restated, group_bridge(restated), t.contract_lines, t.accounts)
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)

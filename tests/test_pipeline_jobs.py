@@ -204,6 +204,14 @@ def plan_of(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_restated_ledger_builds_its_bridge_once(spark):
+    from tallyspark.plans import bridges
+    led = ledger_rows(spark, [(D(2021, 1, 31), 1, "A1", "A", 100.0), (D(2021, 2, 28), 1, "A1", "A", 200.0), (D(2021, 3, 31), 1, "A1", "A", 100.0)])
+    restated = restate.restated_ledger(led, bridges.customer_bridge(led, bridges.group_bridge(led)))
+    assert "MapInArrow" not in plan_of(restated)
+    assert sorted(r.arr_usd for r in restated.collect()) == [100.0, 100.0, 100.0]
+
+
 def test_reversals_do_without_names_and_entities(spark):
     from tallyspark.plans import bridges
     assert not any("accounts" in f for f in bridges.run_expansion_reversals(spark, data_dir("sf0.01")).inputFiles())
