@@ -207,7 +207,9 @@ def product_swaps(bridge: DataFrame, tol: float = 1.0) -> DataFrame:
     parts = F.when(~q, whole).when(F.abs(F.col("_net")) <= tol, all_swap).otherwise(split)
     out = df.withColumn("_p", F.explode(parts))
     ratio = F.when(F.col("change_usd") == 0, F.lit(0)).otherwise(F.col("_p.c") / F.col("change_usd"))
-    out = out.withColumn("change_local", (F.col("change_local") * ratio).cast(MONEY2)) \
+    whole_row = (F.col("_p.c") == F.col("change_usd")) & (F.col("change_usd") != 0)
+    local = F.when(whole_row, F.col("change_local")).otherwise(F.col("change_local") * ratio)  # few rows need the long division
+    out = out.withColumn("change_local", local.cast(MONEY2)) \
         .withColumn("label", F.col("_p.l")).withColumn("change_usd", F.col("_p.c").cast(MONEY2))
     return out.drop("_p", "_n", "_npos", "_nneg", "_offset", "_net")
 

@@ -14,8 +14,8 @@ Each bridge is the same chain of stages over a different key:
 All periods run in one plan. Every stage stays within one customer, so the period deltas
 (far fewer rows than the ledger) are dealt out by customer once; the later stages are
 windows, aggregates and joins that keep this layout, and no row moves again. Most periods of
-a key are Flat, and the later stages would only pass them on. So the labelled deltas are stored,
-and these rows go from there to the result. A bridge that several others read is stored too, in
+a key are Flat, and the later stages would only pass them on. So the labelled deltas are stored
+as soon as they are summed, and these rows go from there to the result, neither dealt out nor sorted. A bridge that several others read is stored too, in
 the shared checkpoint folder.
 """
 
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyspark.functions.money import MONEY2
-from tallyspark.operators.core import carve
+from tallyspark.operators.core import carve, null_safe_join
 from tallyspark.plans import bridge as B
 from tallyspark.plans.reversals import answer_movements
 from tallyspark.session import job_folder
@@ -100,6 +100,17 @@ def _split_flat(bridge: DataFrame, keys: Sequence[str], calendar: DataFrame) ->
     return rows.where(~done).drop("_followed"), flat
 
 
+def _beside_flat(moving: DataFrame, flat: DataFrame) -> DataFrame:
+    """``moving`` with the ``flat`` balances that its customers hold while a product comes or goes.
+
+    These decide between New and Cross-sell, Churn and Downsell. Column ``_aside`` marks them, as they are not part of the bridge.
+    """
+    turns = moving.where(F.col("label").isin("New", "Churn")).select("period_date", "customer_id").distinct()
+    held = flat.where(F.col("current_usd") > 0).select(*CUSTOMER_SCOPE, "label", "prior_usd", "current_usd", "change_usd", "change_local")
+    held = null_safe_join(held, turns, ["period_date", "customer_id"], "left_semi")
+    return moving.unionByName(held.withColumn("_aside", F.lit(True)), allowMissingColumns=True)
+
+
 def _other_months(ledger: DataFrame, keys: Sequence[str], months_per_period: int, before: DataFrame | None) -> DataFrame | None:
     """Balances that the win-back search needs besides the bridge's: months between quarter ends, or earlier periods."""
     if months_per_period > 1:
@@ -116,8 +127,8 @@ def group_bridge(ledger: DataFrame, grain: str = "product_group", months_per_per
     """The bridge per customer, currency and ``grain``, with ramps and lapsed renewals of each product if given."""
     keys = ["customer_id", "currency", grain]
     calendar = _checkpoint(B.month_calendar(ledger, months_per_period)) if calendar is None else calendar
-    d = B.classify(B.period_delta(ledger, [grain], calendar, months_per_period)).repartition("customer_id")
-    return _answered(d, ledger, keys, months_per_period, ramps, starts, calendar, before)
+    d, flat = _split_flat(B.classify(B.period_delta(ledger, [grain], calendar, months_per_period)), keys, calendar)
+    return _answered(_beside_flat(d, flat).repartition("customer_id"), flat, ledger, keys, months_per_period, ramps, starts, before)
 
 
 def solution_bridge(ledger: DataFrame, groups: DataFrame, grain: str = "product_solution", months_per_period: int = 1,
@@ -125,15 +136,15 @@ def solution_bridge(ledger: DataFrame, groups: DataFrame, grain: str = "product_
                     before: DataFrame | None = None) -> DataFrame:
     keys = ["customer_id", "currency", grain]
     calendar = _checkpoint(B.month_calendar(ledger, months_per_period)) if calendar is None else calendar
-    d = B.classify(B.period_delta(ledger, [grain], calendar, months_per_period))
-    return _answered(inherit_movements(d, groups, keys), ledger, keys, months_per_period, ramps, starts, calendar, before)
+    d, flat = _split_flat(B.classify(B.period_delta(ledger, [grain], calendar, months_per_period)), keys, calendar)
+    return _answered(inherit_movements(_beside_flat(d, flat), groups, keys), flat, ledger, keys, months_per_period, ramps, starts, before)
 
 
-def _answered(d: DataFrame, ledger: DataFrame, keys: Sequence[str], months_per_period: int, ramps: DataFrame | None,
-              starts: DataFrame | None, calendar: DataFrame, before: DataFrame | None) -> DataFrame:
-    """The later stages, which both product grains share."""
-    d, flat = _split_flat(B.cross_and_downsell(d), keys, calendar)
-    d = B.product_swaps(B.price_uplift(d.repartition("customer_id"), inclusive=True))
+def _answered(d: DataFrame, flat: DataFrame, ledger: DataFrame, keys: Sequence[str], months_per_period: int, ramps: DataFrame | None,
+              starts: DataFrame | None, before: DataFrame | None) -> DataFrame:
+    """The later stages, which both product grains share, and the finished ``flat`` rows."""
+    d = B.cross_and_downsell(d).where(F.col("_aside").isNull()).drop("_aside")
+    d = B.product_swaps(B.price_uplift(d, inclusive=True))
     d = B.apply_winbacks(d, keys, ("New", "Cross-sell"), months_per_period=months_per_period,
                          others=_other_months(ledger, keys, months_per_period, before))
     if starts is not None:

@@ -120,3 +120,19 @@ def test_win_backs_see_the_balances_of_flat_months(spark):
     got = bridges.solution_bridge(ledger, bridges.group_bridge(ledger)).where("period_date = '2021-04-30'").collect()
     # the solution takes over the group's Cross-sell of 90, of which 60 were held in February
     assert {(r.label, int(r.change_usd)) for r in got} == {("Winback", 60), ("Up Sell", 30)}
+
+
+def test_only_flat_balances_beside_a_turn_reach_the_later_stages(spark):
+    jan, feb, mar = D(2021, 1, 31), D(2021, 2, 28), D(2021, 3, 31)
+    ledger = ledger_rows(spark, [
+        # customer 1 keeps A while B comes in February and C goes in March; customer 2 only keeps A
+        (jan, 1, "A", 100.0), (feb, 1, "A", 100.0), (mar, 1, "A", 100.0), (feb, 1, "B", 50.0), (mar, 1, "B", 50.0), (jan, 1, "C", 20.0), (feb, 1, "C", 20.0),
+        (jan, 2, "A", 100.0), (feb, 2, "A", 100.0), (mar, 2, "A", 100.0)])
+    calendar = B.month_calendar(ledger)
+    keys = ["customer_id", "currency", "product_group"]
+    moving, flat = bridges._split_flat(B.classify(B.period_delta(ledger, ["product_group"], calendar)), keys, calendar)
+    aside = bridges._beside_flat(moving, flat).where("_aside").select("period_date", "customer_id", "label").collect()
+    assert [tuple(r) for r in aside] == [(feb, 1, "Flat")] * 2
+    got = {(r.period_date, r.customer_id, r.product_group): r.label for r in bridges.group_bridge(ledger).collect()}
+    assert got == {(feb, 1, "A"): "Flat", (feb, 1, "B"): "Cross-sell", (feb, 1, "C"): "Flat", (mar, 1, "A"): "Flat",
+                   (mar, 1, "B"): "Flat", (mar, 1, "C"): "Downsell", (feb, 2, "A"): "Flat", (mar, 2, "A"): "Flat"}
