@@ -41,12 +41,15 @@ def month_calendar(ledger: DataFrame, months_per_period: int = 1) -> DataFrame:
     first = months.agg(F.min("snapshot_date").alias("_first"))
     cal = months.join(F.broadcast(first), F.col("snapshot_date") > F.col("_first")).select(
         F.col("snapshot_date").alias("period_date"))
+    return cal.select(*_period_columns(months_per_period), "period_date")
+
+
+def _period_columns(months_per_period: int) -> list[Column]:
+    """Name and prior date of the period that ends at ``period_date``."""
     fmt = "yyyy'M'MM"
     label = F.date_format("period_date", fmt) if months_per_period == 1 else F.concat(
         F.year("period_date").cast("string"), F.lit("Q"), F.quarter("period_date").cast("string"))
-    return cal.select(label.alias("period"),
-                      F.last_day(F.add_months("period_date", -months_per_period)).alias("prior_date"),
-                      "period_date")
+    return [label.alias("period"), F.last_day(F.add_months("period_date", -months_per_period)).alias("prior_date")]
 
 
 # ---------------------------------------------------------------- B1: deltas
@@ -58,12 +61,15 @@ def period_delta(ledger: DataFrame, grain: Sequence[str] = (), calendar: DataFra
     Missing sides are 0; balances are exact decimal sums rounded half up to cents.
     """
     keys = ["period", "period_date", "prior_date", *CUSTOMER_KEY, *grain]
-    return _with_changes(period_sums(ledger, grain, calendar, months_per_period), keys)
+    return _with_changes(period_sums(ledger, grain, calendar, months_per_period).select("*", *_period_columns(months_per_period)), keys)
 
 
 def period_sums(ledger: DataFrame, grain: Sequence[str] = (), calendar: DataFrame | None = None,
                 months_per_period: int = 1) -> DataFrame:
-    """The exact sums behind ``period_delta``: p_usd, c_usd, p_loc and c_loc, null where a side has no rows."""
+    """The exact sums behind ``period_delta``: p_usd, c_usd, p_loc and c_loc, null where a side has no rows.
+
+    ``period_date`` alone stands for the period, as its name and prior date would widen every row on the way.
+    """
     grain = list(grain)
     cal = calendar if calendar is not None else month_calendar(ledger, months_per_period)
     rows = ledger.where(not_overage()).select(
@@ -77,7 +83,7 @@ def period_sums(ledger: DataFrame, grain: Sequence[str] = (), calendar: DataFram
     j = rows.join(F.broadcast(cal), F.col("_r.pd") == F.col("period_date"))
     j = j.where(F.col("_r.cur") | (F.col("snapshot_date") == F.col("prior_date")))
     cur = F.col("_r.cur")
-    return j.groupBy("period", "period_date", "prior_date", *CUSTOMER_KEY, *grain).agg(
+    return j.groupBy("period_date", *CUSTOMER_KEY, *grain).agg(
         F.sum(F.when(~cur, F.col("_usd"))).alias("p_usd"), F.sum(F.when(cur, F.col("_usd"))).alias("c_usd"),
         F.sum(F.when(~cur, F.col("_loc"))).alias("p_loc"), F.sum(F.when(cur, F.col("_loc"))).alias("c_loc"))
 
@@ -323,8 +329,17 @@ def lapsed_renewals(winback_rows: DataFrame, lines: DataFrame, days: int = 94) -
 def ramp_totals(lines: DataFrame, intervals: DataFrame, rates: DataFrame, catalog: DataFrame | None = None,
                 grain: str | None = None, months_per_period: int = 1) -> DataFrame:
     """Scheduled ramp ARR in USD per customer, currency and period end, and per ``grain`` of the SKU's ``catalog`` row if named."""
+    return sum_ramps(ramp_amounts(lines, intervals, rates), catalog, grain, months_per_period)
+
+
+def ramp_amounts(lines: DataFrame, intervals: DataFrame, rates: DataFrame) -> DataFrame:
+    """Every scheduled ramp with its customer, SKU, month end and constant rate, to be summed by ``sum_ramps``."""
     from tallyspark.plans.billing import ramp_steps, with_rates
-    r = with_rates(ramp_steps(lines, intervals).withColumn("fx_month", F.col("month_end")), rates)
+    return with_rates(ramp_steps(lines, intervals).withColumn("fx_month", F.col("month_end")), rates).select(
+        "customer_id", "currency", "sku", "month_end", "ramp_local", "rate_cc")
+
+
+def sum_ramps(r: DataFrame, catalog: DataFrame | None = None, grain: str | None = None, months_per_period: int = 1) -> DataFrame:
     by = [grain] if grain else []
     if grain:
         r = r.join(broadcast_if_small(catalog.select("sku", grain)), "sku")

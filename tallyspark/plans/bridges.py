@@ -15,8 +15,8 @@ All periods run in one plan. Every stage stays within one customer, so the perio
 (far fewer rows than the ledger) are dealt out by customer once; the later stages are
 windows, aggregates and joins that keep this layout, and no row moves again. Most periods of
 a key are Flat, and the later stages would only pass them on. So the labelled deltas are stored
-as soon as they are summed, and these rows go from there to the result, neither dealt out nor sorted. A bridge that several others read is stored too, in
-the shared checkpoint folder.
+as soon as they are summed, and these rows go from there to the result, neither dealt out nor sorted. Of a bridge with several readers the
+movements are stored too, in the shared checkpoint folder; its Flat rows are read from where they are.
 """
 
 from __future__ import annotations
@@ -93,13 +93,18 @@ def _split_flat(bridge: DataFrame, keys: Sequence[str], calendar: DataFrame) ->
     periods = periods.join(F.broadcast(known("period_date", "prior_date", "_followed")), "period_date", "left") \
         .join(F.broadcast(known("prior_date", "period_date", "_joined")), "prior_date", "left") \
         .select("period_date", *[F.coalesce(c, F.lit(False)).alias(c) for c in ("_followed", "_joined")])
-    rows = _checkpoint(bridge.join(F.broadcast(periods), "period_date"))
+    rows = _checkpoint(bridge.drop("period", "prior_local", "current_local").join(F.broadcast(periods), "period_date"))
     done = (F.col("label") == "Flat") & F.col("_followed")
     flat = rows.where(done).select(*keys, "period_date", "prior_date", F.lit("Flat").alias("source_label"), F.lit("Flat").alias("label"),
-                                   "prior_usd", "current_usd", "change_usd", "change_local")
+                                   "prior_usd", "current_usd", F.lit(0).cast(MONEY2).alias("change_usd"), "change_local")
     return rows.where(~done).drop("_followed"), flat
 
 
+def _finished(movements: DataFrame, flat: DataFrame, shared: bool) -> DataFrame:
+    """The whole bridge. If it is ``shared``, the movements are stored; the ``flat`` rows are already."""
+    return (_checkpoint(movements) if shared else movements).unionByName(flat)
+
+
 def _beside_flat(moving: DataFrame, flat: DataFrame) -> DataFrame:
     """``moving`` with the ``flat`` balances that its customers hold while a product comes or goes.
 
@@ -120,28 +125,29 @@ def _other_months(ledger: DataFrame, keys: Sequence[str], months_per_period: int
 
 # ---------------------------------------------------------------- grains
 # ``calendar`` names the periods to build, by default all of the ledger. ``before`` is the finished bridge of
-# earlier periods, for a ledger without their months.
+# earlier periods, for a ledger without their months. A ``shared`` bridge can be read several times without being built anew.
 
 def group_bridge(ledger: DataFrame, grain: str = "product_group", months_per_period: int = 1, ramps: DataFrame | None = None,
-                 starts: DataFrame | None = None, calendar: DataFrame | None = None, before: DataFrame | None = None) -> DataFrame:
+                 starts: DataFrame | None = None, calendar: DataFrame | None = None, before: DataFrame | None = None,
+                 shared: bool = False) -> DataFrame:
     """The bridge per customer, currency and ``grain``, with ramps and lapsed renewals of each product if given."""
     keys = ["customer_id", "currency", grain]
     calendar = _checkpoint(B.month_calendar(ledger, months_per_period)) if calendar is None else calendar
     d, flat = _split_flat(B.classify(B.period_delta(ledger, [grain], calendar, months_per_period)), keys, calendar)
-    return _answered(_beside_flat(d, flat).repartition("customer_id"), flat, ledger, keys, months_per_period, ramps, starts, before)
+    return _answered(_beside_flat(d, flat).repartition("customer_id"), flat, ledger, keys, months_per_period, ramps, starts, before, shared)
 
 
 def solution_bridge(ledger: DataFrame, groups: DataFrame, grain: str = "product_solution", months_per_period: int = 1,
                     ramps: DataFrame | None = None, starts: DataFrame | None = None, calendar: DataFrame | None = None,
-                    before: DataFrame | None = None) -> DataFrame:
+                    before: DataFrame | None = None, shared: bool = False) -> DataFrame:
     keys = ["customer_id", "currency", grain]
     calendar = _checkpoint(B.month_calendar(ledger, months_per_period)) if calendar is None else calendar
     d, flat = _split_flat(B.classify(B.period_delta(ledger, [grain], calendar, months_per_period)), keys, calendar)
-    return _answered(inherit_movements(_beside_flat(d, flat), groups, keys), flat, ledger, keys, months_per_period, ramps, starts, before)
+    return _answered(inherit_movements(_beside_flat(d, flat), groups, keys), flat, ledger, keys, months_per_period, ramps, starts, before, shared)
 
 
 def _answered(d: DataFrame, flat: DataFrame, ledger: DataFrame, keys: Sequence[str], months_per_period: int, ramps: DataFrame | None,
-              starts: DataFrame | None, before: DataFrame | None) -> DataFrame:
+              starts: DataFrame | None, before: DataFrame | None, shared: bool) -> DataFrame:
     """The later stages, which both product grains share, and the finished ``flat`` rows."""
     d = B.cross_and_downsell(d).where(F.col("_aside").isNull()).drop("_aside")
     d = B.product_swaps(B.price_uplift(d, inclusive=True))
@@ -150,13 +156,13 @@ def _answered(d: DataFrame, flat: DataFrame, ledger: DataFrame, keys: Sequence[s
     if starts is not None:
         d = lapsed_in_bridge(d, starts)
     # like the swaps, no local change without one in USD
-    return answer_movements(merge_labels(d, keys), keys, ramps, before=before).unionByName(
-        flat.withColumn("change_local", F.lit(0).cast(MONEY2)))
+    flat = flat.withColumn("change_local", F.lit(0).cast(MONEY2))
+    return _finished(answer_movements(merge_labels(d, keys), keys, ramps, before=before), flat, shared)
 
 
 def customer_bridge(ledger: DataFrame, groups: DataFrame, lines: DataFrame | None = None,
                     accounts: DataFrame | None = None, ramps: DataFrame | None = None, months_per_period: int = 1,
-                    calendar: DataFrame | None = None, before: DataFrame | None = None) -> DataFrame:
+                    calendar: DataFrame | None = None, before: DataFrame | None = None, shared: bool = False) -> DataFrame:
     keys = ["customer_id", "currency"]
     calendar = _checkpoint(B.month_calendar(ledger, months_per_period)) if calendar is None else calendar
     d, flat = _split_flat(B.classify(B.period_delta(ledger, (), calendar, months_per_period)), keys, calendar)
@@ -165,25 +171,28 @@ def customer_bridge(ledger: DataFrame, groups: DataFrame, lines: DataFrame | Non
                          others=_other_months(ledger, keys, months_per_period, before))
     if lines is not None:
         d = lapsed_in_bridge(d, B.latest_contract_start(lines))
-    d = answer_movements(merge_labels(d, keys), keys, ramps, before=before).unionByName(flat)
+    d = _finished(answer_movements(merge_labels(d, keys), keys, ramps, before=before), flat, shared)
     return d if accounts is None else B.annotate_bridge(d, ledger, accounts, calendar)
 
 
 def all_bridges(ledger: DataFrame, lines: DataFrame | None = None, accounts: DataFrame | None = None,
                 ramps: DataFrame | None = None, months_per_period: int = 1, products: dict[str, dict] | None = None,
-                calendar: DataFrame | None = None, before: dict[str, DataFrame] | None = None) -> dict:
+                calendar: DataFrame | None = None, before: dict[str, DataFrame] | None = None, shared: bool = False) -> dict:
     """Group, solution and customer bridges; the group bridge is materialised first.
 
-    ``products`` has the ``ramps`` and ``starts`` of each product grain, see ``product_terms``.
+    ``products`` has the ``ramps`` and ``starts`` of each product grain, see ``product_terms``. If ``shared``, all three can be read several times.
     """
     products, before = products or {"product_group": {}, "product_solution": {}}, before or {}
     calendar = _checkpoint(B.month_calendar(ledger, months_per_period)) if calendar is None else calendar
     same = {"months_per_period": months_per_period, "calendar": calendar}
-    groups = _checkpoint(group_bridge(ledger, before=before.get("group"), **same, **products["product_group"]))
+    groups = group_bridge(ledger, before=before.get("group"), shared=True, **same, **products["product_group"])
+    customers = customer_bridge(ledger, groups, lines, accounts, ramps, before=before.get("customer"), **same,
+                                shared=shared and accounts is None)
     return {
         "group": groups,
-        "solution": solution_bridge(ledger, groups, before=before.get("solution"), **same, **products["product_solution"]),
-        "customer": customer_bridge(ledger, groups, lines, accounts, ramps, before=before.get("customer"), **same),
+        "solution": solution_bridge(ledger, groups, before=before.get("solution"), shared=shared, **same, **products["product_solution"]),
+        # names and selling entities take a pass over the ledger, so these rows are stored whole
+        "customer": _checkpoint(customers) if shared and accounts is not None else customers,
     }
 
 
@@ -221,7 +230,7 @@ def backfill_bridges(ledger: DataFrame, target: str, lines: DataFrame | None = N
                                                  "period", "left_anti")
     orders = [r.run_order for r in todo.select("run_order").orderBy("run_order").collect()]
     if orders:
-        bridges = {k: _checkpoint(v) for k, v in all_bridges(ledger, lines, accounts, ramps).items()}
+        bridges = all_bridges(ledger, lines, accounts, ramps, shared=True)
         cal = runs.select("period", "period_date")
         for start in range(0, len(orders), periods_per_batch):
             batch = orders[start:start + periods_per_batch]
@@ -242,16 +251,18 @@ def _ramps(t: Tables, grain: str | None = None, months_per_period: int = 1) -> D
     return B.ramp_totals(t.contract_lines, t.price_intervals, t.fx_rates, t.sku_catalog, grain, months_per_period)
 
 
-def product_terms(t: Tables, grain: str) -> dict:
-    """Scheduled ramps and contract starts of each customer's products."""
-    return {"ramps": _ramps(t, grain), "starts": B.latest_contract_start(t.contract_lines, t.sku_catalog, grain)}
+def product_terms(t: Tables, grain: str, steps: DataFrame | None = None) -> dict:
+    """Scheduled ramps and contract starts of each customer's products. ``steps`` are stored ``ramp_amounts``."""
+    ramps = _ramps(t, grain) if steps is None else B.sum_ramps(steps, t.sku_catalog, grain)
+    return {"ramps": ramps, "starts": B.latest_contract_start(t.contract_lines, t.sku_catalog, grain)}
 
 
 def full_bridges(t: Tables, ledger: DataFrame | None = None, calendar: DataFrame | None = None,
                  before: dict[str, DataFrame] | None = None) -> dict:
     """All three monthly bridges with everything that the billing tables tell about their movements."""
-    return all_bridges(t.arr_ledger if ledger is None else ledger, t.contract_lines, t.accounts, _ramps(t), calendar=calendar, before=before,
-                       products={grain: product_terms(t, grain) for grain in ("product_group", "product_solution")})
+    steps = _checkpoint(B.ramp_amounts(t.contract_lines, t.price_intervals, t.fx_rates))  # each bridge sums them by its own keys
+    return all_bridges(t.arr_ledger if ledger is None else ledger, t.contract_lines, t.accounts, B.sum_ramps(steps), calendar=calendar, before=before,
+                       products={grain: product_terms(t, grain, steps) for grain in ("product_group", "product_solution")})
 
 
 def run_product_group_bridge(spark: SparkSession, base: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The month close: bridges, exports and a frozen version of all of them in one run.
 
-The bridges are built once and stored; exports and tie-outs read them from there. All tables become visible
+Every table is built and stored once; exports and tie-outs read the bridges from there. All tables become visible
 together, see ``sources.sinks.commit_tables``.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyspark.functions.money import WIDE
 from tallyspark.operators.core import not_overage
 from tallyspark.plans import bridge as B
-from tallyspark.plans.bridges import _checkpoint, full_bridges
+from tallyspark.plans.bridges import full_bridges
 from tallyspark.plans.exports import customer_metadata, movement_export, planning_export
 from tallyspark.session import job_folder
 from tallyspark.sources.sinks import commit_tables
@@ -26,12 +26,12 @@ DEFAULT_TAG = "month_close"
 
 def close_month(t: Tables, root: str, tag: str) -> dict[str, DataFrame]:
     """Store the ledger, its bridges and the planning exports under ``root`` as version ``tag``, and return them."""
-    bridges = {grain: _checkpoint(rows) for grain, rows in full_bridges(t).items()}
-    ending = planning_export(t.arr_ledger)
+    bridges = full_bridges(t)
     return commit_tables(t.spark, root, tag, {
         "arr_ledger": t.arr_ledger, **{f"{grain}_bridge": bridges[grain] for grain in GRAINS},
-        "ending_arr": ending, "customer_metadata": customer_metadata(ending, t.arr_ledger, t.accounts),
-        "movements": movement_export(bridges)})
+        "ending_arr": planning_export(t.arr_ledger),
+        "customer_metadata": lambda stored: customer_metadata(stored["ending_arr"], t.arr_ledger, t.accounts),
+        "movements": lambda stored: movement_export({grain: stored[f"{grain}_bridge"] for grain in GRAINS})})
 
 
 def close_report(version: dict[str, DataFrame]) -> DataFrame:

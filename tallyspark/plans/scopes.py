@@ -53,8 +53,8 @@ def scoped_customer_bridges(ledger: DataFrame, catalog: DataFrame, pathways: Dat
     total = next((name for name, condition in scopes.items() if condition == "true"), WHOLE)
     rows = in_scopes(ledger, {total: "true", **scopes})
     calendar = _checkpoint(month_calendar(ledger))
-    groups = _checkpoint(group_bridge(rows, calendar=calendar))
-    customers = _checkpoint(customer_bridge(in_scopes(ledger, scopes), groups, calendar=calendar))
+    groups = group_bridge(rows, calendar=calendar, shared=True)
+    customers = customer_bridge(in_scopes(ledger, scopes), groups, calendar=calendar, shared=True)
     whole = _out_of_scopes(groups.where(_scope() == total)).drop("scope")
     migs = _checkpoint(M.migrations(M.pathway_bridge(ledger, catalog), pathways))
     able = lambda rows: rows.where(F.col("label").isin(*M.MIGRATABLE))  # only migrations are wanted of these bridges

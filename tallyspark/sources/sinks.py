@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as _dt
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,17 +69,23 @@ def publish_version(df: DataFrame, current_path: str, versions_path: str, tag: s
     overwrite_periods(df, current_path)
 
 
-def commit_tables(spark: SparkSession, root: str, tag: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def commit_tables(spark: SparkSession, root: str, tag: str,
+                  tables: dict[str, DataFrame | Callable[[dict[str, DataFrame]], DataFrame]]) -> dict[str, DataFrame]:
     """Store ``tables`` under ``root`` as the version ``tag``, all at once; returns them as stored.
 
     Every run writes to a folder of its own. Only when all tables are complete does a manifest
     name that folder, in one rename. So readers see the old version whole until they see the new one
     whole, also after a run that died. Folders of earlier runs stay until an
     administrator removes them.
+
+    A table that derives from others of the version is given as a function of those before it, as stored.
     """
     folder = f"{root.rstrip('/')}/data/{uuid.uuid4().hex}"
-    for name, df in tables.items():
+    stored = {}
+    for name, table in tables.items():
+        df = table(stored) if callable(table) else table
         df.write.parquet(f"{folder}/{name}")
+        stored[name] = spark.read.schema(df.schema).parquet(f"{folder}/{name}")
     manifests = f"{root.rstrip('/')}/versions/{tag}"
     jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyspark.plans import bridge as B
 from tallyspark.plans import bridges
-from tallyspark.sources.tables import LEDGER_SCHEMA, read_table
+from tallyspark.sources.tables import LEDGER_SCHEMA, Tables, read_table
 from tests.conftest import data_dir
 
 D = dt.date
@@ -136,3 +136,22 @@ def test_only_flat_balances_beside_a_turn_reach_the_later_stages(spark):
     got = {(r.period_date, r.customer_id, r.product_group): r.label for r in bridges.group_bridge(ledger).collect()}
     assert got == {(feb, 1, "A"): "Flat", (feb, 1, "B"): "Cross-sell", (feb, 1, "C"): "Flat", (mar, 1, "A"): "Flat",
                    (mar, 1, "B"): "Flat", (mar, 1, "C"): "Downsell", (feb, 2, "A"): "Flat", (mar, 2, "A"): "Flat"}
+
+
+def test_shared_bridges_read_flat_rows_from_where_they_are(spark):
+    jan, feb, mar = D(2021, 1, 31), D(2021, 2, 28), D(2021, 3, 31)
+    ledger = ledger_rows(spark, [(jan, 1, "A", 100.0), (feb, 1, "A", 100.0), (mar, 1, "A", 150.0), (jan, 2, "A", 70.0), (feb, 2, "A", 70.0), (mar, 2, "A", 70.0)])
+    shared = bridges.group_bridge(ledger, shared=True)
+    assert shared.exceptAll(bridges.group_bridge(ledger)).isEmpty() and shared.count() == 4
+    moved = shared.where("change_usd <> 0")
+    plan = moved._jdf.queryExecution().optimizedPlan().toString()
+    assert "MapInArrow" not in plan and "Union" not in plan  # neither built anew nor searched for among Flat rows
+    assert [(r.period_date, r.customer_id, r.label) for r in moved.collect()] == [(mar, 1, "Up Sell")]
+
+
+def test_ramp_steps_are_found_once_for_all_bridges(spark, sf001, monkeypatch):
+    found, amounts = [], B.ramp_amounts
+    monkeypatch.setattr(B, "ramp_amounts", lambda *tables: found.append(tables) or amounts(*tables))
+    monkeypatch.setattr(bridges, "all_bridges", lambda *a, **b: b["products"])
+    terms = bridges.full_bridges(Tables(spark, sf001))
+    assert len(found) == 1 and set(terms) == {"product_group", "product_solution"}

@@ -29,6 +29,13 @@ def test_a_stopped_run_leaves_the_old_version_whole(spark, tmp_path):
         read_version(spark, root, "august")
 
 
+def test_derived_tables_read_those_stored_before(spark, tmp_path):
+    read = []
+    version = commit_tables(spark, str(tmp_path), "june", {"a": spark.range(5), "b": lambda stored: read.append(stored["a"]) or stored["a"].where("id > 2")})
+    assert {name: df.count() for name, df in version.items()} == {"a": 5, "b": 2}
+    assert read[0].inputFiles() == version["a"].inputFiles()  # not built a second time
+
+
 def test_bridges_tie_to_the_ledger(spark, sf001, tmp_path):
     t = Tables(spark, sf001)
     rows = {r.period_date: r for r in close.close_report(close.close_month(t, str(tmp_path), "june")).collect()}
