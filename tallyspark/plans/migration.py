@@ -300,16 +300,16 @@ def movements_only(bridge: DataFrame, migrate: Callable[[DataFrame], DataFrame])
 def plain_bridges(ledger: DataFrame) -> dict:
     """Group, solution and customer bridges before migrations are attributed."""
     calendar = _checkpoint(B.month_calendar(ledger))
-    groups = _checkpoint(group_bridge(ledger, calendar=calendar))
-    return {"plain_group": groups, "plain_solution": _checkpoint(solution_bridge(ledger, groups, calendar=calendar)),
-            "plain_customer": _checkpoint(customer_bridge(ledger, groups, calendar=calendar))}
+    groups = group_bridge(ledger, calendar=calendar, shared=True)
+    return {"plain_group": groups, "plain_solution": solution_bridge(ledger, groups, calendar=calendar, shared=True),
+            "plain_customer": customer_bridge(ledger, groups, calendar=calendar, shared=True)}
 
 
 def attribute(plain: dict, ledger: DataFrame, catalog: DataFrame, pathways: DataFrame) -> dict:
     """The bridges of ``plain_bridges`` with the migrations that the pathway names in ``catalog`` give."""
     migs = _checkpoint(migrations(pathway_bridge(ledger, catalog), pathways))
-    groups = _checkpoint(movements_only(plain["plain_group"], lambda rows: migrate_groups(rows, migs)))
-    solutions = _checkpoint(movements_only(plain["plain_solution"], lambda rows: migrate_solutions(rows, groups)))
+    groups = movements_only(plain["plain_group"], lambda rows: _checkpoint(migrate_groups(rows, migs)))
+    solutions = movements_only(plain["plain_solution"], lambda rows: _checkpoint(migrate_solutions(rows, groups)))
     matches = match_customer_migrations(plain["plain_customer"], solutions)
     customers = movements_only(plain["plain_customer"], lambda rows: migrate_customers(rows, matches))
     return {"migrations": migs, "group": groups, "solution": solutions, "customer": customers, "matches": matches}
@@ -382,8 +382,9 @@ def unbalanced_relabels(before: DataFrame, after: DataFrame, keys: Sequence[str]
     to within ``tol`` are returned with the pair's net.
     """
     k = [*SCOPE, *keys]
-    b = before.groupBy(*k, "label").agg(F.sum("change_usd").alias("before_usd"))
-    a = after.groupBy(*k, "label").agg(F.sum("change_usd").alias("after_usd"))
+    moved = F.col("change_usd") != 0  # most rows are Flat, and a missing sum is 0
+    b = before.where(moved).groupBy(*k, "label").agg(F.sum("change_usd").alias("before_usd"))
+    a = after.where(moved).groupBy(*k, "label").agg(F.sum("change_usd").alias("after_usd"))
     z = F.lit(0).cast(MONEY2)
     j = null_safe_join(b, a, [*k, "label"], "full").select(
         *k, "label", F.coalesce("before_usd", z).cast(MONEY2).alias("before_usd"),
@@ -467,7 +468,7 @@ def run_first_positive_migrations(spark: SparkSession, base: str) -> DataFrame:
 def run_migrate_groups(spark: SparkSession, base: str) -> DataFrame:
     t = Tables(spark, base)
     migs = _checkpoint(migrations(pathway_bridge(t.arr_ledger, t.sku_catalog), t.pathways))
-    return movements_only(_checkpoint(group_bridge(t.arr_ledger)), lambda rows: migrate_groups(rows, migs))
+    return movements_only(group_bridge(t.arr_ledger, shared=True), lambda rows: migrate_groups(rows, migs))
 
 
 def run_customer_migration_match(spark: SparkSession, base: str) -> DataFrame:
