@@ -340,3 +340,13 @@ def test_stream_of_only_overage_rows_gives_empty_totals(spark):
     spark.createDataFrame(rows, LEDGER_SCHEMA).coalesce(1).write.parquet(os.path.join(root, "in"))
     out = streaming.ledger_totals(spark, os.path.join(root, "in"), os.path.join(root, "out"))
     assert out.count() == 0 and out.columns == ["snapshot_date", "currency", "arr_usd", "customers"]
+
+
+def test_only_movements_are_stored_for_migrations(spark, monkeypatch):
+    t = Tables(spark, data_dir("sf0.001"))
+    stored, store = [], migration._checkpoint
+    monkeypatch.setattr(migration, "_checkpoint", lambda rows: stored.append(store(rows)) or stored[-1])
+    migrated = migration.attributed_bridges(t.arr_ledger, t.sku_catalog, t.pathways)
+    labelled = [rows for rows in stored if "label" in rows.columns]
+    assert len(labelled) == 2 and all(rows.where("label = 'Flat'").isEmpty() for rows in labelled)
+    assert not migrated["group"].where("label = 'Flat'").isEmpty()
